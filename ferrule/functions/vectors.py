@@ -25,3 +25,26 @@ def dot(features: Column, weights: Sequence[float]) -> Column:
 def sigmoid(margin: Column) -> Column:
     """``1 / (1 + exp(-margin))``; saturates to 0 or 1 without error."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def sql_double(v: float) -> str:
+    """A Spark SQL double literal that parses back to exactly ``v``."""
+    v = float(v)
+    if v != v:
+        return "CAST('NaN' AS DOUBLE)"
+    if v in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if v < 0 else ''}Infinity' AS DOUBLE)"
+    return f"({v!r}D)"
+
+
+def dot_sql(features: str, weights: Sequence[float]) -> str:
+    """SQL text of ``features · weights`` summed left to right.
+
+    Built as text so that a plan is a single parse, however many weights.
+    """
+    arr = "array(" + ", ".join(sql_double(w) for w in weights) + ")"
+    return f"aggregate(zip_with({features}, {arr}, (a, b) -> a * b), 0D, (acc, v) -> acc + v)"
+
+
+def sigmoid_sql(margin: str) -> str:
+    return f"(1D / (1D + exp(-({margin}))))"

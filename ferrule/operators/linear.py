@@ -31,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrule.functions.vectors import dot, sigmoid
+from ferrule.functions.vectors import dot, dot_sql, sigmoid_sql
 
 CONVERGENCE_TOL = 0.001
 
@@ -56,15 +56,16 @@ class Candidate:
     done: bool = False
 
 
-def _residual(loss: str, margin, label):
+def _residual(loss: str, margin: str, label: str) -> str:
+    """SQL text of the residual of one row."""
     if loss == "logistic":
         # Same form as 1 / (1 + exp(-m)) - y.
-        return sigmoid(margin) - label
+        return f"({sigmoid_sql(margin)} - {label})"
     if loss == "hinge":
-        z = F.lit(2.0) * label - F.lit(1.0)
-        return F.when(z * margin < F.lit(1.0), -z).otherwise(F.lit(0.0))
+        z = f"(2D * {label} - 1D)"
+        return f"(CASE WHEN {z} * ({margin}) < 1D THEN -{z} ELSE 0D END)"
     if loss == "squared":
-        return margin - label
+        return f"(({margin}) - {label})"
     raise ValueError(f"unknown loss {loss!r}")
 
 
@@ -82,6 +83,12 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
     """
     feature_cols = sorted({c.features for c in candidates})
     data = train.select(label_col, *feature_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = train.sparkSession
+    # Each step is one global aggregate with nothing to re-plan at run time;
+    # adaptive execution only adds a stage round-trip per step, so it is
+    # switched off for the loop and restored afterwards.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         n = data.count()
         for c in candidates:
@@ -95,17 +102,15 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
             if not active:
                 break
             t += 1
-            label = F.col(label_col)
+            # Expressions are SQL text: one parse per step instead of one
+            # client call per sub-expression.
             residuals = [
-                _residual(c.loss, dot(F.col(c.features), c.weights.tolist()), label).alias(f"r{i}")
+                f"{_residual(c.loss, dot_sql(c.features, c.weights.tolist()), label_col)} AS r{i}"
                 for i, c in enumerate(active)
             ]
-            projected = data.select(*feature_cols, *residuals)
-            sums = []
-            for i, c in enumerate(active):
-                x = F.col(c.features)
-                sums += [F.sum(F.col(f"r{i}") * x[j]) for j in range(n_features)]
-            row = projected.agg(*sums).first()
+            projected = data.selectExpr(*feature_cols, *residuals)
+            sums = [f"sum(r{i} * {c.features}[{j}])" for i, c in enumerate(active) for j in range(n_features)]
+            row = projected.selectExpr(*sums).collect()[0]
             values = np.array([0.0 if v is None else float(v) for v in row], dtype=float)
             eta_scale = 1.0 / math.sqrt(t)
             for i, c in enumerate(active):
@@ -125,6 +130,7 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
                     c.recorded[s] = (c.weights.copy(), c.steps_taken)
         return candidates
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         data.unpersist()
 
 
@@ -141,10 +147,6 @@ def gram_statistics(train: DataFrame, n_features: int, features_col: str = "feat
     nz = F.filter(F.transform(F.col(features_col), lambda x, i: F.struct(i.alias("i"), x.alias("v"))),
                   lambda e: e["v"] != 0.0)
     y = F.col(label_col)
-    pairs = F.flatten(F.transform(nz, lambda a: F.transform(
-        F.filter(nz, lambda b: b["i"] >= a["i"]),
-        lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (a["v"] * b["v"]).alias("g")))))
-    xy = F.transform(nz, lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (a["v"] * y).alias("g")))
     count = F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(1.0).alias("g")))
     staged = train.select(nz.alias("nz"), y.alias("y"))
     nz = F.col("nz")
@@ -205,7 +207,7 @@ def weights_from_table(table: DataFrame) -> tuple[np.ndarray, int]:
 
 def with_margin(df: DataFrame, weights: np.ndarray, features_col: str = "features",
                 out_col: str = "margin") -> DataFrame:
-    return df.withColumn(out_col, dot(F.col(features_col), [float(w) for w in weights]))
+    return df.withColumn(out_col, F.expr(dot_sql(features_col, [float(w) for w in weights])))
 
 
 def binary_predictions(df: DataFrame, weights: np.ndarray, features_col: str = "features") -> DataFrame:

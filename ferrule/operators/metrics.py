@@ -15,28 +15,7 @@ def _safe_div(num, den):
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(num / den)
 
 
-def hard_binary_metrics(pairs: DataFrame, label_col: str = "label",
-                        prediction_col: str = "prediction") -> DataFrame:
-    """Accuracy, PR area and ROC area of hard 0/1 predictions, one row.
-
-    With hard predictions the ROC curve has one inner point, so its area is
-    ``(TPR + TNR) / 2``; the PR curve starts at (recall 0, precision 1), goes
-    through (R, P) and ends at (1, b), so its area is
-    ``R (1 + P) / 2 + (1 - R)(P + b) / 2`` with ``P = 1`` when nothing is
-    predicted positive.  No positives gives ROC 0.0, no negatives 1.0;
-    everything is null without rows.
-    """
-    y = F.col(label_col) > 0.5
-    p = F.col(prediction_col) > 0.5
-    counts = pairs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(y & p, 1)).alias("tp"),
-        F.count(F.when(~y & p, 1)).alias("fp"),
-        F.count(F.when(y & ~p, 1)).alias("fn"),
-        F.count(F.when(~y & ~p, 1)).alias("tn"),
-        F.count(F.when(F.col(label_col) == F.col(prediction_col), 1)).alias("correct"),
-    )
-    n, tp, fp, fn, tn = (F.col(c).cast("double") for c in ("n", "tp", "fp", "fn", "tn"))
+def _binary_formulas(n, tp, fp, fn, tn, correct):
     pos = tp + fn
     neg = fp + tn
     tpr = F.when(pos == 0, 0.0).otherwise(tp / pos)
@@ -49,12 +28,46 @@ def hard_binary_metrics(pairs: DataFrame, label_col: str = "label",
     b = pos / n
     pr = F.when(n == 0, F.lit(None).cast("double")).otherwise(
         tpr * (1.0 + precision) / 2.0 + (1.0 - tpr) * (precision + b) / 2.0)
-    return counts.select(
-        F.col("n").cast("bigint").alias("n_test"),
-        _safe_div(F.col("correct").cast("double"), n).alias("accuracy"),
-        pr.alias("area_under_pr"),
-        roc.alias("area_under_roc"),
-    )
+    return _safe_div(correct, n).alias("accuracy"), pr.alias("area_under_pr"), roc.alias("area_under_roc")
+
+
+def hard_binary_metrics(pairs: DataFrame, label_col: str = "label",
+                        prediction_col: str = "prediction") -> DataFrame:
+    """Accuracy, PR area and ROC area of hard 0/1 predictions, one row.
+
+    With hard predictions the ROC curve has one inner point, so its area is
+    ``(TPR + TNR) / 2``; the PR curve starts at (recall 0, precision 1), goes
+    through (R, P) and ends at (1, b), so its area is
+    ``R (1 + P) / 2 + (1 - R)(P + b) / 2`` with ``P = 1`` when nothing is
+    predicted positive.  No positives gives ROC 0.0, no negatives 1.0;
+    everything is null without rows.
+    """
+    return hard_binary_metrics_many(pairs, [("all", F.col(prediction_col))], label_col).drop("run")
+
+
+def hard_binary_metrics_many(rows: DataFrame, runs: list[tuple[str, object]],
+                             label_col: str = "label") -> DataFrame:
+    """``hard_binary_metrics`` for several prediction columns in one pass.
+
+    ``runs`` pairs a run name with its 0/1 prediction expression; the result
+    has one row per run: ``run, n_test, accuracy, area_under_pr, area_under_roc``.
+    """
+    y = F.col(label_col) > 0.5
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, (_, pred) in enumerate(runs):
+        p = pred > 0.5
+        aggs += [F.count(F.when(y & p, 1)).alias(f"tp{i}"), F.count(F.when(~y & p, 1)).alias(f"fp{i}"),
+                 F.count(F.when(y & ~p, 1)).alias(f"fn{i}"), F.count(F.when(~y & ~p, 1)).alias(f"tn{i}"),
+                 F.count(F.when(F.col(label_col) == pred, 1)).alias(f"ok{i}")]
+    counts = rows.agg(*aggs)
+    per_run = F.array(*[F.struct(F.lit(name).alias("run"), F.col(f"tp{i}").alias("tp"), F.col(f"fp{i}").alias("fp"),
+                                 F.col(f"fn{i}").alias("fn"), F.col(f"tn{i}").alias("tn"),
+                                 F.col(f"ok{i}").alias("ok"))
+                        for i, (name, _) in enumerate(runs)])
+    long = counts.select("n", F.explode(per_run).alias("r")).select("n", "r.*")
+    d = {c: F.col(c).cast("double") for c in ("n", "tp", "fp", "fn", "tn", "ok")}
+    return long.select("run", F.col("n").cast("bigint").alias("n_test"),
+                       *_binary_formulas(d["n"], d["tp"], d["fp"], d["fn"], d["tn"], d["ok"]))
 
 
 def regression_errors(pairs: DataFrame, label_col: str = "label",
