@@ -1,0 +1,16 @@
+"""DuckDB SQL stating what some queries return, over the raw input tables.
+
+Each ``.sql`` file here is named for the query it states.  The SQL reads
+the input tables as views under their own names; tests compare the Spark
+result with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
