@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number in decimal or exponent notation: optional sign, digits with an
-# optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional fraction (or a bare fraction), optional exponent.  ``\z`` anchors
+# at the very end (``$`` would also accept a trailing line break).
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_number(col: Column) -> Column:
