@@ -112,10 +112,9 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
             sums = [f"sum(r{i} * {c.features}[{j}])" for i, c in enumerate(active) for j in range(n_features)]
             row = projected.selectExpr(*sums).collect()[0]
             values = np.array([0.0 if v is None else float(v) for v in row], dtype=float)
-            eta_scale = 1.0 / math.sqrt(t)
             for i, c in enumerate(active):
                 g = values[i * n_features:(i + 1) * n_features] / n
-                eta = c.step * eta_scale
+                eta = c.step / math.sqrt(t)
                 w_new = c.weights * (1.0 - eta * c.reg) - eta * g
                 stop = t > 1 and _converged(c.weights, w_new)
                 c.weights = w_new
