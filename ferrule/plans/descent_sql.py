@@ -53,12 +53,13 @@ def descent_cte(name: str, train: str, cands: str, loss: str, x_expr: str = "tr.
       SELECT cand, t + 1 AS t, any_value(w) AS w, any_value(step) AS step, any_value(reg) AS reg,
              any_value(iters) AS iters, list(s ORDER BY j) AS gs, any_value(n) AS n
       FROM (
-        SELECT g.cand, g.t, any_value(g.w) AS w, jj.j, sum({r} * ({x_expr})[jj.j + 1]) AS s,
-               any_value(c.step) AS step, any_value(c.reg) AS reg, any_value(c.iters) AS iters,
+        SELECT rr.cand, rr.t, any_value(rr.w) AS w, jj.j, sum(rr.r * rr.x[jj.j + 1]) AS s,
+               any_value(rr.step) AS step, any_value(rr.reg) AS reg, any_value(rr.iters) AS iters,
                any_value(nn.n) AS n
-        FROM {name} g JOIN {cands} c ON c.cand = g.cand, {train} tr, range(len(g.w)) jj(j), {name}_n nn
-        WHERE NOT g.done
-        GROUP BY g.cand, g.t, jj.j)
+        FROM (SELECT g.cand, g.t, g.w, c.step, c.reg, c.iters, {x_expr} AS x, {r} AS r
+              FROM {name} g JOIN {cands} c ON c.cand = g.cand, {train} tr
+              WHERE NOT g.done) rr, range(len(rr.w)) jj(j), {name}_n nn
+        GROUP BY rr.cand, rr.t, jj.j)
       GROUP BY cand, t)
   )
 ),
