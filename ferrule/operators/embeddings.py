@@ -64,11 +64,12 @@ def _partial_top_k(queries: pd.DataFrame, k: int):
             words = pdf["word"].to_numpy()
             mat = np.stack(pdf["vector"].to_numpy())
             norms = np.linalg.norm(mat, axis=1)
-            sims = (mat @ qmat.T) / np.outer(norms, qnorm)
             out_q, out_w, out_s = [], [], []
             order_words = np.argsort(words, kind="stable")
             for qi, q in enumerate(qwords):
-                col = sims[:, qi]
+                # One product per query, so a value never depends on how
+                # many queries share the pass.
+                col = (mat @ qmat[qi]) / (norms * qnorm[qi])
                 ok = (words != q) & np.isfinite(col)
                 idx = order_words[ok[order_words]]
                 if idx.size == 0:
