@@ -24,6 +24,7 @@ entries, and runs the iterations on the driver on a model-sized matrix.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -89,6 +90,8 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
     # switched off for the loop and restored afterwards.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    view = f"descent_rows_{uuid.uuid4().hex}"
+    data.createOrReplaceTempView(view)
     try:
         n = data.count()
         for c in candidates:
@@ -102,15 +105,15 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
             if not active:
                 break
             t += 1
-            # Expressions are SQL text: one parse per step instead of one
-            # client call per sub-expression.
+            # One SQL statement per step: a single parse and analysis instead
+            # of one client call per sub-expression.
             residuals = [
                 f"{_residual(c.loss, dot_sql(c.features, c.weights.tolist()), label_col)} AS r{i}"
                 for i, c in enumerate(active)
             ]
-            projected = data.selectExpr(*feature_cols, *residuals)
             sums = [f"sum(r{i} * {c.features}[{j}])" for i, c in enumerate(active) for j in range(n_features)]
-            row = projected.selectExpr(*sums).collect()[0]
+            row = spark.sql(f"SELECT {', '.join(sums)} FROM "
+                            f"(SELECT {', '.join(feature_cols)}, {', '.join(residuals)} FROM {view})").collect()[0]
             values = np.array([0.0 if v is None else float(v) for v in row], dtype=float)
             for i, c in enumerate(active):
                 g = values[i * n_features:(i + 1) * n_features] / n
@@ -129,6 +132,7 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
                     c.recorded[s] = (c.weights.copy(), c.steps_taken)
         return candidates
     finally:
+        spark.catalog.dropTempView(view)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         data.unpersist()
 

@@ -96,8 +96,14 @@ def standard_runs() -> list[Run]:
     return runs
 
 
+def _stored_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Labeled points written once to the work folder (fits read them many times)."""
+    return write_table(page_points(read_table(spark, folder, "page_lines")),
+                       f"{new_run_dir(spark, 'page-points')}/points")
+
+
 def _points_and_scaler(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    points = page_points(read_table(spark, folder, "page_lines"))
+    points = _stored_points(spark, folder)
     scaler = pages.fit_scaler(points)
     return scaled_points(points, scaler), scaler
 
@@ -179,24 +185,24 @@ def page_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
-    w, taken = fit_single(page_points(read_table(spark, folder, "page_lines")))
+    w, taken = fit_single(_stored_points(spark, folder))
     return linear.weights_table(spark, w, taken)
 
 
 def page_svm_weights(spark: SparkSession, folder: str) -> DataFrame:
-    w, taken = fit_single(page_points(read_table(spark, folder, "page_lines")), loss="hinge", reg=SVM_REG)
+    w, taken = fit_single(_stored_points(spark, folder), loss="hinge", reg=SVM_REG)
     return linear.weights_table(spark, w, taken)
 
 
 def page_binary_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    points = page_points(read_table(spark, folder, "page_lines"))
+    points = _stored_points(spark, folder)
     w, _ = fit_single(points)
     return linear.binary_predictions(points.where(~F.col("in_train")), w).select(
         "line_no", "label", "margin", "prediction")
 
 
 def evergreen_score_areas_approx(spark: SparkSession, folder: str) -> DataFrame:
-    points = page_points(read_table(spark, folder, "page_lines"))
+    points = _stored_points(spark, folder)
     w, _ = fit_single(points)
     test = points.where(~F.col("in_train")).select(
         "label", F.expr(sigmoid_sql(dot_sql("features", w.tolist()))).alias("score"))

@@ -126,6 +126,15 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return headline_rows(read_table(spark, folder, "news_lines"))
 
 
+def _stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written once to the work folder, for steps that fit and then score.
+
+    Fitting runs several aggregates over the rows; reading the written table
+    spares re-parsing and re-tokenizing the raw lines for each of them.
+    """
+    return write_table(_rows(spark, folder), f"{new_run_dir(spark, 'headline-rows')}/rows")
+
+
 def news_preview(spark: SparkSession, folder: str) -> DataFrame:
     return first_line_summary(read_table(spark, folder, "news_lines"))
 
@@ -161,19 +170,19 @@ def news_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = fit_headline_model(_rows(spark, folder))
+    fitted = fit_headline_model(_stored_rows(spark, folder))
     return bayes.model_table(fitted.stats)
 
 
 def news_bayes_class_scores(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _rows(spark, folder)
+    rows = _stored_rows(spark, folder)
     fitted = fit_headline_model(rows)
     scored = bayes.score_rows(rows.where(~F.col("in_train")), fitted.idf, fitted.model)
     return bayes.class_scores_long(scored, fitted.model)
 
 
 def news_bayes_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _rows(spark, folder)
+    rows = _stored_rows(spark, folder)
     return test_predictions(rows, fit_headline_model(rows))
 
 
@@ -182,7 +191,7 @@ def news_class_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_bayes_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _rows(spark, folder)
+    rows = _stored_rows(spark, folder)
     fitted = fit_headline_model(rows)
     model_dir = f"{new_run_dir(spark, 'headline-model')}/model"
     save_headline_model(model_dir, fitted)
@@ -205,12 +214,12 @@ def news_bayes_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_classification(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = fit_headline_model(_rows(spark, folder))
+    fitted = fit_headline_model(_stored_rows(spark, folder))
     return classify_titles(read_table(spark, folder, "probe_headlines"), fitted.idf, fitted.model)
 
 
 def news_smoothing_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _rows(spark, folder)
+    rows = _stored_rows(spark, folder)
     return smoothing_sweep(rows, fit_headline_model(rows))
 
 

@@ -127,7 +127,7 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, folder: str):
-    valid = _valid(spark, folder)
+    valid = write_table(_valid(spark, folder), f"{new_run_dir(spark, 'rental-valid')}/valid")
     table = rental.fit_dictionary(valid)
     dictionary = rental.Dictionary.from_table(table)
     return valid, table, dictionary
