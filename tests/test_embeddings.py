@@ -55,3 +55,21 @@ def test_word_vectors_counts_are_exact(spark):
     assert counts == {"stocks": 12, "fall": 6, "as": 6, "markets": 12, "slide": 6, "rise": 12, "": 12}
     lengths = vectors.select(F.size("vector").alias("n")).distinct().collect()
     assert [r["n"] for r in lengths] == [10]
+
+
+def test_word_vectors_group_words_sharing_contexts(spark):
+    # Made-up corpus: two vocabularies that never share a sentence.
+    import random
+    rng = random.Random(11)
+    groups = [[f"a{i}" for i in range(6)], [f"b{i}" for i in range(6)]]
+    sentences = [[rng.choice(groups[k]) for _ in range(8)] for k in (0, 1) for _ in range(400)]
+    df = spark.createDataFrame([(s,) for s in sentences], "tokens array<string>")
+    vec = {r["word"]: np.array(r["vector"]) for r in
+           fit_word_vectors(df, vector_size=16, max_iter=5, num_partitions=1).collect()}
+
+    def cos(a, b):
+        return float(vec[a] @ vec[b] / (np.linalg.norm(vec[a]) * np.linalg.norm(vec[b])))
+
+    within = np.mean([cos(a, b) for g in groups for a in g for b in g if a != b])
+    across = np.mean([cos(a, b) for a in groups[0] for b in groups[1]])
+    assert within > across + 0.2
