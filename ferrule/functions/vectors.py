@@ -13,20 +13,6 @@ def double_array(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
 
 
-def dot(features: Column, weights: Sequence[float]) -> Column:
-    """``features · weights`` summed left to right."""
-    return F.aggregate(
-        F.zip_with(features, double_array(weights), lambda a, b: a * b),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-
-
-def sigmoid(margin: Column) -> Column:
-    """``1 / (1 + exp(-margin))``; saturates to 0 or 1 without error."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-
 def sql_double(v: float) -> str:
     """A Spark SQL double literal that parses back to exactly ``v``."""
     v = float(v)
@@ -37,11 +23,22 @@ def sql_double(v: float) -> str:
     return f"({v!r}D)"
 
 
-def dot_sql(features: str, weights: Sequence[float]) -> str:
+def dot_sql(features: str, weights: Sequence[float], inline: bool = True) -> str:
     """SQL text of ``features · weights`` summed left to right.
 
-    Built as text so that a plan is a single parse, however many weights.
+    ``inline=True`` writes a plain sum of products with the weights as
+    literals: it compiles into the stage's generated code, the fast form
+    for a pass over many rows.  ``inline=False`` keeps the weights in one
+    array literal under ``zip_with`` / ``aggregate``: evaluated element by
+    element, but its generated code does not change with the weights, so a
+    loop that rebuilds the plan every step over few rows skips recompiling.
+    Both add the products in the same order, so they give equal results.
+    Built as text so that a plan is a single parse however many weights.
     """
+    if not len(weights):
+        return "0D"
+    if inline:
+        return "(" + " + ".join(f"{features}[{j}] * {sql_double(w)}" for j, w in enumerate(weights)) + ")"
     arr = "array(" + ", ".join(sql_double(w) for w in weights) + ")"
     return f"aggregate(zip_with({features}, {arr}, (a, b) -> a * b), 0D, (acc, v) -> acc + v)"
 

@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the session's cores when it has fewer partitions.
+
+    Row-heavy parsing (regexes, tokenizing, hashing) then uses every core
+    even on a small file; an input that already has at least as many
+    partitions as cores (any large scan) is returned as it is, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def broadcast_bounded(df: DataFrame, row_bound: int) -> DataFrame:
     """Hint a broadcast only when the side's row count is known to be small."""
     return F.broadcast(df) if row_bound <= BROADCAST_ROW_LIMIT else df
-
-
-def first_row(df: DataFrame):
-    rows = df.take(1)
-    return rows[0] if rows else None

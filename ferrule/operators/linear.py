@@ -32,10 +32,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrule.functions.vectors import dot, dot_sql, sigmoid_sql
+from ferrule.functions.vectors import dot_sql, sigmoid_sql
 
 CONVERGENCE_TOL = 0.001
 
+# From this many training rows on, a step's dot products are compiled into
+# the generated code (recompiled each step); below it, the per-step compile
+# costs more than evaluating the products element by element.
+INLINE_MIN_ROWS = 200_000
+
 
 @dataclass
 class Candidate:
@@ -94,6 +99,7 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
     data.createOrReplaceTempView(view)
     try:
         n = data.count()
+        inline = n >= INLINE_MIN_ROWS
         for c in candidates:
             c.weights = np.zeros(n_features)
             c.steps_taken = 0
@@ -108,7 +114,7 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
             # One SQL statement per step: a single parse and analysis instead
             # of one client call per sub-expression.
             residuals = [
-                f"{_residual(c.loss, dot_sql(c.features, c.weights.tolist()), label_col)} AS r{i}"
+                f"{_residual(c.loss, dot_sql(c.features, c.weights.tolist(), inline), label_col)} AS r{i}"
                 for i, c in enumerate(active)
             ]
             sums = [f"sum(r{i} * {c.features}[{j}])" for i, c in enumerate(active) for j in range(n_features)]

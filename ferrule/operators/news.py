@@ -10,13 +10,11 @@ the IDF document frequencies are aggregated, which produces at most
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrule.functions.holdout import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION, in_train
-from ferrule.functions.text import count_parts, split_dropping_trailing, tokenize
+from ferrule.functions.text import split_dropping_trailing, tokenize
 from ferrule.operators.common import broadcast_bounded
 
 NUM_BUCKETS = 10_000
@@ -163,10 +161,6 @@ def with_split(rows: DataFrame, key: str = "line_no", seed: int = DEFAULT_SEED,
     return rows.withColumn("in_train", in_train(F.col(key), seed, train_fraction))
 
 
-def idf_of_unseen(m: int) -> float:
-    return math.log(m + 1)
-
-
 def vocabulary_size(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per label and overall: exact line count, approximate distinct tokens.
 

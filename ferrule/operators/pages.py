@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.numbers import is_number
 from ferrule.functions.text import strip_control
-from ferrule.functions.vectors import double_array
+from ferrule.functions.vectors import sql_double
 
 N_FIELDS = 27
 FIRST_FEATURE = 4
@@ -117,9 +117,13 @@ def scaler_arrays(scaler: DataFrame) -> tuple[list[float], list[float]]:
 
 def scale_features(points: DataFrame, means: list[float], stds: list[float],
                    features_col: str = "features", out_col: str = "scaled") -> DataFrame:
-    """``(x - mean) / std`` per entry; 0.0 where std is 0."""
-    m = double_array(means)
-    s = double_array(stds)
-    scaled = F.transform(F.col(features_col), lambda x, i: F.when(F.element_at(s, i + 1) == 0.0, F.lit(0.0))
-                         .otherwise((x - F.element_at(m, i + 1)) / F.element_at(s, i + 1)))
-    return points.withColumn(out_col, scaled)
+    """``(x - mean) / std`` per entry; 0.0 where std is 0.
+
+    One array of plain arithmetic with the statistics as literals, so the
+    projection compiles into the stage's generated code.
+    """
+    entries = [
+        "0D" if sd == 0.0 else f"({features_col}[{j}] - {sql_double(mu)}) / {sql_double(sd)}"
+        for j, (mu, sd) in enumerate(zip(means, stds))
+    ]
+    return points.withColumn(out_col, F.expr(f"array({', '.join(entries)})"))

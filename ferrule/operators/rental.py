@@ -183,7 +183,7 @@ def score_records(records: DataFrame, dictionary: Dictionary, weights: list[floa
     weather part or the count is not a number, else ``scored``.  Row-local:
     works on batch and streaming DataFrames.
     """
-    from ferrule.functions.vectors import dot
+    from ferrule.functions.vectors import dot_sql
 
     parts = split_dropping_trailing(F.col(line_col), ",")
     staged = records.withColumn("_parts", parts)
@@ -205,6 +205,7 @@ def score_records(records: DataFrame, dictionary: Dictionary, weights: list[floa
     features = dictionary.one_hot(cat, [x.try_cast("double") for x in numeric])
     scored = F.col("status") == "scored"
     return (staged
+            .withColumn("_features", F.when(scored, features))
             .withColumn("label", F.when(scored, label_part.try_cast("double")))
-            .withColumn("prediction", F.when(scored, dot(features, weights)))
-            .drop("_parts"))
+            .withColumn("prediction", F.when(scored, F.expr(dot_sql("_features", weights))))
+            .drop("_parts", "_features"))

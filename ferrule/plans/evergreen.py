@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ferrule.functions.holdout import in_train
 from ferrule.functions.vectors import dot_sql, sigmoid_sql
 from ferrule.operators import linear, metrics, pages
+from ferrule.operators.common import spread
 from ferrule.operators.sampling import line_preview
 from ferrule.sources.lines import read_lines
 from ferrule.sources.models import write_table
@@ -29,6 +30,10 @@ STEP_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 20.0)
 SVM_REG = 0.01
 
 
+def _page_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "page_lines"))
+
+
 def page_points(lines: DataFrame) -> DataFrame:
     """Labeled points of the kept lines with the train / test flag."""
     points = pages.labeled_points(pages.validate_page_lines(lines))
@@ -98,7 +103,7 @@ def standard_runs() -> list[Run]:
 
 def _stored_points(spark: SparkSession, folder: str) -> DataFrame:
     """Labeled points written once to the work folder (fits read them many times)."""
-    return write_table(page_points(read_table(spark, folder, "page_lines")),
+    return write_table(page_points(_page_lines(spark, folder)),
                        f"{new_run_dir(spark, 'page-points')}/points")
 
 
@@ -111,7 +116,7 @@ def _points_and_scaler(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 def run_evergreen_job(spark: SparkSession, lines_path: str, out_dir: str) -> dict[str, str]:
     """The whole page job: quarantine, scaler, 15 runs, one metrics row per run."""
     out = out_dir.rstrip("/")
-    lines = read_lines(spark, lines_path)
+    lines = spread(read_lines(spark, lines_path))
     validated = write_table(pages.validate_page_lines(lines), f"{out}/validated")
     pages.page_quarantine(validated).write.parquet(f"{out}/quarantine")
     points = pages.labeled_points(validated).withColumn("in_train", in_train(F.col("line_no")))
@@ -133,7 +138,7 @@ def run_evergreen_job(spark: SparkSession, lines_path: str, out_dir: str) -> dic
 def run_linear_page_job(spark: SparkSession, lines_path: str, out_dir: str, loss: str = "logistic") -> dict[str, str]:
     """Single-model page job (logistic or hinge loss) on raw features."""
     out = out_dir.rstrip("/")
-    lines = read_lines(spark, lines_path)
+    lines = spread(read_lines(spark, lines_path))
     validated = write_table(pages.validate_page_lines(lines), f"{out}/validated")
     pages.page_quarantine(validated).write.parquet(f"{out}/quarantine")
     points = write_table(pages.labeled_points(validated).withColumn("in_train", in_train(F.col("line_no"))),
@@ -156,15 +161,15 @@ def page_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_line_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.validate_page_lines(read_table(spark, folder, "page_lines")).select("line_no", "n_fields", "status")
+    return pages.validate_page_lines(_page_lines(spark, folder)).select("line_no", "n_fields", "status")
 
 
 def page_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.page_fields(pages.validate_page_lines(read_table(spark, folder, "page_lines")))
+    return pages.page_fields(pages.validate_page_lines(_page_lines(spark, folder)))
 
 
 def page_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.labeled_points(pages.validate_page_lines(read_table(spark, folder, "page_lines")))
+    return pages.labeled_points(pages.validate_page_lines(_page_lines(spark, folder)))
 
 
 def page_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +186,7 @@ def page_scaled_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    return page_points(read_table(spark, folder, "page_lines")).select("line_no", "in_train")
+    return page_points(_page_lines(spark, folder)).select("line_no", "in_train")
 
 
 def page_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ Reads the raw ``page_lines`` table registered as a view under its name.
 
 from __future__ import annotations
 
+from ferrule.plans.descent_sql import binary_metrics_select, descent_cte, dot_sql
 from ferrule.plans.headlines_sql import holdout
 
 NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -77,7 +78,6 @@ PAGE_TRAIN_TEST_SPLIT_SQL = f"WITH {VALIDATED_CTE}\nSELECT line_no, in_train FRO
 
 # ---- fitted models, predictions and hold-out metrics -----------------------
 
-from ferrule.plans.descent_sql import binary_metrics_select, descent_cte, dot_sql, weights_at  # noqa: E402
 
 SCALED_CTE = """
 scaled_points AS (

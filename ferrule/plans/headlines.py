@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators import bayes, metrics, news
+from ferrule.operators.common import spread
 from ferrule.operators.embeddings import fit_word_vectors, similar_words
 from ferrule.operators.sampling import first_line_summary
 from ferrule.sources.lines import read_lines
@@ -99,7 +100,7 @@ def run_headline_job(spark: SparkSession, lines_path: str, out_dir: str,
     ``similar_words``.
     """
     out = out_dir.rstrip("/")
-    lines = read_lines(spark, lines_path)
+    lines = spread(read_lines(spark, lines_path))
     paths = {}
     first_line_summary(lines).write.parquet(paths.setdefault("preview", f"{out}/preview"))
     news.news_quarantine(lines).write.parquet(paths.setdefault("quarantine", f"{out}/quarantine"))
@@ -122,8 +123,12 @@ def run_headline_job(spark: SparkSession, lines_path: str, out_dir: str,
 
 # ---- one DataFrame per step, over a folder of input tables -----------------
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(read_table(spark, folder, "news_lines"))
+
+
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return headline_rows(read_table(spark, folder, "news_lines"))
+    return headline_rows(_lines(spark, folder))
 
 
 def _stored_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +145,7 @@ def news_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_line_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return news.parse_news_lines(read_table(spark, folder, "news_lines"))
+    return news.parse_news_lines(_lines(spark, folder))
 
 
 def news_title_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ Reads the raw ``rental_hours`` table registered as a view under its name.
 
 from __future__ import annotations
 
-from ferrule.plans.headlines_sql import holdout
+from ferrule.plans.descent_sql import descent_cte, dot_sql
+from ferrule.plans.headlines_sql import holdout, java_split
 
 CATEGORY_COLUMNS = ("season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit")
 NUMERIC_COLUMNS = ("temp", "atemp", "hum", "windspeed")
@@ -95,8 +96,6 @@ SELECT instant, {holdout('instant')} AS in_train FROM (SELECT DISTINCT instant F
 
 # ---- least-squares fit, predictions, metrics and record scoring -------------
 
-from ferrule.plans.descent_sql import descent_cte, dot_sql  # noqa: E402
-from ferrule.plans.headlines_sql import java_split  # noqa: E402
 
 FIT_CTE = f"""
 split_points AS (SELECT e.*, {holdout('e.instant')} AS in_train FROM encoded e),

@@ -100,3 +100,14 @@ def test_logistic_matches_spark_sgd_trainer(spark):
     cand = linear.Candidate("c", "features", step=1.0, iterations=25)
     linear.descend(df, [cand], 4)
     assert cand.weights == pytest.approx(np.array(ref.weights), rel=1e-9)
+
+
+def test_compiled_and_element_wise_products_agree(spark, monkeypatch):
+    df = _data(spark)
+    a = linear.Candidate("a", "features", step=1.0, iterations=15)
+    linear.descend(df, [a], 4)
+    monkeypatch.setattr(linear, "INLINE_MIN_ROWS", 0)
+    b = linear.Candidate("b", "features", step=1.0, iterations=15)
+    linear.descend(df, [b], 4)
+    assert a.steps_taken == b.steps_taken
+    assert a.weights.tolist() == b.weights.tolist()
