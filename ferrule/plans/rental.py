@@ -63,7 +63,7 @@ def tree_errors(train: DataFrame, test: DataFrame, depth: int = trees.DEFAULT_DE
 
 
 def run_demand_job(spark: SparkSession, csv_path: str, out_dir: str,
-                   probe_records_path: str | None = None) -> dict[str, str]:
+                   probe_records_path: str | None = None, with_trees: bool = True) -> dict[str, str]:
     """The whole demand job; returns the paths of the tables it wrote.
 
     Writes ``preview`` (row count and first five rows), ``quarantine``,
@@ -86,8 +86,9 @@ def run_demand_job(spark: SparkSession, csv_path: str, out_dir: str,
     n_train = points.where(F.col("in_train")).count()
     metrics.regression_errors(preds).select(F.lit(n_train).cast("bigint").alias("n_train"), "*") \
         .write.parquet(f"{out}/metrics")
-    ordinal = rental.with_split(rental.ordinal_vectors(valid))
-    encoding_comparison(points, ordinal).write.parquet(f"{out}/tree_errors")
+    if with_trees:
+        ordinal = rental.with_split(rental.ordinal_vectors(valid))
+        encoding_comparison(points, ordinal).write.parquet(f"{out}/tree_errors")
     paths = {"metrics": f"{out}/metrics", "model": model_dir, "predictions": f"{out}/predictions",
              "tree_errors": f"{out}/tree_errors", "quarantine": f"{out}/quarantine", "preview": f"{out}/preview"}
     if probe_records_path:
@@ -193,7 +194,8 @@ def rental_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_record_scoring(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "demand-job")
-    paths = run_demand_job(spark, table_path(folder, "rental_hours"), out, table_path(folder, "probe_records"))
+    paths = run_demand_job(spark, table_path(folder, "rental_hours"), out, table_path(folder, "probe_records"),
+                           with_trees=False)
     return spark.read.parquet(paths["probe_scores"])
 
 

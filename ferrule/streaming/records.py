@@ -38,7 +38,7 @@ def start_record_scoring(spark: SparkSession, source_folder: str, model_dir: str
 
 def rental_record_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     job_dir = new_run_dir(spark, "demand-job")
-    paths = run_demand_job(spark, table_path(folder, "rental_hours"), job_dir)
+    paths = run_demand_job(spark, table_path(folder, "rental_hours"), job_dir, with_trees=False)
     out = new_run_dir(spark, "record-scoring")
     for q in start_record_scoring(spark, folder, paths["model"], out):
         q.awaitTermination()
