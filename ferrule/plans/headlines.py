@@ -63,11 +63,20 @@ def classify_titles(titles: DataFrame, idf: DataFrame, model: bayes.BayesModel,
 
 def smoothing_sweep(rows: DataFrame, fitted: HeadlineModel,
                     grid: tuple[float, ...] = bayes.SMOOTHING_GRID) -> DataFrame:
-    """``(lambda, accuracy, legacy_auc)`` for every smoothing value, one scoring pass."""
+    """``(lambda, accuracy, legacy_auc)`` for every smoothing value.
+
+    One scoring pass gives every candidate's predictions; both metrics come
+    from one small table of counts per candidate and true label.
+    """
     test = rows.where(~F.col("in_train"))
     preds = bayes.sweep_predictions(test, fitted.idf, fitted.stats, list(grid))
-    acc = preds.groupBy("lambda").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    auc = metrics.legacy_auc(preds, ["lambda"]).withColumnRenamed("area_under_roc", "legacy_auc")
+    positive = F.col("prediction") > 0.5
+    points = (preds.groupBy("lambda", F.col("label").alias("score"))
+              .agg(F.count(F.when(positive, 1)).alias("pos"), F.count(F.when(~positive, 1)).alias("neg"),
+                   F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct")))
+    acc = points.groupBy("lambda").agg(
+        (F.sum("correct") / (F.sum("pos") + F.sum("neg"))).alias("accuracy"))
+    auc = metrics.roc_area_from_counts(points, ["lambda"], "score").withColumnRenamed("area_under_roc", "legacy_auc")
     return acc.join(auc, "lambda", "left").select("lambda", "accuracy", "legacy_auc")
 
 

@@ -51,6 +51,11 @@ class HeadlineBatchScorer:
         self.model = model
         self.out = out_dir.rstrip("/")
 
+    def close(self) -> None:
+        """Release the cached model tables once the stream has stopped."""
+        self.idf.unpersist()
+        self.model.likelihoods.unpersist()
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed, quarantine = news.split_news_lines(batch)
         rows = news.with_terms(news.with_tokens(parsed))
@@ -63,13 +68,16 @@ class HeadlineBatchScorer:
 
 def start_headline_scoring(spark: SparkSession, source_folder: str, model_dir: str, out_dir: str,
                            table: str = "news_lines", max_files_per_trigger: int | None = None,
-                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                           available_now: bool = True,
+                           processing_time: str | None = None) -> tuple[StreamingQuery, HeadlineBatchScorer]:
+    """Start scoring; returns the query and its scorer (``close()`` it after the stop)."""
     out = out_dir.rstrip("/")
     lines = read_stream_table(spark, source_folder, table, LINES_SCHEMA, max_files_per_trigger)
-    writer = (lines.writeStream.foreachBatch(HeadlineBatchScorer(spark, model_dir, out))
+    scorer = HeadlineBatchScorer(spark, model_dir, out)
+    writer = (lines.writeStream.foreachBatch(scorer)
               .option("checkpointLocation", f"{out}/_checkpoints/scoring"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "5 seconds")
-    return writer.start()
+    return writer.start(), scorer
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -87,5 +95,9 @@ def headline_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     job_dir = new_run_dir(spark, "headline-job")
     paths = run_headline_job(spark, table_path(folder, "news_lines"), job_dir)
     out = new_run_dir(spark, "headline-scoring")
-    start_headline_scoring(spark, folder, paths["model"], out).awaitTermination()
+    query, scorer = start_headline_scoring(spark, folder, paths["model"], out)
+    try:
+        query.awaitTermination()
+    finally:
+        scorer.close()
     return read_scored(spark, out)
