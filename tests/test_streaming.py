@@ -47,3 +47,29 @@ def test_ingest_resumes_without_duplicates(spark, small_dir, scratch):
     assert parsed.count() == expected.count() == parsed.select("line_no").distinct().count()
     assert parsed.exceptAll(expected.select(*parsed.columns)).count() == 0
     assert quarantine.count() == expected_q.count()
+
+
+def test_scoring_stream_resumes_and_matches_batch_scoring(spark, small_dir, scratch):
+    from ferrule.operators import bayes, news
+    from ferrule.plans.headlines import load_headline_model, run_headline_job
+    from ferrule.streaming.headlines import read_scored, start_headline_scoring
+
+    src, lines = _split_source(spark, small_dir, scratch)
+    job = run_headline_job(spark, os.path.join(small_dir, "news_lines.parquet"), os.path.join(scratch, "job"))
+    out = os.path.join(scratch, "scored")
+    query, scorer = start_headline_scoring(spark, src, job["model"], out, max_files_per_trigger=1,
+                                           available_now=False, processing_time="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.lastProgress:
+        time.sleep(0.5)
+    query.stop()
+    scorer.close()
+    query, scorer = start_headline_scoring(spark, src, job["model"], out, max_files_per_trigger=1)
+    query.awaitTermination()
+    scorer.close()
+    got = read_scored(spark, out)
+    idf, model = load_headline_model(spark, job["model"])
+    rows = news.with_terms(news.with_tokens(news.parse_news_lines(lines)))
+    expected = bayes.score_rows(rows, idf, model, keep=("line_no", "label")).select("line_no", "label", "prediction")
+    assert got.count() == expected.count() == got.select("line_no").distinct().count()
+    assert got.select("line_no", "label", "prediction").exceptAll(expected).count() == 0
