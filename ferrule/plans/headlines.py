@@ -44,7 +44,7 @@ def fit_headline_model(rows: DataFrame, smoothing: float = bayes.DEFAULT_SMOOTHI
     return HeadlineModel(idf, stats, bayes.BayesModel.from_stats(stats, smoothing))
 
 
-def test_predictions(rows: DataFrame, fitted: HeadlineModel) -> DataFrame:
+def holdout_predictions(rows: DataFrame, fitted: HeadlineModel) -> DataFrame:
     test = rows.where(~F.col("in_train"))
     scored = bayes.score_rows(test, fitted.idf, fitted.model, keep=("line_no", "label"))
     return scored.select("line_no", "label", "prediction")
@@ -80,8 +80,9 @@ def smoothing_sweep(rows: DataFrame, fitted: HeadlineModel,
     return acc.join(auc, "lambda", "left").select("lambda", "accuracy", "legacy_auc")
 
 
-def job_metrics(rows: DataFrame, predictions: DataFrame) -> DataFrame:
-    n_train = rows.where(F.col("in_train")).count()
+def job_metrics(fitted: HeadlineModel, predictions: DataFrame) -> DataFrame:
+    """Training rows (counted while fitting) and the hold-out class-code errors."""
+    n_train = fitted.stats.n_total
     errors = metrics.class_code_errors(predictions)
     return errors.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "n_match",
                          "accuracy", "mse", "rmse")
@@ -116,8 +117,8 @@ def run_headline_job(spark: SparkSession, lines_path: str, out_dir: str,
     rows = write_table(headline_rows(lines), paths.setdefault("rows", f"{out}/rows"))
     fitted = fit_headline_model(rows)
     save_headline_model(paths.setdefault("model", f"{out}/model"), fitted)
-    predictions = write_table(test_predictions(rows, fitted), paths.setdefault("predictions", f"{out}/predictions"))
-    job_metrics(rows, predictions).write.parquet(paths.setdefault("metrics", f"{out}/metrics"))
+    predictions = write_table(holdout_predictions(rows, fitted), paths.setdefault("predictions", f"{out}/predictions"))
+    job_metrics(fitted, predictions).write.parquet(paths.setdefault("metrics", f"{out}/metrics"))
     smoothing_sweep(rows, fitted).write.parquet(paths.setdefault("smoothing_sweep", f"{out}/smoothing_sweep"))
     if probe_headlines_path:
         probes = spark.read.parquet(probe_headlines_path)
@@ -197,7 +198,7 @@ def news_bayes_class_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_bayes_predictions(spark: SparkSession, folder: str) -> DataFrame:
     rows = _stored_rows(spark, folder)
-    return test_predictions(rows, fit_headline_model(rows))
+    return holdout_predictions(rows, fit_headline_model(rows))
 
 
 def news_class_match_counts(spark: SparkSession, folder: str) -> DataFrame:
