@@ -96,10 +96,17 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     view = f"descent_rows_{uuid.uuid4().hex}"
-    data.createOrReplaceTempView(view)
     try:
         n = data.count()
         inline = n >= INLINE_MIN_ROWS
+        if 0 < n < INLINE_MIN_ROWS and data.rdd.getNumPartitions() > 1:
+            # Few rows: one partition makes each step's aggregate a single
+            # stage (no exchange), which is most of a small step's cost.
+            single = data.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+            single.count()
+            data.unpersist()
+            data = single
+        data.createOrReplaceTempView(view)
         for c in candidates:
             c.weights = np.zeros(n_features)
             c.steps_taken = 0
@@ -138,7 +145,8 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
                     c.recorded[s] = (c.weights.copy(), c.steps_taken)
         return candidates
     finally:
-        spark.catalog.dropTempView(view)
+        if spark.catalog.tableExists(view):
+            spark.catalog.dropTempView(view)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         data.unpersist()
 

@@ -103,7 +103,8 @@ def test_logistic_matches_spark_sgd_trainer(spark):
 
 
 def test_compiled_and_element_wise_products_agree(spark, monkeypatch):
-    df = _data(spark)
+    # One partition, so both runs add the gradient terms in the same order.
+    df = _data(spark).coalesce(1)
     a = linear.Candidate("a", "features", step=1.0, iterations=15)
     linear.descend(df, [a], 4)
     monkeypatch.setattr(linear, "INLINE_MIN_ROWS", 0)
