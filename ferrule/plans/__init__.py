@@ -1,5 +1,7 @@
-"""Whole jobs and per-query plans over the input tables of a folder.
+"""Whole jobs and one function per job step over a folder of input tables.
 
-Every ``*_query``-style function takes ``(spark, folder)`` where ``folder``
-holds the input tables as ``<name>.parquet`` and returns a DataFrame.
+``run_*_job`` functions take an input path and an output folder and write
+every table of the job.  The step functions take ``(spark, folder)``, where
+``folder`` holds the inputs as ``<name>.parquet``, and return one DataFrame.
+The ``*_sql`` modules state the same results as DuckDB SQL for tests.
 """
