@@ -1,6 +1,7 @@
 """Every query that has DuckDB SQL stating its result is compared with it.
 
-Doubles are rounded to 6 places and rows compared as multisets.
+Doubles are rounded to 12 significant digits and 6 places, rows compared as
+multisets.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ def _function(name):
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6) + 0.0
+        if math.isnan(v) or math.isinf(v):
+            return repr(v)
+        # 12 significant digits first: a large sum (a variance of 5e7, say)
+        # carries no more than that across summation orders.
+        return round(float(f"{v:.12g}"), 6) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -51,3 +56,29 @@ def test_query_matches_sql(spark, duck, small_dir, name):
     expected = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
     assert df.columns == [d[0] for d in res.description]
     assert got == expected
+
+
+ODD_CHECKED = ("news_line_fields", "news_title_tokens", "title_dash_trim", "news_term_counts", "news_idf_weights",
+               "page_line_validation", "page_labeled_points", "page_feature_stats", "rental_valid_rows",
+               "rental_category_dictionary", "rental_one_hot_vectors", "rental_ordinal_vectors",
+               "rental_train_test_split", "rental_preview")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    folder = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con, folder
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_query_matches_sql_on_dirty_tables(spark, odd_duck, name):
+    # The odd tables hold nulls, repeated rows and repeated keys.
+    con, folder = odd_duck
+    df = _function(name)(spark, folder)
+    got = sorted((tuple(_norm(r[c]) for c in df.columns) for r in df.collect()), key=repr)
+    expected = sorted((tuple(_norm(x) for x in r) for r in con.execute(oracle_queries()[name]).fetchall()), key=repr)
+    assert got == expected
