@@ -2,12 +2,14 @@
 
 For each language a zstandard compressor knows some text of that language as a
 raw-content dictionary.  A text is taken to be in the language whose compressor
-makes it smallest.  It is compressed in short blocks, so that a long text leans
-on the dictionary throughout and not on its own beginning.
+makes it smallest.  Only its letters and single spaces between words count.  It
+is compressed in short blocks, so that a long text leans on the dictionary
+throughout and not on its own beginning.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,10 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNDETERMINED = "und"
+NO_LETTERS = re.compile(r"[\W\d_]+")
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                            T.StructField("accepted", T.BooleanType())])
 
 
+def plain_letters(text: str) -> str:
+    return NO_LETTERS.sub(" ", text.lower())
+
+
 def gather_dictionaries(labelled: DataFrame, *, texts_per_language: int = 400,
                         slice_chars: int = 250) -> dict[str, bytes]:
     """Dictionary text by language from rows of ``doc_id``, ``text`` and ``lang``.
@@ -43,16 +50,16 @@ def gather_dictionaries(labelled: DataFrame, *, texts_per_language: int = 400,
     start = F.pmod(F.shiftright(draw, 20), F.greatest(F.length("text") - slice_chars, F.lit(1))).cast("int") + 1
     rows = (usable.where(passes)
             .select("lang", F.pmod(draw, F.lit(1_000_000)).alias("draw"),
-                    F.lower(F.substring("text", start, F.lit(slice_chars))).alias("part"))
+                    F.substring("text", start, F.lit(slice_chars)).alias("part"))
             .orderBy("draw", "part").limit(3 * texts_per_language * len(counts)).collect())
-    return {lang: "\n".join([r["part"] for r in rows if r["lang"] == lang][:texts_per_language]).encode()
+    return {lang: plain_letters("\n".join([r["part"] for r in rows if r["lang"] == lang][:texts_per_language])).encode()
             for lang in sorted(counts)}
 
 
 class LanguageCompressors:
     """One compressor for each language, built from its dictionary."""
 
-    def __init__(self, dictionaries: dict[str, bytes], *, block_bytes: int = 1024, level: int = 3):
+    def __init__(self, dictionaries: dict[str, bytes], *, block_bytes: int = 1024, level: int = 12):
         self.block_bytes = block_bytes
         self.compressors = {}
         for lang, content in dictionaries.items():
@@ -63,7 +70,7 @@ class LanguageCompressors:
 
     def sizes(self, text: str) -> dict[str, int]:
         """Compressed size of the whole text under each language's dictionary."""
-        raw = text.lower().encode()
+        raw = plain_letters(text).encode()
         blocks = [raw[i:i + self.block_bytes] for i in range(0, len(raw), self.block_bytes)]
         return {lang: sum(len(c.compress(b)) for b in blocks) for lang, c in self.compressors.items()}
 
