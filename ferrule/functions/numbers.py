@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ferrule.functions.text import strip_control
+
 # A number in decimal or exponent notation: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.  ``\z`` anchors
 # at the very end (``$`` would also accept a trailing line break).
@@ -18,7 +20,7 @@ def is_number(col: Column) -> Column:
 
 def trim_space(col: Column) -> Column:
     """Remove surrounding white space (any character at or below U+0020)."""
-    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return strip_control(col)
 
 
 def is_number_trimmed(col: Column) -> Column:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 TOKEN_DELETED_CHARS = ",'"
 
 
+# U+0000 to U+0020.
+CONTROL_CHARS = "".join(map(chr, range(0x21)))
+
+
 def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     """Split on a single-character delimiter, dropping trailing empty parts.
 
@@ -16,7 +20,7 @@ def split_dropping_trailing(col: Column, delimiter: str) -> Column:
     string made only of delimiters gives ``[]``, leading and inner empty
     parts are kept.
     """
-    stripped = F.regexp_replace(col, delimiter + r"+\z", "")
+    stripped = F.rtrim(col, F.lit(delimiter))
     return (
         F.when(col == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -31,7 +35,7 @@ def count_parts(col: Column, delimiter: str) -> Column:
 
 def strip_control(col: Column) -> Column:
     """Remove leading and trailing characters at or below U+0020 (Java ``trim``)."""
-    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(col, F.lit(CONTROL_CHARS))
 
 
 def tokenize(col: Column) -> Column:

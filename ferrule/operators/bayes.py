@@ -8,10 +8,8 @@ partition ships at most classes x buckets rows) and per class the row count
     log_prior_c        = ln((n_c + lam) / (N + C lam))
     log_likelihood_cj  = ln((S_cj + lam) / (sum_j S_cj + D lam))
 
-Scoring joins each row's (bucket, value) pairs to one broadcast table of
-``D`` rows holding the IDF weight and every class's log likelihood, and
-sums per row.  The only shuffle is that per-row sum, after a map-side
-partial aggregation (all pairs of a row sit in the row's partition).
+Scoring sums inside each row, which holds all its buckets: the tasks get a
+matrix of ``D`` rows with the IDF weight times every class's log likelihood.
 """
 
 from __future__ import annotations
@@ -19,8 +17,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferrule.operators.common import broadcast_bounded
 from ferrule.operators.news import NUM_BUCKETS
@@ -126,23 +127,25 @@ class BayesModel:
         return cls(labels, priors, wide, num_buckets)
 
 
-def _scoring_table(idf: DataFrame, likelihoods: DataFrame, num_buckets: int) -> DataFrame:
-    table = idf.select("bucket", "idf").join(likelihoods, "bucket", "inner")
-    return broadcast_bounded(table, num_buckets)
-
-
 def _per_row_sums(rows: DataFrame, idf: DataFrame, likelihoods: DataFrame, sum_cols: list[str],
                   keep: tuple[str, ...], num_buckets: int) -> DataFrame:
     """``sum_j value_j * ll_j`` per row for every likelihood column.
 
-    Rows without tokens keep one row (``explode_outer``) and get 0.
+    All buckets of a row sit in its ``terms``, so the sums need no shuffle: the
+    model, a matrix of ``num_buckets`` rows, goes to the tasks.  Rows without
+    tokens get 0.
     """
-    long = (rows.select(*keep, F.explode_outer("terms").alias("t"))
-                .select(*keep, F.col("t.bucket").alias("bucket"), F.col("t.count").alias("count")))
-    joined = long.join(_scoring_table(idf, likelihoods, num_buckets), "bucket", "left")
-    value = F.col("count") * F.col("idf")
-    agg = joined.groupBy(*keep).agg(*[F.sum(value * F.col(c)).alias(c) for c in sum_cols])
-    return agg.select(*keep, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in sum_cols])
+    model = np.zeros((num_buckets, len(sum_cols)))
+    for r in idf.select("bucket", "idf").join(likelihoods, "bucket").collect():
+        model[r["bucket"]] = [r["idf"] * r[c] for c in sum_cols]
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def sums(buckets: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([np.zeros(len(sum_cols)) if b is None else np.asarray(c, dtype=float) @ model[np.asarray(b, dtype=int)]
+                          for b, c in zip(buckets, counts)], dtype=object)
+
+    scored = rows.select(*keep, sums(F.col("terms.bucket"), F.col("terms.count")).alias("_sums"))
+    return scored.select(*keep, *[F.col("_sums")[i].alias(c) for i, c in enumerate(sum_cols)])
 
 
 def best_label(score_cols: list, labels: list[float]):

@@ -10,9 +10,8 @@ Starting from ``w = 0``, for ``t = 1, 2, ..., T``::
 with residual ``r = sigmoid(m) - y`` (logistic), ``-z`` when ``z m < 1``
 else 0 with ``z = 2y - 1`` (hinge) or ``m - y`` (squared).
 
-Each step is one aggregate over the (cached) training rows, and several
-candidate fits share that pass: every candidate adds its own residual
-column and gradient sums to the same ``agg``.  Candidates that differ only
+Each step is one pass over the (cached) training rows, as matrix products over
+their Arrow batches, and several candidate fits share that pass.  Candidates that differ only
 in their iteration count are snapshots of one trajectory, since the step
 schedule depends only on ``t``.
 
@@ -24,24 +23,19 @@ entries, and runs the iterations on the driver on a model-sized matrix.
 from __future__ import annotations
 
 import math
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrule.functions.vectors import dot_sql, sigmoid_sql
+from ferrule.functions.vectors import dot_sql
 
 CONVERGENCE_TOL = 0.001
 
-# From this many training rows on, a step's dot products are compiled into
-# the generated code (recompiled each step); below it, the per-step compile
-# costs more than evaluating the products element by element.
-INLINE_MIN_ROWS = 200_000
-
-
 @dataclass
 class Candidate:
     """One fit: which feature column, loss, step, regularization, iterations.
@@ -62,16 +56,15 @@ class Candidate:
     done: bool = False
 
 
-def _residual(loss: str, margin: str, label: str) -> str:
-    """SQL text of the residual of one row."""
+def _residual(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     if loss == "logistic":
-        # Same form as 1 / (1 + exp(-m)) - y.
-        return f"({sigmoid_sql(margin)} - {label})"
+        with np.errstate(over="ignore"):  # a margin far below zero gives 0
+            return 1.0 / (1.0 + np.exp(-margin)) - label
     if loss == "hinge":
-        z = f"(2D * {label} - 1D)"
-        return f"(CASE WHEN {z} * ({margin}) < 1D THEN -{z} ELSE 0D END)"
+        z = 2.0 * label - 1.0
+        return np.where(z * margin < 1.0, -z, 0.0)
     if loss == "squared":
-        return f"(({margin}) - {label})"
+        return margin - label
     raise ValueError(f"unknown loss {loss!r}")
 
 
@@ -80,74 +73,66 @@ def _converged(w_old: np.ndarray, w_new: np.ndarray) -> bool:
     return diff < CONVERGENCE_TOL * max(float(np.linalg.norm(w_new)), 1.0)
 
 
+def _gradient_sums(data: DataFrame, candidates: list[Candidate], n_features: int) -> np.ndarray:
+    """Sum of ``residual * x`` over all rows, one line per candidate.
+
+    Weights travel to the tasks as data, so the plan is the same in every
+    step.  Each task sends back one row of sums.
+    """
+    columns = data.columns
+    fits = [(columns.index(c.features), c.loss, c.weights) for c in candidates]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(fits), n_features))
+        for batch in batches:
+            label = batch.column(0).to_numpy(zero_copy_only=False)
+            rows = {i: batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
+                    for i in {i for i, _, _ in fits}}
+            for k, (i, loss, weights) in enumerate(fits):
+                total[k] += _residual(loss, rows[i] @ weights, label) @ rows[i]
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()], pa.list_(pa.float64()))], names=["sums"])
+
+    parts = data.mapInArrow(partial, "sums array<double>").collect()
+    return np.sum([p["sums"] for p in parts], axis=0).reshape(len(fits), n_features)
+
+
 def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
             label_col: str = "label") -> list[Candidate]:
     """Run every candidate to its iteration count or early stop, sharing passes.
 
     ``train`` holds the training rows with one ``array<double>`` column per
-    feature set used by the candidates.  It is persisted for the loop.
+    feature set used by the candidates.  It is persisted for the loop, in at
+    most as many partitions as the session has cores, so a step is one stage.
     """
     feature_cols = sorted({c.features for c in candidates})
-    data = train.select(label_col, *feature_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    spark = train.sparkSession
-    # Each step is one global aggregate with nothing to re-plan at run time;
-    # adaptive execution only adds a stage round-trip per step, so it is
-    # switched off for the loop and restored afterwards.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    view = f"descent_rows_{uuid.uuid4().hex}"
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    data = (train.select(F.col(label_col).cast("double").alias(label_col), *feature_cols).coalesce(cores)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         n = data.count()
-        inline = n >= INLINE_MIN_ROWS
-        if 0 < n < INLINE_MIN_ROWS and data.rdd.getNumPartitions() > 1:
-            # Few rows: one partition makes each step's aggregate a single
-            # stage (no exchange), which is most of a small step's cost.
-            single = data.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
-            single.count()
-            data.unpersist()
-            data = single
-        data.createOrReplaceTempView(view)
         for c in candidates:
             c.weights = np.zeros(n_features)
             c.steps_taken = 0
             c.recorded = {}
             c.done = n == 0 or c.iterations <= 0
         t = 0
-        while True:
-            active = [c for c in candidates if not c.done]
-            if not active:
-                break
+        while active := [c for c in candidates if not c.done]:
             t += 1
-            # One SQL statement per step: a single parse and analysis instead
-            # of one client call per sub-expression.
-            residuals = [
-                f"{_residual(c.loss, dot_sql(c.features, c.weights.tolist(), inline), label_col)} AS r{i}"
-                for i, c in enumerate(active)
-            ]
-            sums = [f"sum(r{i} * {c.features}[{j}])" for i, c in enumerate(active) for j in range(n_features)]
-            row = spark.sql(f"SELECT {', '.join(sums)} FROM "
-                            f"(SELECT {', '.join(feature_cols)}, {', '.join(residuals)} FROM {view})").collect()[0]
-            values = np.array([0.0 if v is None else float(v) for v in row], dtype=float)
-            for i, c in enumerate(active):
-                g = values[i * n_features:(i + 1) * n_features] / n
+            for c, sums in zip(active, _gradient_sums(data, active, n_features)):
                 eta = c.step / math.sqrt(t)
-                w_new = c.weights * (1.0 - eta * c.reg) - eta * g
+                w_new = c.weights * (1.0 - eta * c.reg) - eta * sums / n
                 stop = t > 1 and _converged(c.weights, w_new)
                 c.weights = w_new
                 c.steps_taken = t
                 if t in c.snapshots:
                     c.recorded[t] = (w_new.copy(), t)
-                if stop or t >= c.iterations:
-                    c.done = True
+                c.done = stop or t >= c.iterations
         for c in candidates:
             for s in c.snapshots:
                 if s not in c.recorded:
                     c.recorded[s] = (c.weights.copy(), c.steps_taken)
         return candidates
     finally:
-        if spark.catalog.tableExists(view):
-            spark.catalog.dropTempView(view)
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         data.unpersist()
 
 

@@ -1,8 +1,8 @@
 """Evaluation aggregates over ``(label, prediction)`` rows.
 
 Each metric is one aggregate (a single pass, one partial row per
-partition); curve areas over many distinct scores are computed on binned
-scores so that no step gathers more than a bounded number of rows.
+partition); curve areas over many distinct scores are summed partition by
+partition, so that no task sees all of them.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferrule.workspace import work_root
+
 
 def _safe_div(num, den):
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(num / den)
@@ -182,32 +184,32 @@ def legacy_auc(pairs: DataFrame, group_cols: list[str], label_col: str = "label"
     return roc_area_from_counts(points, group_cols, "score")
 
 
-def binned_score_areas(scored: DataFrame, score_col: str = "score", label_col: str = "label",
-                       num_bins: int = 10_000, relative_error: float = 1e-5) -> DataFrame:
-    """ROC and PR areas of continuous scores over at most ``num_bins`` points.
+def score_areas(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> DataFrame:
+    """``n_test`` and the ROC and PR areas of continuous scores, over every distinct score.
 
-    Bin edges are approximate quantiles of the scores, so bins hold about
-    equal row counts; equal scores always share a bin, so ties stay one
-    point.  Merging the distinct scores inside a bin moves the ROC area by
-    at most about ``1 / (2 num_bins)`` for balanced classes.  The per-bin
-    table is bounded by ``num_bins`` rows whatever the data size.
+    Rows are counted per score and the scores range-partitioned.  Each
+    partition sums its own counts and starts from the total of those above it,
+    so no task sorts all scores and only one row per partition is gathered.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    probs = [i / num_bins for i in range(1, num_bins)]
-    edges = scored.agg(F.percentile_approx(score_col, probs, int(1 / relative_error)).alias("e")).first()["e"]
-    splits = sorted(set(float(x) for x in (edges or [])))
-    splits = [float("-inf")] + splits + [float("inf")]
-    if len(splits) < 3:
-        splits = [float("-inf"), 0.5, float("inf")]
-    binned = Bucketizer(splits=splits, inputCol=score_col, outputCol="bin",
-                        handleInvalid="keep").transform(scored)
     positive = F.col(label_col) > 0.5
-    points = (binned.groupBy("bin")
+    work_root(scored.sparkSession)
+    points = (scored.groupBy(F.col(score_col).alias("score"))
               .agg(F.count(F.when(positive, 1)).alias("pos"), F.count(F.when(~positive, 1)).alias("neg"))
-              .withColumn("g", F.lit(0)))
-    roc = roc_area_from_counts(points, ["g"], "bin")
-    pr = pr_area_from_counts(points, ["g"], "bin")
-    n = scored.agg(F.count(F.lit(1)).alias("n_test")).withColumn("g", F.lit(0))
-    return (n.join(roc, "g", "left").join(pr, "g", "left")
-             .select(F.col("n_test").cast("bigint").alias("n_test"), "area_under_roc", "area_under_pr"))
+              .repartitionByRange(F.col("score").desc()).withColumn("part", F.spark_partition_id()).checkpoint())
+    parts = sorted(points.groupBy("part").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).collect())
+    p, n = sum(r["pos"] for r in parts), sum(r["neg"] for r in parts)
+    above, seen = [], (0, 0)
+    for r in parts:
+        above.append((r["part"], *seen))
+        seen = (seen[0] + r["pos"], seen[1] + r["neg"])
+    offsets = scored.sparkSession.createDataFrame(above, "part int, pos_above long, neg_above long")
+    w = Window.partitionBy("part").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tp, fp = F.sum("pos").over(w) + F.col("pos_above"), F.sum("neg").over(w) + F.col("neg_above")
+    curve = points.join(F.broadcast(offsets), "part").select("pos", "neg", tp.alias("tp"), fp.alias("fp"))
+    before = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    precision = F.when(before[0] + before[1] == 0, 1.0).otherwise(before[0] / F.greatest(before[0] + before[1], F.lit(1)))
+    roc = F.sum(F.col("neg") * (F.col("tp") + before[0])) / (2.0 * max(p * n, 1))
+    pr = F.sum(F.col("pos") * (F.col("tp") / (F.col("tp") + F.col("fp")) + precision)) / (2.0 * max(p, 1))
+    return curve.agg(F.lit(p + n).cast("bigint").alias("n_test"),
+                     (F.lit(0.0) if not p else F.lit(1.0) if not n else roc).alias("area_under_roc"),
+                     (F.lit(0.0) if not p else pr).alias("area_under_pr"))

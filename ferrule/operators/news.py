@@ -19,6 +19,8 @@ from ferrule.operators.common import broadcast_bounded
 
 NUM_BUCKETS = 10_000
 MIN_FIELDS = 5
+STORY_FIELD = 5
+TIME_FIELD = 7  # publication time in milliseconds
 
 # Category codes and their numeric labels; any other code is label -1.0.
 CATEGORY_LABELS = {"b": 0.0, "t": 1.0, "e": 2.0, "m": 3.0}

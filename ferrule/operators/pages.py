@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.numbers import is_number
 from ferrule.functions.text import strip_control
+from ferrule.functions.vectors import dot_sql, sigmoid_sql
 from ferrule.functions.vectors import sql_double
 
 N_FIELDS = 27
@@ -127,3 +128,27 @@ def scale_features(points: DataFrame, means: list[float], stds: list[float],
         for j, (mu, sd) in enumerate(zip(means, stds))
     ]
     return points.withColumn(out_col, F.expr(f"array({', '.join(entries)})"))
+
+
+def score_lines(lines: DataFrame, weights: list[float], means: list[float], stds: list[float]) -> DataFrame:
+    """``(line_no, status, label, probability, prediction)`` of raw lines under a standardized linear model.
+
+    The label field may be missing.  status is ``blank``, ``field_count``,
+    ``bad_number`` or ``scored``; lines that aren't scored get nulls.
+    """
+    staged = lines.select("line_no", strip_control(F.col("line")).alias("s"))
+    staged = staged.select("line_no", "s", _unquoted_fields(F.col("s")).alias("fields"))
+    raw = F.slice("fields", FIRST_FEATURE + 1, N_FEATURES)
+    status = (F.when(F.col("s") == "", "blank")
+              .when(~F.size("fields").isin(N_FIELDS - 1, N_FIELDS), "field_count")
+              .when(~F.forall(raw, lambda x: (x == F.lit(MISSING)) | is_number(x)), "bad_number")
+              .otherwise("scored"))
+    features = F.transform(raw, lambda x: F.when(x == F.lit(MISSING), F.lit(0.0)).otherwise(x.try_cast("double")))
+    label = F.get(F.col("fields"), LABEL_FIELD)
+    read = staged.select("line_no", status.alias("status"), F.when(status == "scored", features).alias("features"),
+                         F.when(is_number(label), label.try_cast("double")).alias("label"))
+    scaled = scale_features(read, means, stds).withColumn("margin", F.expr(dot_sql("scaled", weights)))
+    good = F.col("status") == "scored"
+    return scaled.select("line_no", "status", F.when(good, F.col("label")).alias("label"),
+                         F.when(good, F.expr(sigmoid_sql("margin"))).alias("probability"),
+                         F.when(good, (F.col("margin") > 0).cast("double")).alias("prediction"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,26 @@ def first_line_summary(lines: DataFrame, key: str = "line_no", text: str = "line
 
 
 def bootstrap_sample(df: DataFrame, fraction: float = 0.01, seed: int = 123) -> DataFrame:
-    """Sample with replacement: each row drawn a Poisson(fraction) number of times."""
-    return df.sample(withReplacement=True, fraction=fraction, seed=seed)
+    """Sample with replacement: each row drawn a Poisson(fraction) number of times.
+
+    The draw is a hash of the seed, the row's values and, for repeated rows,
+    the number of the copy, so the sample is the same under any partitioning.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    digest = F.xxhash64(F.lit(seed), "_copy", F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    u = F.shiftrightunsigned(digest, 11) / float(1 << 53)
+    chance = reached = math.exp(-fraction)
+    limits = []  # u at which one more draw is made
+    while reached < 1 - 1e-15 and len(limits) < 1000:
+        limits.append(reached)
+        chance *= fraction / len(limits)
+        if reached + chance == reached:
+            break
+        reached += chance
+    draws = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col("_u")))
+    return (copies.withColumn("_u", u).withColumn("_draws", draws).where("_draws > 0")
+            .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws")))).select(*df.columns))
 
 
 def approx_deciles(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:

@@ -21,9 +21,9 @@ from ferrule.operators import linear, metrics, pages
 from ferrule.operators.common import spread
 from ferrule.operators.sampling import line_preview
 from ferrule.sources.lines import read_lines
-from ferrule.sources.models import write_table
+from ferrule.sources.models import load_model, save_model, write_table
 from ferrule.sources.tables import read_table, table_path
-from ferrule.workspace import new_run_dir
+from ferrule.workspace import new_run_dir, stored
 
 ITERATION_GRID = (10, 50, 100, 200, 500, 800, 1000)
 STEP_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 20.0)
@@ -109,7 +109,7 @@ def _stored_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def _points_and_scaler(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     points = _stored_points(spark, folder)
-    scaler = pages.fit_scaler(points)
+    scaler = stored(pages.fit_scaler(points), "page-scaler")
     return scaled_points(points, scaler), scaler
 
 
@@ -169,7 +169,10 @@ def page_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.labeled_points(pages.validate_page_lines(_page_lines(spark, folder)))
+    """Points of the valid lines; rejected lines are written to a quarantine table."""
+    validated = stored(pages.validate_page_lines(_page_lines(spark, folder)), "page-validation")
+    stored(pages.page_quarantine(validated), "page-quarantine")
+    return pages.labeled_points(validated)
 
 
 def page_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +180,7 @@ def page_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_scaler_model(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.fit_scaler(page_labeled_points(spark, folder))
+    return stored(pages.fit_scaler(page_labeled_points(spark, folder)), "page-scaler")
 
 
 def page_scaled_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +194,7 @@ def page_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
     w, taken = fit_single(_stored_points(spark, folder))
-    return linear.weights_table(spark, w, taken)
+    return stored(linear.weights_table(spark, w, taken), "page-weights")
 
 
 def page_svm_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +214,7 @@ def evergreen_score_areas_approx(spark: SparkSession, folder: str) -> DataFrame:
     w, _ = fit_single(points)
     test = points.where(~F.col("in_train")).select(
         "label", F.expr(sigmoid_sql(dot_sql("features", w.tolist()))).alias("score"))
-    return metrics.binned_score_areas(test)
+    return metrics.score_areas(test)
 
 
 def _linear_job(spark: SparkSession, folder: str, loss: str) -> DataFrame:
@@ -232,25 +235,55 @@ def evergreen_scaling_comparison(spark: SparkSession, folder: str) -> DataFrame:
     points, _ = _points_and_scaler(spark, folder)
     runs = fit_runs(points, [Run("raw", "features", 100, 1.0), Run("scaled", "scaled", 100, 1.0)])
     n_train = points.where(F.col("in_train")).count()
-    return run_metrics(points, runs).select(F.col("run").alias("features"), F.lit(n_train).cast("bigint").alias("n_train"),
-                                            "n_test", "accuracy", "area_under_pr", "area_under_roc")
+    return stored(run_metrics(points, runs).select(
+        F.col("run").alias("features"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "accuracy",
+        "area_under_pr", "area_under_roc"), "scaling-comparison")
 
 
 def evergreen_iteration_sweep(spark: SparkSession, folder: str) -> DataFrame:
     points, _ = _points_and_scaler(spark, folder)
     runs = fit_runs(points, [Run(str(n), "scaled", n, 1.0) for n in ITERATION_GRID])
-    return run_metrics(points, runs).select(F.col("run").cast("int").alias("iterations"),
-                                            "area_under_pr", "area_under_roc")
+    return stored(run_metrics(points, runs).select(
+        F.col("run").cast("int").alias("iterations"), "area_under_pr", "area_under_roc"), "iteration-sweep")
 
 
 def evergreen_step_sweep(spark: SparkSession, folder: str) -> DataFrame:
     points, _ = _points_and_scaler(spark, folder)
     runs = fit_runs(points, [Run(repr(s), "scaled", 100, s) for s in STEP_GRID])
-    return run_metrics(points, runs).select(F.col("run").cast("double").alias("step"),
-                                            "area_under_pr", "area_under_roc")
+    return stored(run_metrics(points, runs).select(
+        F.col("run").cast("double").alias("step"), "area_under_pr", "area_under_roc"), "step-sweep")
 
 
 def evergreen_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "page-job")
     paths = run_evergreen_job(spark, table_path(folder, "page_lines"), out)
     return spark.read.parquet(paths["runs"])
+
+
+def page_host_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of the logistic page model for each page host."""
+    validated = stored(pages.validate_page_lines(_page_lines(spark, folder)), "page-validation")
+    points = pages.labeled_points(validated).withColumn("in_train", in_train(F.col("line_no")))
+    w, _ = fit_single(stored(points, "page-points"))
+    url = F.get(F.col("fields"), 0)
+    after = F.when(F.instr(url, "://") > 0, F.expr("substring(fields[0], instr(fields[0], '://') + 3)")).otherwise(url)
+    hosts = pages.page_fields(validated).select(
+        "line_no", F.lower(F.regexp_extract(after, r"\A[^/:?#]*", 0)).alias("host"))
+    scored = linear.binary_predictions(points.where(~F.col("in_train")), w).join(hosts, "line_no")
+    match = F.count(F.when(F.col("prediction") == F.col("label"), 1))
+    return scored.groupBy("host").agg(F.count("*").alias("n"), match.alias("n_match"),
+                                      (match / F.count("*")).alias("accuracy"))
+
+
+def page_record_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score raw page lines, labeled or not, with the saved scaled model; unreadable lines are quarantined."""
+    points, scaler = _points_and_scaler(spark, folder)
+    w, taken = fit_single(points, features="scaled")
+    model = save_model(f"{new_run_dir(spark, 'page-model')}/model",
+                       {"weights": linear.weights_table(spark, w, taken), "scaler": scaler})
+    parts = load_model(spark, model, ["weights", "scaler"])
+    weights, _ = linear.weights_from_table(parts["weights"])
+    scored = pages.score_lines(_page_lines(spark, folder), weights.tolist(), *pages.scaler_arrays(parts["scaler"]))
+    scored = stored(scored, "page-scores")
+    stored(scored.where("status != 'scored'").select("line_no", "status"), "page-score-quarantine")
+    return scored

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ferrule.functions.holdout import in_train
+from ferrule.functions.text import split_dropping_trailing
 from ferrule.operators import bayes, metrics, news
 from ferrule.operators.common import spread
 from ferrule.operators.embeddings import fit_word_vectors, similar_words
@@ -18,7 +20,7 @@ from ferrule.operators.sampling import first_line_summary
 from ferrule.sources.lines import read_lines
 from ferrule.sources.models import load_model, save_model, write_table
 from ferrule.sources.tables import read_table, table_path
-from ferrule.workspace import new_run_dir, work_root
+from ferrule.workspace import new_run_dir, stored, work_root
 
 
 def headline_rows(lines: DataFrame) -> DataFrame:
@@ -124,8 +126,8 @@ def run_headline_job(spark: SparkSession, lines_path: str, out_dir: str,
         probes = spark.read.parquet(probe_headlines_path)
         classify_titles(probes, fitted.idf, fitted.model).write.parquet(
             paths.setdefault("probe_classification", f"{out}/probe_classification"))
-    vectors = write_table(fit_word_vectors(rows), paths.setdefault("word_vectors", f"{out}/word_vectors"))
     if probe_words_path:
+        vectors = write_table(fit_word_vectors(rows), paths.setdefault("word_vectors", f"{out}/word_vectors"))
         words = spark.read.parquet(probe_words_path).select(F.lower("word").alias("query"))
         similar_words(vectors, words).write.parquet(paths.setdefault("similar_words", f"{out}/similar_words"))
     return paths
@@ -155,16 +157,22 @@ def news_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_line_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines; the lines too short to parse are written to a quarantine table."""
+    stored(news.news_quarantine(_lines(spark, folder)), "news-quarantine")
+    return _parsed(spark, folder)
+
+
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return news.parse_news_lines(_lines(spark, folder))
 
 
 def news_title_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return news.with_tokens(news_line_fields(spark, folder)).select("line_no", "tokens", "n_tokens")
+    return news.with_tokens(_parsed(spark, folder)).select("line_no", "tokens", "n_tokens")
 
 
 def title_dash_trim(spark: SparkSession, folder: str) -> DataFrame:
     from ferrule.functions.text import trim_trailing_dash
-    return news_line_fields(spark, folder).select("line_no", trim_trailing_dash(F.col("title")).alias("trimmed"))
+    return _parsed(spark, folder).select("line_no", trim_trailing_dash(F.col("title")).alias("trimmed"))
 
 
 def news_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +180,7 @@ def news_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return news.fit_idf(_rows(spark, folder))
+    return stored(news.fit_idf(_rows(spark, folder)), "idf-weights")
 
 
 def news_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,12 +189,12 @@ def news_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    return news.with_split(news_line_fields(spark, folder)).select("line_no", "in_train")
+    return news.with_split(_parsed(spark, folder)).select("line_no", "in_train")
 
 
 def news_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
     fitted = fit_headline_model(_stored_rows(spark, folder))
-    return bayes.model_table(fitted.stats)
+    return stored(bayes.model_table(fitted.stats), "bayes-model")
 
 
 def news_bayes_class_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +206,7 @@ def news_bayes_class_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_bayes_predictions(spark: SparkSession, folder: str) -> DataFrame:
     rows = _stored_rows(spark, folder)
-    return holdout_predictions(rows, fit_headline_model(rows))
+    return stored(holdout_predictions(rows, fit_headline_model(rows)), "headline-predictions")
 
 
 def news_class_match_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,15 +243,15 @@ def headline_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_smoothing_sweep(spark: SparkSession, folder: str) -> DataFrame:
     rows = _stored_rows(spark, folder)
-    return smoothing_sweep(rows, fit_headline_model(rows))
+    return stored(smoothing_sweep(rows, fit_headline_model(rows)), "smoothing-sweep")
 
 
 def news_vocabulary_size_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return news.vocabulary_size(news.with_tokens(news_line_fields(spark, folder)))
+    return news.vocabulary_size(news.with_tokens(_parsed(spark, folder)))
 
 
 def news_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    rows = news.with_tokens(news_line_fields(spark, folder))
+    rows = news.with_tokens(_parsed(spark, folder))
     return write_table(fit_word_vectors(rows), f"{new_run_dir(spark, 'word-vectors')}/word_vectors")
 
 
@@ -258,3 +266,36 @@ def news_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_headline_job(spark, table_path(folder, "news_lines"), out,
                              table_path(folder, "probe_headlines"), table_path(folder, "probe_words"))
     return spark.read.parquet(paths["metrics"])
+
+
+def news_story_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Training or test by story, so that headlines of one story share a side.
+
+    A line without a story id is a story of its own.
+    """
+    lines = _lines(spark, folder)
+    parts = lines.select("line_no", split_dropping_trailing(F.col("line"), "\t").alias("parts"))
+    story = F.nullif(F.get(F.col("parts"), news.STORY_FIELD), F.lit(""))
+    return (parts.where(F.size("parts") >= news.MIN_FIELDS).select("line_no", story.alias("story_id"))
+            .withColumn("in_train", in_train(F.coalesce("story_id", F.col("line_no").cast("string")))))
+
+
+def headline_category_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each predicted category per day of publication, by the saved headline model."""
+    rows = _stored_rows(spark, folder)
+    model_dir = f"{new_run_dir(spark, 'headline-model')}/model"
+    save_headline_model(model_dir, fit_headline_model(rows))
+    idf, model = load_headline_model(spark, model_dir)
+    published = F.get(split_dropping_trailing(F.col("line"), "\t"), news.TIME_FIELD)
+    seconds = F.when(published.rlike(r"\A[0-9]{1,14}\z"), F.floor(published.cast("bigint") / 1000))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    days = _lines(spark, folder).select("line", "line_no", day.alias("day"))
+    texts = (days.select("line_no", "day", split_dropping_trailing(F.col("line"), "\t").alias("parts"))
+             .where(F.size("parts") >= news.MIN_FIELDS)
+             .select("line_no", "day", F.get(F.col("parts"), 1).alias("title")))
+    texts = news.with_terms(news.with_tokens(texts))
+    scored = bayes.score_rows(texts, idf, model, keep=("line_no", "day"))
+    counts = (scored.groupBy("day", news.decode_label(F.col("prediction")).alias("category"))
+              .agg(F.count("*").alias("n")))
+    n_day = F.sum("n").over(Window.partitionBy("day"))  # a few categories for each day
+    return counts.select("day", "category", "n", n_day.alias("n_day"), (F.col("n") / n_day).alias("share"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.functions.text import strip_control
 from ferrule.functions.vectors import dot_sql
 from ferrule.operators import linear, metrics, rental, trees
 from ferrule.operators.sampling import approx_deciles, bootstrap_sample
 from ferrule.sources.models import load_model, save_model, write_table
 from ferrule.sources.tables import read_header_csv, read_table, table_path
-from ferrule.workspace import new_run_dir
+from ferrule.workspace import new_run_dir, stored
 
 LINEAR_STEP = 0.01
 LINEAR_ITERATIONS = 100
@@ -135,7 +136,10 @@ def _fitted(spark: SparkSession, folder: str):
 
 
 def rental_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _valid(spark, folder)
+    """Valid records; the others are written to a quarantine table."""
+    valid, quarantine = rental.split_valid_rows(read_table(spark, folder, "rental_hours"))
+    stored(quarantine, "rental-quarantine")
+    return valid
 
 
 def rental_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +147,7 @@ def rental_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return rental.fit_dictionary(_valid(spark, folder))
+    return stored(rental.fit_dictionary(_valid(spark, folder)), "rental-dictionary")
 
 
 def rental_category_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +160,10 @@ def rental_one_hot_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_ordinal_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return rental.ordinal_vectors(_valid(spark, folder))
+    """Plain-number vectors; records with a category that is no number are written to a quarantine table."""
+    good, bad = rental.split_ordinal(_valid(spark, folder))
+    stored(bad, "ordinal-quarantine")
+    return good
 
 
 def rental_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,16 +171,34 @@ def rental_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
+    """Fitted weights, saved in one model folder with the dictionary they belong to."""
+    valid, table, dictionary = _fitted(spark, folder)
     w, taken = fit_linear(encoded(valid, dictionary), dictionary)
-    return linear.weights_table(spark, w, taken)
+    model = save_demand_model(f"{new_run_dir(spark, 'demand-model')}/model", table, w, taken)
+    return load_model(spark, model, ["weights"])["weights"]
 
 
 def rental_linear_predictions(spark: SparkSession, folder: str) -> DataFrame:
     valid, _, dictionary = _fitted(spark, folder)
     points = encoded(valid, dictionary)
     w, _ = fit_linear(points, dictionary)
-    return linear_predictions(points, w)
+    return stored(linear_predictions(points, w), "demand-predictions")
+
+
+def rental_residuals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and spread of the demand model's hold-out residuals for each hour of day."""
+    valid, _, dictionary = _fitted(spark, folder)
+    points = encoded(valid, dictionary)
+    w, _ = fit_linear(points, dictionary)
+    text = strip_control(F.col("hr"))
+    hour = F.when(text.rlike(r"\A0*(1?[0-9]|2[0-3])\z"), text.try_cast("int"))
+    test = rental.with_split(valid).where(~F.col("in_train"))
+    features = dictionary.one_hot({c: F.col(c) for c in rental.CATEGORY_COLUMNS},
+                                  [F.col(c) for c in rental.NUMERIC_COLUMNS])
+    scored = test.select(hour.alias("hour"), "label", features.alias("features"))
+    residual = F.col("label") - F.col("margin")
+    return linear.with_margin(scored, w).groupBy("hour").agg(
+        F.count("*").alias("n"), F.avg(residual).alias("mean_residual"), F.stddev_samp(residual).alias("std_residual"))
 
 
 def rental_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ number: ``(line_no bigint, line string)`` for the headline and page dumps,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,15 +41,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a headerless text file: ``(line_no, line)``.
+    """One row per line of headerless text files: ``(line_no, line)``.
 
-    ``line_no`` grows with the position in the file (it is unique and ordered,
-    not dense).  Lines are never split on tabs here; parsing is left to the
-    operators.
+    ``line_no`` counts from 0 through the files in the order of their paths, so
+    it doesn't depend on how Spark splits them: the lines of each file block
+    are counted first, which takes a scan of its own, and a line's number is
+    the count of all blocks before its own plus its place there.  Lines are
+    never split on tabs here; parsing is left to the operators.
     """
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("line_no"),
-                    F.col("value").alias("line")))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(
+        Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("file", "block", (before - F.col("first_id")).alias("shift"))  # one row for each block
+    return lines.join(starts, ["file", "block"]).select((F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_header_csv(spark: SparkSession, path: str, schema: T.StructType = RENTAL_SCHEMA) -> DataFrame:
@@ -64,9 +71,12 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` that appear in ``folder``."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the rows of table ``name`` that appear in ``folder``.
+
+    The table is a file or a folder ``<name>.parquet``, files or folders
+    ``<name>-<part>.parquet``, or any of these together.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def work_root(spark: SparkSession) -> str:
     )
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a step's table below the work root and return it read back."""
+    path = f"{new_run_dir(df.sparkSession, label)}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path below the work root that no earlier run has used."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

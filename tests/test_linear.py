@@ -102,13 +102,10 @@ def test_logistic_matches_spark_sgd_trainer(spark):
     assert cand.weights == pytest.approx(np.array(ref.weights), rel=1e-9)
 
 
-def test_compiled_and_element_wise_products_agree(spark, monkeypatch):
-    # One partition, so both runs add the gradient terms in the same order.
-    df = _data(spark).coalesce(1)
-    a = linear.Candidate("a", "features", step=1.0, iterations=15)
-    linear.descend(df, [a], 4)
-    monkeypatch.setattr(linear, "INLINE_MIN_ROWS", 0)
-    b = linear.Candidate("b", "features", step=1.0, iterations=15)
-    linear.descend(df, [b], 4)
-    assert a.steps_taken == b.steps_taken
-    assert a.weights.tolist() == b.weights.tolist()
+def test_weights_do_not_depend_on_partitioning(spark):
+    df = _data(spark)
+    fits = [linear.Candidate("fit", "features", step=1.0, iterations=15) for _ in range(2)]
+    linear.descend(df.coalesce(1), fits[:1], 4)
+    linear.descend(df.repartition(7), fits[1:], 4)
+    assert fits[0].steps_taken == fits[1].steps_taken
+    assert fits[0].weights == pytest.approx(fits[1].weights, rel=1e-9)

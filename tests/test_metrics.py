@@ -8,6 +8,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ferrule.operators import metrics
 
 
@@ -86,14 +88,21 @@ def _exact_areas(scores, labels):
     return roc, pr
 
 
-def test_binned_areas_close_to_exact(spark):
+def test_score_areas_match_a_plain_walk(spark):
     rng = random.Random(7)
     labels = [1 if rng.random() < 0.4 else 0 for _ in range(3000)]
     scores = [min(1.0, max(0.0, rng.gauss(0.6 if y else 0.4, 0.2))) for y in labels]
     scores = [round(s, 3) for s in scores]  # ties on purpose
     df = spark.createDataFrame(list(zip([float(y) for y in labels], scores)), "label double, score double")
-    got = metrics.binned_score_areas(df, num_bins=500).first()
+    got = metrics.score_areas(df).first()
     roc, pr = _exact_areas(scores, labels)
     assert got["n_test"] == 3000
-    assert abs(got["area_under_roc"] - roc) <= 0.02 * roc
-    assert abs(got["area_under_pr"] - pr) <= 0.02 * pr
+    assert abs(got["area_under_roc"] - roc) <= 1e-9
+    assert abs(got["area_under_pr"] - pr) <= 1e-9
+
+
+def test_score_areas_with_rare_positives(spark):
+    df = spark.range(50_000).select((F.col("id") >= 49_992).cast("double").alias("label"),
+                                    (F.col("id") / 50_000).alias("score"))
+    got = metrics.score_areas(df).first()
+    assert (got["area_under_roc"], got["area_under_pr"]) == (1.0, 1.0)

@@ -8,11 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ferrule.functions.text import strip_control
 from ferrule.operators import news, rental, sampling, trees
 from ferrule.plans import headlines
 from ferrule.sources.lines import read_lines
 from ferrule.sources.models import load_model, save_model
-from ferrule.sources.tables import RENTAL_COLUMNS, read_header_csv, read_table, write_text_lines
+from ferrule.sources.tables import (LINES_SCHEMA, RENTAL_COLUMNS, read_header_csv, read_stream_table, read_table,
+                                    read_text_lines, write_text_lines)
 
 
 def test_text_lines_round_trip(spark, small_dir, scratch):
@@ -67,12 +69,51 @@ def test_bootstrap_sample_size_and_repeatability(spark, small_dir):
     records = read_table(spark, small_dir, "rental_hours")
     n = records.count()
     a = sampling.bootstrap_sample(records)
-    b = sampling.bootstrap_sample(records)
+    b = sampling.bootstrap_sample(records.repartition(5))
     assert abs(a.count() - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.exceptAll(records.join(a.select("instant").distinct(), "instant").select(*records.columns)).count() == 0
 
 
+def test_bootstrap_draws_repeated_rows_one_by_one(spark):
+    rows = spark.createDataFrame([("x", None)] * 4000 + [("y", "z")] * 4000, "a string, b string")
+    drawn = {r["a"]: r["count"] for r in sampling.bootstrap_sample(rows, 0.5).groupBy("a").count().collect()}
+    assert all(1800 < n < 2200 for n in drawn.values()) and len(drawn) == 2
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, scratch):
+    texts = [f"line {i}" for i in range(5000)]
+    os.makedirs(f"{scratch}/text")
+    for name, part in (("a", texts[:3000]), ("b", texts[3000:])):
+        with open(f"{scratch}/text/{name}.txt", "w") as out:
+            out.write("\n".join(part) + "\n")
+    for size in ("128m", "5k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = {r["line_no"]: r["line"] for r in read_text_lines(spark, f"{scratch}/text").collect()}
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert got == dict(enumerate(texts))
+
+
+def test_long_runs_of_inner_spaces_are_trimmed_quickly(spark):
+    line = "x" + " " * 1_000_000 + "y  "
+    row = spark.createDataFrame([(line,)], "s string").select(strip_control(F.col("s")).alias("t")).first()
+    assert row["t"] == line[:-2]
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "news_lines")
+    lines.repartition(3).write.parquet(f"{scratch}/in/news_lines.parquet")
+    lines.limit(5).write.parquet(f"{scratch}/in/news_lines_old.parquet")
+    for folder in (f"{scratch}/in", small_dir):
+        stream = read_stream_table(spark, folder, "news_lines", LINES_SCHEMA)
+        name = "folder_stream"
+        query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        query.awaitTermination(120)
+        assert spark.table(name).count() == lines.count()
+
+
 def test_deciles_within_rank_error(spark, small_dir):
     from ferrule.plans.rental import rental_feature_quantiles_approx, rental_valid_rows
     valid = rental_valid_rows(spark, small_dir).collect()
