@@ -105,14 +105,26 @@ def _vocabulary(folder: str, names: tuple[str, ...], sizes: tuple[int, ...]) ->
     return Vocabulary(folder, list(names), list(sizes))
 
 
-def _pairs(vocabulary: Vocabulary, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's pair with the token before it, and its count; words seen once are the unknown word."""
-    distinct, back = np.unique(hashes, return_inverse=True)
+@dataclass
+class TokenPairs:
+    """The tokens of some texts, each with the token before it."""
+
+    number: np.ndarray  # by distinct token: its number in the pairs, and its count in training
+    count: np.ndarray
+    first: np.ndarray   # by token: which distinct token stands before it, and which it is
+    second: np.ndarray
+
+    def keys(self) -> np.ndarray:
+        number = self.number.astype(np.uint64)
+        return number[self.first] << np.uint64(32) | number[self.second]
+
+
+def _paired(vocabulary: Vocabulary, hashes: np.ndarray) -> TokenPairs:
+    """Pairs within whole texts, whose end tokens also precede the next text; words seen once are the unknown word."""
+    distinct, second = np.unique(hashes, return_inverse=True)
     number, count = vocabulary.find(distinct)
-    number = np.where(count > 1, number, vocabulary.base[-1]).astype(np.uint64)[back]
-    end = vocabulary.find(word_hashes([END]))
-    first = np.uint64(end[0][0] if end[1][0] > 1 else vocabulary.base[-1])
-    return np.concatenate([[first], number[:-1]]) << np.uint64(32) | number, count[back]
+    number = np.where(count > 1, number, vocabulary.base[-1])
+    return TokenPairs(number, count, np.concatenate([second[-1:], second[:-1]]), second)
 
 
 def _cell(pairs: np.ndarray, side: int) -> np.ndarray:
@@ -193,12 +205,13 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
             columns[f"n{c}"] = np.bincount(first[seen], minlength=len(word))
         columns["before"] = np.bincount(second, minlength=len(word))
         # One row more for the cell itself, under a word that doesn't exist.
-        cell = {"word": -1 - key[0].as_py(), "total": 0, "before": 0, **{f"n{c}": int((n == c).sum()) for c in (1, 2, 3)}}
+        cell = {"word": -1 - key[0].as_py(), "total": 0, "before": 0}
+        cell |= {f"n{c}": int((n == c).sum()) for c in (1, 2, 3)}
         out = {c: np.append(v, cell[c]) for c, v in columns.items()}
         out["four"] = np.append(np.zeros(len(word), dtype=np.int64), (n == 4).sum())
         return pa.table({**out, "name": pa.array([None] * len(word) + [name], pa.string())})
 
-    pairs = _counted(texts, lambda part: _pairs(_vocabulary(folder, names, sizes), tokens_of(part)[0])[0],
+    pairs = _counted(texts, lambda part: _paired(_vocabulary(folder, names, sizes), tokens_of(part)[0]).keys(),
                      lambda keys: _cell(keys, side))
     sums = ["total", "n1", "n2", "n3", "before", "four"]
     found = pairs.groupBy("shard").applyInArrow(
@@ -228,7 +241,8 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     (stats.where("word >= 0").withColumn("shard", shard).groupBy("shard")
      .applyInArrow(save_stats, "shard long, name string").write.parquet(f"{folder}/stat_names"))
     stat_names = {r["shard"]: r["name"] for r in spark.read.parquet(f"{folder}/stat_names").collect()}
-    facts = ModelFacts(list(names), list(sizes), side, [cells[i]["name"] if i in cells else "" for i in range(side * side)],
+    facts = ModelFacts(list(names), list(sizes), side,
+                       [cells[i]["name"] if i in cells else "" for i in range(side * side)],
                        [stat_names.get(i, "") for i in range(WORD_SHARDS + 1)], tokens, int(base[-1]), single,
                        discounts, _discounts([preceded.get(c, 0) for c in (1, 2, 3, 4)]))
     with system.open_output_stream(f"{at}/facts.json") as out:
@@ -257,15 +271,15 @@ class NgramModel:
         return np.array([0.0, *discounts])[np.minimum(counts, 3).astype(np.int64)]
 
     def _count_pairs(self, pairs: np.ndarray) -> np.ndarray:
-        cells = _cell(pairs, self.facts.side).astype(np.int64)
-        order = np.lexsort((pairs, cells))
+        cells = _cell(pairs, self.facts.side).astype(np.uint16 if self.facts.side <= 256 else np.int64)
+        order = np.argsort(cells, kind="stable")
         cuts = np.searchsorted(cells[order], np.arange(len(self.pairs) + 1)).tolist()
         out = np.zeros(len(pairs), dtype=np.int64)
         for cell, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            known, wanted = self.pairs[cell], pairs[order[i:j]]
+            known, own = self.pairs[cell], order[i:j]
             if i < j and len(known):
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                out[order[i:j]] = np.where(known[at] == wanted, self.pair_counts[cell][at], 0)
+                at = np.minimum(np.searchsorted(known, pairs[own]), len(known) - 1)
+                out[own] = np.where(known[at] == pairs[own], self.pair_counts[cell][at], 0)
         return out
 
     def _stats_of(self, numbers: np.ndarray) -> np.ndarray:
@@ -277,27 +291,25 @@ class NgramModel:
                 out[own] = self.stats[shard][numbers[own] - self.vocabulary.base[shard]]
         return out
 
-    def pair_chances(self, pairs: np.ndarray) -> np.ndarray:
-        """Chance of each pair's second word after its first, the unknown word being one word."""
-        count = self._count_pairs(pairs)
-        first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        words, back = np.unique(np.concatenate([first, second]), return_inverse=True)
-        stats = self._stats_of(words)
-        total, kept_back = stats[back[:len(pairs)], :2].T
-        before = stats[back[len(pairs):], 2]
+    def pair_chances(self, pairs: TokenPairs) -> np.ndarray:
+        """Chance of each token after the one before it, the unknown word being one word."""
+        total, kept_back, before = self._stats_of(pairs.number).T
         even = 1 / self.types
-        single = ((before - self._discount(before, self.facts.word_discounts) + self.kept_back * even) / self.all_before
-                  if self.all_before else np.full(len(pairs), even))
+        alone = ((before - self._discount(before, self.facts.word_discounts) + self.kept_back * even) / self.all_before
+                 if self.all_before else np.full(len(before), even))
         seen = total > 0
-        total = np.where(seen, total, 1)
-        return np.where(seen, (count - self._discount(count, self.facts.discounts) + kept_back * single) / total, single)
+        share = 1 / np.where(seen, total, 1)
+        kept_back = np.where(seen, kept_back * share, 1.0)  # after an unseen word only single words count
+        count = self._count_pairs(pairs.keys())
+        return ((count - self._discount(count, self.facts.discounts)) * share[pairs.first]
+                + kept_back[pairs.first] * alone[pairs.second])
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
         f = self.facts
         hashes, lengths = tokens_of(texts)
-        pairs, count = _pairs(self.vocabulary, hashes)
-        chance = self.pair_chances(pairs)
+        pairs = _paired(self.vocabulary, hashes)
+        count, chance = pairs.count[pairs.second], self.pair_chances(pairs)
         # The unknown word's chance is shared by the words seen once and one for all unseen.
         chance = np.where(count > 1, chance, chance / (f.single + 1))
         base = np.log10((count + ADDED) / (f.tokens + ADDED * (f.distinct + 1)))
