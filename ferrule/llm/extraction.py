@@ -68,25 +68,30 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """A page's own text: one line for each block, empty if there is none.
 
     Where a page has no article or main element, all blocks outside menus and
-    the like count, but those made of links.
+    the like count, but those that are nothing but links.
     """
     own = [b for b in text_blocks(html or "") if not b.outside and not (template and _hash(b.path, b.text) in template)]
     article: list[Block] = [b for b in own if b.main]
     return "\n".join(b.text for b in article or [b for b in own if b.linked < 0.9])
 
 
-def extract_main_text(pages: DataFrame, *, min_pages: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, min_pages: int = 5, host_parts: int = 64) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each page.
 
     Null or empty html gives an empty text.  Pages without a host in their url
     have no template and are judged by their elements alone.  Repeated rows
-    give repeated rows; other columns are ignored.
+    give repeated rows; other columns are ignored.  A host's pages are dealt
+    out in ``host_parts`` parts, each with a copy of the template, so that a
+    large host doesn't end up in one task.
     """
     @F.pandas_udf(T.StringType())
     def extracted(html: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(t) if t is not None else frozenset()) for h, t in zip(html, template)],
                          dtype=object)
 
-    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"))
-    return (hosted.join(shared_texts(pages, min_pages=min_pages), "host", "left")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(host_parts)).cast("int")
+    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"), part.alias("part"))
+    templates = shared_texts(pages, min_pages=min_pages).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(host_parts - 1))))
+    return (hosted.join(templates, ["host", "part"], "left")
             .select("page_id", "url", extracted("html", "template").alias("text")))
