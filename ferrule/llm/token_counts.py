@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.llm.tokens import Remembered, cut_at_spaces, load_tokenizer
+from ferrule.llm.tokens import BESIDE_SPACE, Remembered, cut_at_spaces, load_tokenizer
 
 
 @lru_cache(maxsize=4)
@@ -42,11 +42,19 @@ class TokenCounter:
         self.whole = whole_tokens(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = Remembered(self._count_chunk, kept_chunks)
+        self.bare = Remembered(self._count_pieces, kept_chunks // 4, before="")
+        self.line_break = self._merged("\n")
 
     def _merged(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _count_chunk(self, text: str) -> int:
+        if "\n" in text and not BESIDE_SPACE.search(text) and text[-1] != "\n":
+            first, *lines = text.split("\n")  # a single break is a pre-token of its own
+            return self.known[first[1:]] + sum(map(self.bare.__getitem__, lines)) + self.line_break * len(lines)
+        return self._count_pieces(text)
+
+    def _count_pieces(self, text: str) -> int:
         if text in self.whole:
             return 1
         if any(s in text for s in self.special):
@@ -60,7 +68,7 @@ class TokenCounter:
         if not text:
             return 0
         first, *rest = cut_at_spaces(text)
-        return (self._count_chunk(first) if first else 0) + sum(map(self.known.__getitem__, rest))
+        return (self._count_pieces(first) if first else 0) + sum(map(self.known.__getitem__, rest))
 
 
 @lru_cache(maxsize=4)
