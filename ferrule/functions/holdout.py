@@ -14,9 +14,14 @@ DEFAULT_SEED = 123
 DEFAULT_TRAIN_FRACTION = 0.8
 
 
-def holdout_u(key: Column, seed: int = DEFAULT_SEED) -> Column:
+def holdout_hash(key: Column, seed: int = DEFAULT_SEED) -> Column:
+    """A whole number from 0 to 2^32 - 1 that depends on seed and key alone."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def holdout_u(key: Column, seed: int = DEFAULT_SEED) -> Column:
+    return holdout_hash(key, seed) / F.lit(4294967296.0)
 
 
 def in_train(key: Column, seed: int = DEFAULT_SEED,

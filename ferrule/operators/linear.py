@@ -41,7 +41,8 @@ class Candidate:
     """One fit: which feature column, loss, step, regularization, iterations.
 
     ``snapshots`` lists iteration counts whose weights are also recorded
-    (a count past an early stop records the final weights).
+    (a count past an early stop records the final weights).  Rows whose
+    column ``fold`` equals ``left_out`` take no part in the fit.
     """
     name: str
     features: str
@@ -50,6 +51,7 @@ class Candidate:
     reg: float = 0.0
     iterations: int = 100
     snapshots: tuple[int, ...] = ()
+    left_out: int | None = None
     weights: np.ndarray | None = None
     steps_taken: int = 0
     recorded: dict[int, tuple[np.ndarray, int]] = field(default_factory=dict)
@@ -80,16 +82,21 @@ def _gradient_sums(data: DataFrame, candidates: list[Candidate], n_features: int
     step.  Each task sends back one row of sums.
     """
     columns = data.columns
-    fits = [(columns.index(c.features), c.loss, c.weights) for c in candidates]
+    fits = [(columns.index(c.features), c.loss, c.weights, c.left_out) for c in candidates]
+    fold_at = columns.index("fold") if "fold" in columns else None
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(fits), n_features))
         for batch in batches:
             label = batch.column(0).to_numpy(zero_copy_only=False)
             rows = {i: batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
-                    for i in {i for i, _, _ in fits}}
-            for k, (i, loss, weights) in enumerate(fits):
-                total[k] += _residual(loss, rows[i] @ weights, label) @ rows[i]
+                    for i in {i for i, *_ in fits}}
+            fold = None if fold_at is None else batch.column(fold_at).to_numpy(zero_copy_only=False)
+            for k, (i, loss, weights, left_out) in enumerate(fits):
+                residual = _residual(loss, rows[i] @ weights, label)
+                if left_out is not None:
+                    residual = np.where(fold == left_out, 0.0, residual)
+                total[k] += residual @ rows[i]
         yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()], pa.list_(pa.float64()))], names=["sums"])
 
     parts = data.mapInArrow(partial, "sums array<double>").collect()
@@ -106,21 +113,24 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
     """
     feature_cols = sorted({c.features for c in candidates})
     cores = train.sparkSession.sparkContext.defaultParallelism
-    data = (train.select(F.col(label_col).cast("double").alias(label_col), *feature_cols).coalesce(cores)
+    fold = ["fold"] if any(c.left_out is not None for c in candidates) else []
+    data = (train.select(F.col(label_col).cast("double").alias(label_col), *feature_cols, *fold).coalesce(cores)
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         n = data.count()
+        in_fold = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()} if fold else {}
+        used = {c.name: n - in_fold.get(c.left_out, 0) for c in candidates}
         for c in candidates:
             c.weights = np.zeros(n_features)
             c.steps_taken = 0
             c.recorded = {}
-            c.done = n == 0 or c.iterations <= 0
+            c.done = used[c.name] == 0 or c.iterations <= 0
         t = 0
         while active := [c for c in candidates if not c.done]:
             t += 1
             for c, sums in zip(active, _gradient_sums(data, active, n_features)):
                 eta = c.step / math.sqrt(t)
-                w_new = c.weights * (1.0 - eta * c.reg) - eta * sums / n
+                w_new = c.weights * (1.0 - eta * c.reg) - eta * sums / used[c.name]
                 stop = t > 1 and _converged(c.weights, w_new)
                 c.weights = w_new
                 c.steps_taken = t
@@ -136,9 +146,9 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
         data.unpersist()
 
 
-def gram_statistics(train: DataFrame, n_features: int, features_col: str = "features",
-                    label_col: str = "label") -> tuple[np.ndarray, np.ndarray, int]:
-    """``X^T X``, ``X^T y`` and ``n`` in one pass.
+def gram_statistics(train: DataFrame, n_features: int, features_col: str = "features", label_col: str = "label",
+                    group=None) -> dict[object, tuple[np.ndarray, np.ndarray, int]]:
+    """``X^T X``, ``X^T y`` and ``n`` of each ``group`` in one pass; without groups, under the key None.
 
     Every row emits the products of its non-zero entries (``i <= j``) plus
     ``x_i * y``; the products are summed per ``(i, j)`` with map-side partial
@@ -150,20 +160,19 @@ def gram_statistics(train: DataFrame, n_features: int, features_col: str = "feat
                   lambda e: e["v"] != 0.0)
     y = F.col(label_col)
     count = F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(1.0).alias("g")))
-    staged = train.select(nz.alias("nz"), y.alias("y"))
+    staged = train.select(nz.alias("nz"), y.alias("y"), (F.lit(None) if group is None else F.col(group)).alias("group"))
     nz = F.col("nz")
     y = F.col("y")
     pairs = F.flatten(F.transform(nz, lambda a: F.transform(
         F.filter(nz, lambda b: b["i"] >= a["i"]),
         lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (a["v"] * b["v"]).alias("g")))))
     xy = F.transform(nz, lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (a["v"] * y).alias("g")))
-    entries = staged.select(F.explode(F.concat(pairs, xy, count)).alias("e"))
-    sums = (entries.groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j"))
+    entries = staged.select("group", F.explode(F.concat(pairs, xy, count)).alias("e"))
+    sums = (entries.groupBy("group", F.col("e.i").alias("i"), F.col("e.j").alias("j"))
                    .agg(F.sum("e.g").alias("g")).collect())
-    gram = np.zeros((n_features, n_features))
-    xty = np.zeros(n_features)
-    n = 0
+    found = {}
     for r in sums:
+        gram, xty, n = found.get(r["group"]) or (np.zeros((n_features, n_features)), np.zeros(n_features), 0)
         i, j, g = r["i"], r["j"], r["g"]
         if i == -1:
             n = int(round(g))
@@ -172,17 +181,24 @@ def gram_statistics(train: DataFrame, n_features: int, features_col: str = "feat
         else:
             gram[i, j] = g
             gram[j, i] = g
-    return gram, xty, n
+        found[r["group"]] = gram, xty, n
+    return found
 
 
 def squared_descent(train: DataFrame, n_features: int, step: float = 0.01, iterations: int = 100,
                     reg: float = 0.0, features_col: str = "features",
                     label_col: str = "label") -> tuple[np.ndarray, int]:
     """Least squares by gradient descent from one pass of sufficient statistics."""
-    gram, xty, n = gram_statistics(train, n_features, features_col, label_col)
-    w = np.zeros(n_features)
-    if n == 0:
-        return w, 0
+    found = gram_statistics(train, n_features, features_col, label_col)
+    if not found:
+        return np.zeros(n_features), 0
+    return squared_steps(*found[None], step, iterations, reg)
+
+
+def squared_steps(gram: np.ndarray, xty: np.ndarray, n: int, step: float = 0.01, iterations: int = 100,
+                  reg: float = 0.0) -> tuple[np.ndarray, int]:
+    """The descent itself, for the sums of ``n`` rows."""
+    w = np.zeros(len(xty))
     taken = 0
     for t in range(1, iterations + 1):
         eta = step / math.sqrt(t)

@@ -132,11 +132,14 @@ def fit_idf(rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     document frequencies are partially aggregated before the shuffle, so at
     most ``num_buckets`` rows per partition cross the network.
     """
-    spark = rows.sparkSession
-    m = rows.count()
     doc_freq = (rows.select(F.explode(F.transform("terms", lambda t: t["bucket"])).alias("bucket"))
                     .groupBy("bucket").agg(F.count(F.lit(1)).alias("df")))
-    all_buckets = spark.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))
+    return idf_table(doc_freq, rows.count(), num_buckets)
+
+
+def idf_table(doc_freq: DataFrame, m: int, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """``(bucket, df, idf)`` of every bucket from the ``df`` of those used by ``m`` rows."""
+    all_buckets = doc_freq.sparkSession.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))
     return (all_buckets.join(broadcast_bounded(doc_freq, num_buckets), "bucket", "left")
             .select("bucket",
                     F.coalesce(F.col("df"), F.lit(0)).cast("bigint").alias("df"))

@@ -36,12 +36,13 @@ def _first_failure(checks: list[tuple[str, object]]):
     return expr
 
 
-def split_valid_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_valid_rows(records: DataFrame, also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Valid rows, typed, and the quarantine with the first failing column.
 
     A row is valid when none of the 13 model columns is null and the four
     weather columns and ``cnt`` read as numbers (surrounding white space
-    ignored).  Categorical values are kept exactly as written.
+    ignored).  Categorical values are kept exactly as written.  Valid rows keep
+    the columns in ``also``.
     """
     checks = []
     for c in REQUIRED_COLUMNS:
@@ -51,7 +52,7 @@ def split_valid_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         checks.append((c, ok))
     flagged = records.withColumn("failed_column", _first_failure(checks))
     valid = (flagged.where(F.col("failed_column").isNull())
-             .select("instant", *CATEGORY_COLUMNS,
+             .select("instant", *also, *CATEGORY_COLUMNS,
                      *[to_double(F.col(c)).alias(c) for c in NUMERIC_COLUMNS],
                      to_double(F.col(LABEL_COLUMN)).alias("label")))
     quarantine = flagged.where(F.col("failed_column").isNotNull()).select(*RENTAL_COLUMNS, "failed_column")
@@ -140,10 +141,10 @@ def offsets_table(dictionary: DataFrame) -> DataFrame:
                   .select("column", "position", "cardinality", "offset", "width"))
 
 
-def one_hot_vectors(valid: DataFrame, dictionary: Dictionary) -> DataFrame:
+def one_hot_vectors(valid: DataFrame, dictionary: Dictionary, also: tuple[str, ...] = ()) -> DataFrame:
     """``(instant, features, label)``: width + 4 entries per valid row."""
     cols = {c: F.col(c) for c in CATEGORY_COLUMNS}
-    return valid.select("instant",
+    return valid.select("instant", *also,
                         dictionary.one_hot(cols, [F.col(c) for c in NUMERIC_COLUMNS]).alias("features"),
                         "label")
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.functions.holdout import in_train
+from ferrule.functions.holdout import holdout_hash, in_train
 from ferrule.functions.vectors import dot_sql, sigmoid_sql
 from ferrule.operators import linear, metrics, pages
 from ferrule.operators.common import spread
@@ -28,6 +28,7 @@ from ferrule.workspace import new_run_dir, stored
 ITERATION_GRID = (10, 50, 100, 200, 500, 800, 1000)
 STEP_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 20.0)
 SVM_REG = 0.01
+N_FOLDS = 5
 
 
 def _page_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,12 +86,47 @@ def fit_runs(points: DataFrame, runs: list[Run], loss: str = "logistic", reg: fl
     return runs
 
 
+def hard_prediction(features: str, weights: np.ndarray):
+    return F.expr(f"CASE WHEN {dot_sql(features, weights.tolist())} > 0D THEN 1D ELSE 0D END")
+
+
 def run_metrics(points: DataFrame, runs: list[Run]) -> DataFrame:
     """Hold-out accuracy, PR and ROC area of every run in one pass."""
     test = points.where(~F.col("in_train"))
-    preds = [(r.name, F.expr(f"CASE WHEN {dot_sql(r.features, r.weights.tolist())} > 0D THEN 1D ELSE 0D END"))
-             for r in runs]
-    return metrics.hard_binary_metrics_many(test, preds)
+    return metrics.hard_binary_metrics_many(test, [(r.name, hard_prediction(r.features, r.weights)) for r in runs])
+
+
+def cross_validate_steps(points: DataFrame, scaler: DataFrame, model_dir: str) -> DataFrame:
+    """Choose the gradient step by cross-validation on the training rows, then save and test that model.
+
+    The fits of all steps and folds, and those on all training rows, advance in
+    the same passes.  The smallest step whose mean ROC area is within 1e-9 of
+    the highest is chosen; only its model is saved and scored on the test rows.
+    """
+    spark = points.sparkSession
+    points = points.withColumn("fold", (holdout_hash(F.col("line_no")) % N_FOLDS).cast("int"))
+    train = points.where(F.col("in_train"))
+    fits = {(step, fold): linear.Candidate(f"{step}-{fold}", "scaled", step=step, left_out=fold)
+            for step in STEP_GRID for fold in (*range(N_FOLDS), None)}
+    linear.descend(train, list(fits.values()), pages.N_FEATURES)
+
+    figures = {step: [] for step in STEP_GRID}
+    for fold in range(N_FOLDS):
+        runs = [(repr(step), hard_prediction("scaled", fits[step, fold].weights)) for step in STEP_GRID]
+        for m in metrics.hard_binary_metrics_many(train.where(F.col("fold") == fold), runs).collect():
+            if m["n_test"]:
+                figures[float(m["run"])].append((m["accuracy"], m["area_under_roc"]))
+    means = {step: tuple(np.mean(f, axis=0).tolist()) if f else (None, None) for step, f in figures.items()}
+    highest = max(area or 0.0 for _, area in means.values())
+    chosen = min(step for step, (_, area) in means.items() if (area or 0.0) >= highest - 1e-9)
+
+    best = fits[chosen, None]
+    save_model(model_dir, {"weights": linear.weights_table(spark, best.weights, best.steps_taken), "scaler": scaler})
+    test = run_metrics(points, [Run("chosen", "scaled", 100, chosen, best.weights)]).first()
+    rows = [(step, *means[step], step == chosen, *((test["accuracy"], test["area_under_roc"]) if step == chosen
+                                                   else (None, None))) for step in STEP_GRID]
+    return spark.createDataFrame(rows, "step double, cv_accuracy double, cv_area_under_roc double, chosen boolean, "
+                                       "test_accuracy double, test_area_under_roc double")
 
 
 def standard_runs() -> list[Run]:
@@ -254,6 +290,11 @@ def evergreen_step_sweep(spark: SparkSession, folder: str) -> DataFrame:
         F.col("run").cast("double").alias("step"), "area_under_pr", "area_under_roc"), "step-sweep")
 
 
+def evergreen_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    points, scaler = _points_and_scaler(spark, folder)
+    return cross_validate_steps(stored(points, "scaled-points"), scaler, f"{new_run_dir(spark, 'page-model')}/model")
+
+
 def evergreen_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "page-job")
     paths = run_evergreen_job(spark, table_path(folder, "page_lines"), out)

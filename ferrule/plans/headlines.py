@@ -36,10 +36,11 @@ class HeadlineModel:
     model: bayes.BayesModel
 
 
-def fit_headline_model(rows: DataFrame, smoothing: float = bayes.DEFAULT_SMOOTHING) -> HeadlineModel:
-    """IDF over all rows (test rows included), Naive Bayes on training rows."""
+def fit_headline_model(rows: DataFrame, smoothing: float = bayes.DEFAULT_SMOOTHING,
+                       idf_rows: DataFrame | None = None) -> HeadlineModel:
+    """IDF over ``idf_rows`` (by default all rows, test rows included), Naive Bayes on training rows."""
     work_root(rows.sparkSession)
-    idf = news.fit_idf(rows).checkpoint()
+    idf = news.fit_idf(rows if idf_rows is None else idf_rows).checkpoint()
     train = rows.where(F.col("in_train"))
     values = news.tfidf_terms(train, idf, keep=("label",))
     stats = bayes.class_stats(train.select("label"), values)
@@ -82,6 +83,36 @@ def smoothing_sweep(rows: DataFrame, fitted: HeadlineModel,
     return acc.join(auc, "lambda", "left").select("lambda", "accuracy", "legacy_auc")
 
 
+def telling_words(rows: DataFrame, fitted: HeadlineModel, top: int = 20) -> DataFrame:
+    """The ``top`` buckets that speak most for each category, with their commonest training word.
+
+    A bucket's lift is its log likelihood in the category less the highest in
+    any other class.  Buckets without a training word are left out.
+    """
+    counts = rows.where(F.col("in_train")).select(F.explode("tokens").alias("word")).groupBy("word").count()
+    words = (counts.groupBy(news.bucket_of(F.col("word")).alias("bucket"))
+             .agg(F.min(F.struct((-F.col("count")).alias("minus_n"), "word")).alias("best")))
+    classes = (bayes.model_table(fitted.stats).groupBy("bucket")
+               .agg(F.collect_list(F.struct("label", "log_likelihood")).alias("classes")))
+    each = classes.join(words, "bucket").select("bucket", "best", "classes", F.explode("classes").alias("c"))
+    others = F.filter("classes", lambda x: x["label"] != F.col("c.label"))
+    lift = F.col("c.log_likelihood") - F.array_max(F.transform(others, lambda x: x["log_likelihood"]))
+    lifts = each.select(F.col("c.label").alias("label"), "bucket", F.col("best.word").alias("word"),
+                        (-F.col("best.minus_n")).alias("n"), lift.alias("lift"))
+    order = Window.partitionBy("label").orderBy(F.round("lift", 9).desc(), "bucket")  # at most one row for each bucket
+    return (lifts.where(F.col("label").isin(list(news.LABEL_NAMES)) & F.col("lift").isNotNull())
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("label", "rank", "bucket", "word", "n", "lift"))
+
+
+def ingest_headline_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parsed lines of text files with their split; lines too short to parse are written to a quarantine table."""
+    lines = stored(read_lines(spark, path), "headline-lines")  # numbering takes two scans of the files
+    parsed, quarantine = news.split_news_lines(lines)
+    stored(quarantine, "news-quarantine")
+    return news.with_split(parsed)
+
+
 def job_metrics(fitted: HeadlineModel, predictions: DataFrame) -> DataFrame:
     """Training rows (counted while fitting) and the hold-out class-code errors."""
     n_train = fitted.stats.n_total
@@ -268,12 +299,21 @@ def news_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"])
 
 
+def news_telling_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words that speak most strongly for each category, to explain predictions."""
+    rows = _stored_rows(spark, folder)
+    return telling_words(rows, fit_headline_model(rows))
+
+
 def news_story_split(spark: SparkSession, folder: str) -> DataFrame:
+    return story_split(_lines(spark, folder))
+
+
+def story_split(lines: DataFrame) -> DataFrame:
     """Training or test by story, so that headlines of one story share a side.
 
     A line without a story id is a story of its own.
     """
-    lines = _lines(spark, folder)
     parts = lines.select("line_no", split_dropping_trailing(F.col("line"), "\t").alias("parts"))
     story = F.nullif(F.get(F.col("parts"), news.STORY_FIELD), F.lit(""))
     return (parts.where(F.size("parts") >= news.MIN_FIELDS).select("line_no", story.alias("story_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ferrule.functions.text import strip_control
 from ferrule.functions.vectors import dot_sql
 from ferrule.operators import linear, metrics, rental, trees
+from ferrule.operators.common import broadcast_bounded
 from ferrule.operators.sampling import approx_deciles, bootstrap_sample
 from ferrule.sources.models import load_model, save_model, write_table
 from ferrule.sources.tables import read_header_csv, read_table, table_path
@@ -122,6 +123,34 @@ def encoding_comparison(one_hot_points: DataFrame, ordinal_points: DataFrame) ->
     return rows[0].unionByName(rows[1])
 
 
+def monthly_backtest(records: DataFrame) -> DataFrame:
+    """Errors on each calendar month of a model fitted on all months before it.
+
+    Least squares needs only sums of products, so one pass gathers them by
+    month and each model starts from the running total.  The dictionary covers
+    all valid rows; a value first seen in the tested month has weight 0.
+    """
+    real = F.col("dteday").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("dteday").try_cast("date").isNotNull()
+    months = records.withColumn("month", F.when(real, F.substring("dteday", 1, 7)))
+    valid = stored(rental.split_valid_rows(months, also=("month",))[0], "rental-months")
+    dictionary = rental.Dictionary.from_table(rental.fit_dictionary(valid))
+    points = rental.one_hot_vectors(valid.where(F.col("month").isNotNull()), dictionary, also=("month",))
+    sums = linear.gram_statistics(points, dictionary.width + len(rental.NUMERIC_COLUMNS), group="month")
+    models, before = [], None
+    for month in sorted(sums):
+        if before:
+            weights, _ = linear.squared_steps(*before, step=LINEAR_STEP, iterations=LINEAR_ITERATIONS)
+            models.append((month, before[2], weights.tolist()))
+        before = tuple(a + b for a, b in zip(before, sums[month])) if before else sums[month]
+    table = records.sparkSession.createDataFrame(models, "month string, n_train bigint, weights array<double>")
+    products = F.zip_with("features", "weights", lambda x, w: x * w)
+    error = F.col("label") - F.aggregate(products, F.lit(0.0), lambda total, p: total + p)
+    return (points.join(broadcast_bounded(table, len(models)), "month").select("month", "n_train", error.alias("e"))
+            .groupBy("month", "n_train")
+            .agg(F.count("*").alias("n_test"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"),
+                 F.avg(F.abs("e")).alias("mae"), F.avg("e").alias("bias")))
+
+
 # ---- one DataFrame per step, over a folder of input tables -----------------
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +230,10 @@ def rental_residuals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n"), F.avg(residual).alias("mean_residual"), F.stddev_samp(residual).alias("std_residual"))
 
 
+def rental_monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_backtest(read_table(spark, folder, "rental_hours"))
+
+
 def rental_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     valid, table, dictionary = _fitted(spark, folder)
     points = encoded(valid, dictionary)

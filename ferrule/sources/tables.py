@@ -46,10 +46,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` counts from 0 through the files in the order of their paths, so
     it doesn't depend on how Spark splits them: the lines of each file block
     are counted first, which takes a scan of its own, and a line's number is
-    the count of all blocks before its own plus its place there.  Lines are
-    never split on tabs here; parsing is left to the operators.
+    the count of all blocks before its own plus its place there.  Only a
+    line feed ends a line.  Lines are never split on tabs here; parsing is left
+    to the operators.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
     blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
@@ -60,8 +61,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_header_csv(spark: SparkSession, path: str, schema: T.StructType = RENTAL_SCHEMA) -> DataFrame:
-    """A comma-separated file with a header line, every column a string."""
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
+    """Comma-separated files with a header line each, every column a string exactly as written.
+
+    A value with a comma, quote or line break stands in double quotes, inner
+    quotes doubled.  Since line breaks may be part of a value, a file is read by
+    one task: give large data as many files.  Empty cells are null.
+    """
+    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE", multiLine=True, escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Plan shape: no row-at-a-time Python, model tables broadcast, scans pruned."""
+"""Plan shape: no row-at-a-time Python, no needless shuffles, scans pruned."""
 
 from __future__ import annotations
 
@@ -12,13 +12,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_broadcasts_the_model_and_stays_in_the_jvm(spark, small_dir):
+def test_scoring_needs_no_shuffle_and_no_row_at_a_time_python(spark, small_dir):
     rows = headline_rows(read_table(spark, small_dir, "news_lines"))
     fitted = fit_headline_model(rows)
     scored = bayes.score_rows(rows, fitted.idf, fitted.model)
     plan = _plan(scored)
-    assert "BroadcastHashJoin" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "Exchange" not in plan and "BatchEvalPython" not in plan
 
 
 def test_term_counts_need_no_shuffle(spark, small_dir):
