@@ -43,6 +43,7 @@ def fit_boosted_trees(rows: np.ndarray, labels: np.ndarray, monotone: np.ndarray
     rise, only fall, or do either as that feature grows.  A split that breaks
     the rule is refused, and both children are held on their own side of the
     parent's middle value, so deeper splits can't break it either.
+    Thresholds lie midway between the nearest rows on both sides of a cut.
     With no rows, or labels all equal, the result is a constant.
     """
     n, width = rows.shape
@@ -76,8 +77,9 @@ def fit_boosted_trees(rows: np.ndarray, labels: np.ndarray, monotone: np.ndarray
                 at[own] = left
                 continue
             f, cut, middle = found
-            out.feature[t, node], out.threshold[t, node] = f, edges[f][cut]
-            at[own] = np.where(binned[own, f] > cut, right, left)
+            above, values = binned[own, f] > cut, rows[own, f]
+            out.feature[t, node], out.threshold[t, node] = f, _midway(values[~above].max(), values[above].min())
+            at[own] = np.where(above, right, left)
             if monotone[f] > 0:
                 high[left] = low[right] = middle
             elif monotone[f] < 0:
@@ -86,6 +88,12 @@ def fit_boosted_trees(rows: np.ndarray, labels: np.ndarray, monotone: np.ndarray
     return out
 
 
+def _midway(below: float, above: float) -> float:
+    """A threshold as far from the rows on one side of a cut as from those on the other."""
+    middle = below + (above - below) / 2
+    return middle if middle < above else below
+
+
 def _best_split(binned, slope, weight, edges, monotone, low, high, min_weight, penalty):
     """(feature, bin, middle of the children's values) with the largest gain, or None."""
     total_g, total_h = slope.sum(), weight.sum()
