@@ -4,7 +4,8 @@ Fixed patterns find key assignments, access key ids and long hexadecimal runs.
 Other long strings are candidates: the Shannon entropy of a window sliding over
 each is kept up from the counts of its characters, and a candidate whose
 densest window passes the limit of its character class is reported too, unless
-an allow-list pattern explains it.
+an allow-list pattern explains it.  Spans of the fixed patterns end a candidate,
+and where one isn't reported whole, its parts between plain words are judged.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ PATTERNS = {
     "hex": r"[0-9a-f]{32,}",
 }
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
+# Part of a candidate between plain words, such as those of a path or a name before "=".  Other separators don't
+# end a part, as keys may hold them.
+PLAIN_WORD = r"(?:[A-Z]?[a-z]{2,}|[A-Z]{3,})[0-9]{0,3}(?![A-Za-z0-9+])"
+PART = rf"(?<![A-Za-z0-9+])(?=[A-Za-z0-9+])(?:(?!(?<![A-Za-z0-9+]){PLAIN_WORD})[A-Za-z0-9+/=_-]){{20,}}(?<![/_-])"
 ALPHABETS = {"hex_entropy": "0123456789abcdefABCDEF",
              "text_entropy": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"}
 # Strings that look random but aren't secrets: words, plain numbers, UUIDs and samples from manuals.
@@ -115,12 +120,19 @@ def secret_spans(text: Column, rule: EntropyRule = EntropyRule()) -> Column:
     def explained(m: Column) -> Column:
         return F.coalesce(*[F.when(m["value"].rlike(p), True) for p in rule.allowed], F.lit(False))
 
+    def suspect(m: Column) -> Column:
+        return ~explained(m) & dense(m)
+
+    def parts(m: Column) -> Column:
+        return F.transform(F.filter(matches_of(m["value"], PART), suspect), lambda part: F.struct(
+            (m["start"] + part["start"]).alias("start"), (m["start"] + part["end"]).alias("end"),
+            part["value"].alias("value")))
+
     def added(known: Column) -> Column:
-        new = F.filter(matches_of(text, CANDIDATE), lambda m: (
-            ~explained(m) & ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))))
-        return F.transform(F.filter(new, dense), lambda m: F.struct(
-            m["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), F.lit("entropy").alias("kind"),
-            m["end"].alias("end")))
+        rest = F.when(F.size(known) > 0, F.aggregate(known, text, lambda left, k: F.overlay(
+            left, F.repeat(F.lit(" "), k["end"] - k["start"]), k["start"] + 1))).otherwise(text)
+        found = F.transform(matches_of(rest, CANDIDATE), lambda m: F.when(suspect(m), F.array(m)).otherwise(parts(m)))
+        return spans(F.flatten(found), len(PATTERNS), "entropy")
 
     return F.transform(F.array(F.concat(*base)), lambda known: F.array_sort(F.concat(known, added(known))))[0]
 
