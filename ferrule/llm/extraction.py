@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.llm.html_blocks import Block, text_blocks
+from ferrule.llm.html_blocks import main_blocks, text_blocks
 
 OCCURRENCES = T.StructType([T.StructField("host", T.StringType()), T.StructField("content", T.LongType()),
                             T.StructField("slot", T.LongType()), T.StructField("text", T.LongType())])
@@ -65,14 +65,9 @@ def shared_texts(pages: DataFrame, *, min_pages: int = 5) -> DataFrame:
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """A page's own text: one line for each block, empty if there is none.
-
-    Where a page has no article or main element, all blocks outside menus and
-    the like count, but those that are nothing but links.
-    """
-    own = [b for b in text_blocks(html or "") if not b.outside and not (template and _hash(b.path, b.text) in template)]
-    article: list[Block] = [b for b in own if b.main]
-    return "\n".join(b.text for b in article or [b for b in own if b.linked < 0.9])
+    """A page's own text: one line for each block, empty if there is none."""
+    own = [b for b in text_blocks(html or "") if not (template and _hash(b.path, b.text) in template)]
+    return "\n".join(b.text for b in main_blocks(own))
 
 
 def extract_main_text(pages: DataFrame, *, min_pages: int = 5, host_parts: int = 64) -> DataFrame:

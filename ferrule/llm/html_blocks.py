@@ -16,17 +16,25 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
             "th": ("td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table menu select div section article".split())
 
-# Elements, and words of class, id and role, that mark parts outside the main text.
+# Elements, and names in class, id and role, that mark parts outside the main text.
 OUTSIDE = frozenset("nav footer aside form head menu dialog button select".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "popup promo related replies reply responses search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget widgets".split())
+# Names may end in these words of no meaning for that; with the others they tell what the rest of a page holds.
+TRAILING = frozenset("area articles author bar block body bottom box buttons container content form header icons inner item "
+                     "items left links list meta news panel posts right section slot stories text title top unit wrap "
+                     "wrapper x".split())
+STATES = frozenset("has no not with without".split())
+# Parts that hold articles of their own; other marks say little about an article in them.
+OTHERS = frozenset("comment comments disqus related replies reply responses".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)/?>""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -34,7 +42,9 @@ class Block(NamedTuple):
     path: str
     text: str
     main: bool      # inside an article or main element
+    article: bool   # inside an article element
     outside: bool   # inside a menu, footer, comment or the like
+    wraps: int      # elements around it that look like other parts, but may hold the article
     linked: float   # share of its characters that are link text
 
 
@@ -42,14 +52,53 @@ class Element(NamedTuple):
     tag: str
     path: str
     main: bool
+    article: bool
     outside: bool
+    wraps: int
+
+
+def _mark(name: str) -> str:
+    """The word by which a whole name marks a part outside the main text, or an empty one."""
+    words = [w.lower() for w in WORD.findall(name)]
+    if not STATES.isdisjoint(words):
+        return ""
+    while len(words) > 1 and words[-1] in TRAILING and words[-1] not in OUTSIDE_WORDS:
+        words.pop()
+    return words[-1] if words and words[-1] in OUTSIDE_WORDS else ""
 
 
 def _opened(parent: Element, tag: str, attributes: str) -> Element:
-    names = sorted({w.lower() for m in NAMES.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")})
-    outside = (parent.outside or tag in OUTSIDE or (tag == "header" and not parent.main)
-               or (tag not in ("html", "body") and not OUTSIDE_WORDS.isdisjoint(names)))
-    return Element(tag, f"{parent.path}/{'.'.join([tag, *names])}", parent.main or tag in MAIN or "main" in names, outside)
+    named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
+    named = [(kind, value) for kind, value in named if kind != "id" or tag not in HEADINGS]
+    names = sorted({w.lower() for _, value in named for w in WORD.findall(value)})
+    marks = {_mark(n) for _, value in named for n in value.split()} - {""} if tag not in ("html", "body") else set()
+    path = f"{parent.path}/{'.'.join([tag, *names])}"
+    main, article = parent.main or tag in MAIN or "main" in names, parent.article or tag == "article"
+    if (tag == "main" or ("role", "main") in named) and not marks:
+        return Element(tag, path, True, article, False, 0)
+    looks_other = bool(marks) or tag == "form" or (tag == "header" and not parent.main)
+    outside = (parent.outside or (tag in OUTSIDE and tag != "form") or not OTHERS.isdisjoint(marks)
+               or (looks_other and article))
+    return Element(tag, path, main, article, outside, parent.wraps + looks_other)
+
+
+def main_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the main text.
+
+    Where a page has no article or main element, all blocks outside menus and
+    the like count, but those that are nothing but links.  An article in an
+    element that looks like another part counts if no other article stands
+    free and it is longer than the free text.
+    """
+    free = [b for b in blocks if not b.outside and not b.wraps]
+    own = [b for b in free if b.main] or [b for b in free if b.linked < 0.9]
+    wrapped = [b for b in blocks if b.article and not b.outside and b.wraps]
+    if not wrapped or any(b.article for b in free):
+        return own
+    least = min(b.wraps for b in wrapped)
+    if sum(len(b.text) for b in wrapped if b.wraps == least) <= sum(len(b.text) for b in own):
+        return own
+    return [b for b in blocks if b.main and not b.outside and (not b.wraps or (b.article and b.wraps == least))]
 
 
 def text_blocks(html: str) -> Iterator[Block]:
@@ -58,7 +107,7 @@ def text_blocks(html: str) -> Iterator[Block]:
     Block elements end a block, inline ones and line breaks don't.  Missing end
     tags are put up with; scripts, styles and titles are no text.
     """
-    stack = [Element("", "", False, False)]
+    stack = [Element("", "", False, False, False, 0)]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -68,7 +117,8 @@ def text_blocks(html: str) -> Iterator[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 top = stack[-1]
-                yield Block(top.path, text, top.main, top.outside, min(linked / len(text), 1.0))
+                yield Block(top.path, text, top.main, top.article, top.outside, top.wraps,
+                            min(linked / len(text), 1.0))
             parts.clear()
         linked = 0
 
