@@ -6,6 +6,10 @@ equivalence class.  A text in the class of its own slot stands there on every
 page that has the slot: it belongs to the host's template, nested in the slots
 around it.  What is left in the slots is the page's own text, and of that the
 parts outside the article are dropped.
+
+Articles may share texts too.  A heading or paragraph of an article is only
+template if its slot also holds texts that change from page to page, and a
+shared heading stays with the page's own text below it.
 """
 
 from __future__ import annotations
@@ -19,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.llm.html_blocks import main_blocks, text_blocks
+from ferrule.llm.html_blocks import HEADINGS, Block, main_blocks, text_blocks
 
 OCCURRENCES = T.StructType([T.StructField("host", T.StringType()), T.StructField("content", T.LongType()),
-                            T.StructField("slot", T.LongType()), T.StructField("text", T.LongType())])
+                            T.StructField("slot", T.LongType()), T.StructField("text", T.LongType()),
+                            T.StructField("prose", T.BooleanType())])
+
+TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
 
 
 def _hash(*parts: str) -> int:
@@ -36,8 +43,8 @@ def _host(url):
 def shared_texts(pages: DataFrame, *, min_pages: int = 5) -> DataFrame:
     """``host`` and ``template``, the hashes of the texts that its template holds.
 
-    Pages with equal text count once, so an article that a host repeats is no
-    template, and a slot needs ``min_pages`` different pages to tell its fixed
+    Pages with equal main text count once, so an article that a host repeats is
+    no template, whatever stands around it, and a slot needs ``min_pages`` different pages to tell its fixed
     texts from the others.
     """
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,29 +52,46 @@ def shared_texts(pages: DataFrame, *, min_pages: int = 5) -> DataFrame:
             rows = []
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
                 blocks = list(text_blocks(html))
-                content = _hash(*(b.text for b in blocks))
-                rows += {(host, content, _hash(b.path), _hash(b.path, b.text)) for b in blocks}
-                rows += {(host, content, _hash(b.path), None) for b in blocks}
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.string() if i == 0 else pa.int64()) for i, c in enumerate(columns)],
-                names=OCCURRENCES.names)
+                own = main_blocks(blocks)
+                content = _hash(*(b.text for b in own or blocks))
+                prose = {b.path for b in own if b.main and (b.tag == "p" or b.tag in HEADINGS)}
+                rows += {(host, content, _hash(b.path), text, b.path in prose)
+                         for b in blocks for text in (_hash(b.path, b.text), None)}
+            columns = zip(*rows) if rows else [[]] * len(TYPES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=OCCURRENCES.names)
 
     vectors = (pages.select(_host("url").alias("host"), "html").where("host != '' and html is not null")
-               .mapInArrow(occurrences, OCCURRENCES).distinct()
+               .mapInArrow(occurrences, OCCURRENCES)
+               .groupBy("host", "content", "slot", "text").agg(F.max("prose").alias("prose"))
                .groupBy("host", "slot", "text")
-               .agg(F.bit_xor(F.xxhash64("content")).alias("vector"), F.count("*").alias("pages"))
-               .where(F.col("pages") >= min_pages))
+               .agg(F.bit_xor(F.xxhash64("content")).alias("vector"), F.count("*").alias("pages"),
+                    F.max("prose").alias("prose")))
     classes = vectors.groupBy("host", "slot", "vector", "pages").agg(
-        F.max(F.isnull("text")).alias("has_slot"), F.collect_list("text").alias("texts"))
-    return (classes.where("has_slot and size(texts) > 0").groupBy("host")
+        F.max(F.isnull("text")).alias("has_slot"), F.max("prose").alias("prose"),
+        F.collect_list(F.when(F.col("pages") >= min_pages, F.col("text"))).alias("texts"))
+    slots = classes.groupBy("host", "slot").agg(
+        F.max(F.when(F.col("has_slot"), F.col("texts"))).alias("texts"), F.max("prose").alias("prose"),
+        (F.count("*") > 1).alias("changes"))
+    return (slots.where("size(texts) > 0 and (changes or not prose)").groupBy("host")
             .agg(F.flatten(F.collect_list("texts")).alias("template")))
 
 
+def _own_blocks(blocks: list[Block], template: frozenset[int]) -> list[Block]:
+    """The blocks without those of the template; a shared heading in an article stays if own text follows it."""
+    own: list[Block] = []
+    below = ""  # the kind of own block that follows in the article
+    for b in reversed(blocks):
+        heads = b.main and not b.outside and b.tag in HEADINGS and below and not (below in HEADINGS and below <= b.tag)
+        if heads or _hash(b.path, b.text) not in template:
+            own.append(b)
+            below = below if b.main and b.outside else b.tag if b.main else ""
+    return own[::-1]
+
+
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """A page's own text: one line for each block, empty if there is none."""
-    own = [b for b in text_blocks(html or "") if not (template and _hash(b.path, b.text) in template)]
-    return "\n".join(b.text for b in main_blocks(own))
+    blocks = list(text_blocks(html or ""))
+    return "\n".join(b.text for b in main_blocks(_own_blocks(blocks, template) if template else blocks))
 
 
 def extract_main_text(pages: DataFrame, *, min_pages: int = 5, host_parts: int = 64) -> DataFrame:

@@ -39,6 +39,7 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
+    tag: str
     path: str
     text: str
     main: bool      # inside an article or main element
@@ -70,10 +71,12 @@ def _mark(name: str) -> str:
 def _opened(parent: Element, tag: str, attributes: str) -> Element:
     named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
     named = [(kind, value) for kind, value in named if kind != "id" or tag not in HEADINGS]
-    names = sorted({w.lower() for _, value in named for w in WORD.findall(value)})
+    names = {kind: {w.lower() for k, value in named if k == kind for w in WORD.findall(value)}
+             for kind in ("class", "id", "role")}
     marks = {_mark(n) for _, value in named for n in value.split()} - {""} if tag not in ("html", "body") else set()
-    path = f"{parent.path}/{'.'.join([tag, *names])}"
-    main, article = parent.main or tag in MAIN or "main" in names, parent.article or tag == "article"
+    path = f"{parent.path}/{'.'.join([tag, *sorted(names['class'] | names['role'])])}"  # ids tell pages apart, not slots
+    main = parent.main or tag in MAIN or any("main" in found for found in names.values())
+    article = parent.article or tag == "article"
     if (tag == "main" or ("role", "main") in named) and not marks:
         return Element(tag, path, True, article, False, 0)
     looks_other = bool(marks) or tag == "form" or (tag == "header" and not parent.main)
@@ -117,7 +120,7 @@ def text_blocks(html: str) -> Iterator[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 top = stack[-1]
-                yield Block(top.path, text, top.main, top.article, top.outside, top.wraps,
+                yield Block(top.tag, top.path, text, top.main, top.article, top.outside, top.wraps,
                             min(linked / len(text), 1.0))
             parts.clear()
         linked = 0
