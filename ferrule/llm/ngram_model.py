@@ -1,12 +1,12 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""Three-word language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs.  The model is a folder of sorted hash
+Spark counts words and word triples; a pair counts by the different words before it.  The model is a folder of sorted hash
 arrays, which workers memory-map to score texts.  Texts are lower-cased for
 A-Z, words end at ASCII white space, and an end token closes every text; it
 also stands before the first word.
 
-Words seen once stand in for all words that the model doesn't know: pairs
-count them as one unknown word, whose chance is shared evenly among them.
+All words that the model doesn't know are one unknown word, which has an even
+share of the chance that the discounts keep back.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ ADDED = 0.1          # added to every count of the plain unigram score
 PAIRS_PER_CELL = 2_000_000
 TEXTS_AT_ONCE = 400
 COUNTS = "shard long, key long, n long"
+TRIPLES = "shard long, key long, word long, n long"
 SCORES = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                        T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
 
@@ -107,12 +108,17 @@ def _vocabulary(folder: str, names: tuple[str, ...], sizes: tuple[int, ...]) ->
 
 @dataclass
 class TokenPairs:
-    """The tokens of some texts, each with the token before it."""
+    """The tokens of some texts, each with the two tokens before it."""
 
     number: np.ndarray  # by distinct token: its number in the pairs, and its count in training
     count: np.ndarray
     first: np.ndarray   # by token: which distinct token stands before it, and which it is
     second: np.ndarray
+    earlier: np.ndarray  # which distinct token stands before the first
+
+    def contexts(self) -> np.ndarray:
+        number = self.number.astype(np.uint64)
+        return number[self.earlier] << np.uint64(32) | number[self.first]
 
     def keys(self) -> np.ndarray:
         number = self.number.astype(np.uint64)
@@ -120,11 +126,30 @@ class TokenPairs:
 
 
 def _paired(vocabulary: Vocabulary, hashes: np.ndarray) -> TokenPairs:
-    """Pairs within whole texts, whose end tokens also precede the next text; words seen once are the unknown word."""
+    """Pairs within whole texts, whose end tokens also precede the next text, twice before its first word."""
     distinct, second = np.unique(hashes, return_inverse=True)
     number, count = vocabulary.find(distinct)
-    number = np.where(count > 1, number, vocabulary.base[-1])
-    return TokenPairs(number, count, np.concatenate([second[-1:], second[:-1]]), second)
+    number = np.where(count > 0, number, vocabulary.base[-1])
+    end = np.searchsorted(distinct, word_hashes([END])[0])
+    first = np.roll(second, 1)
+    return TokenPairs(number, count, first, second, np.where(first == end, end, np.roll(second, 2)))
+
+
+def _merged_triples(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct triples in order of context and word, with their counts summed."""
+    order = np.lexsort((words, contexts))
+    contexts, words, counts = contexts[order], words[order], counts[order]
+    if not len(order):
+        return contexts, words, counts
+    new = (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])
+    first = np.flatnonzero(np.concatenate([[True], new]))
+    return contexts[first], words[first], np.add.reduceat(counts, first)
+
+
+def _triple_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    mixed = (contexts ^ contexts >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(29) ^ words.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> np.uint64(32)
 
 
 def _cell(pairs: np.ndarray, side: int) -> np.ndarray:
@@ -143,8 +168,9 @@ class ModelFacts:
     stat_names: list[str]
     tokens: int            # tokens and distinct tokens in the training texts
     distinct: int
-    single: int            # distinct tokens seen once
-    discounts: list[float]       # for pairs seen once, twice, more often
+    triple_names: list[str]
+    triple_discounts: list[float]  # for triples seen once, twice, more often
+    discounts: list[float]       # the same for pairs by the number of words before them
     word_discounts: list[float]  # the same for words by the number of words before them
 
 
@@ -177,20 +203,63 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
         name = fresh_name("words")
         save_array(f"{folder}/{name}.words", words)
         save_array(f"{folder}/{name}.counts", n)
-        return pa.table({"shard": [key[0].as_py()], "name": [name], "size": [len(words)], "tokens": [int(n.sum())],
-                         "single": [int((n == 1).sum())]})
+        return pa.table({"shard": [key[0].as_py()], "name": [name], "size": [len(words)], "tokens": [int(n.sum())]})
 
     words = _counted(texts, lambda part: tokens_of(part)[0], lambda keys: keys >> np.uint64(58))
     words.groupBy("shard").applyInArrow(
-        save_words, "shard long, name string, size long, tokens long, single long").write.parquet(f"{folder}/words")
+        save_words, "shard long, name string, size long, tokens long").write.parquet(f"{folder}/words")
     rows = {r["shard"]: r for r in spark.read.parquet(f"{folder}/words").collect()}  # one for each shard
     names = tuple(rows[i]["name"] if i in rows else "" for i in range(WORD_SHARDS))
     sizes = tuple(rows[i]["size"] if i in rows else 0 for i in range(WORD_SHARDS))
-    tokens, single = (sum(r[f] for r in rows.values()) for f in ("tokens", "single"))
+    tokens = sum(r["tokens"] for r in rows.values())
     side = 1
     while side * side * PAIRS_PER_CELL < tokens:
         side *= 2
 
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(folder, names, sizes)
+        for batch in batches:
+            parts = []
+            for part in _in_parts(batch.column(0)):
+                found = _paired(vocabulary, tokens_of(part)[0])
+                parts.append((found.contexts(), found.number[found.second]))
+            if parts:
+                contexts, words = map(np.concatenate, zip(*parts))
+                contexts, words, n = _merged_triples(contexts, words, np.ones(len(words), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_cell(contexts, side).astype(np.int64)), pa.array(contexts.view(np.int64)),
+                     pa.array(words), pa.array(n)], names=["shard", "key", "word", "n"])
+
+    def save_triples(key: tuple, group: pa.Table) -> pa.Table:
+        contexts, words, n = _merged_triples(
+            group["key"].to_numpy().view(np.uint64), group["word"].to_numpy(), group["n"].to_numpy())
+        name = fresh_name("triples")
+        hashes = _triple_hashes(contexts, words)
+        order = np.argsort(hashes)
+        save_array(f"{folder}/{name}.triples", hashes[order])
+        save_array(f"{folder}/{name}.counts", n[order].astype(np.uint32))
+        known, at = np.unique(contexts, return_inverse=True)
+        sums = [np.bincount(at, weights=n), *(np.bincount(at[seen], minlength=len(known))
+                                              for seen in (n == 1, n == 2, n >= 3))]
+        save_array(f"{folder}/{name}.contexts", known)
+        save_array(f"{folder}/{name}.sums", np.column_stack(sums).astype(np.uint32))
+        # Each triple is one more word before its last two.
+        pairs, before = np.unique((contexts & np.uint64(0xFFFFFFFF)) << np.uint64(32) | words.astype(np.uint64),
+                                  return_counts=True)
+        # Five rows more for the cell itself, in shards that don't exist.
+        seen = [int((n == c).sum()) for c in (1, 2, 3, 4)]
+        return pa.table({"shard": np.concatenate([_cell(pairs, side).astype(np.int64), [-1, -2, -3, -4, -5]]),
+                         "key": np.concatenate([pairs.view(np.int64), [key[0].as_py()] * 5]),
+                         "n": np.concatenate([before, seen, [0]]).astype(np.int64),
+                         "name": pa.array([None] * (len(pairs) + 4) + [name], pa.string())})
+
+    (texts.mapInArrow(count_triples, TRIPLES).groupBy("shard")
+     .applyInArrow(save_triples, f"{COUNTS}, name string").write.parquet(f"{folder}/triples"))
+    triples = spark.read.parquet(f"{folder}/triples")
+    triple_cells = triples.where("shard < 0").collect()  # five for each cell
+    triple_names = {r["key"]: r["name"] for r in triple_cells if r["name"]}
+    triple_seen = [sum(r["n"] for r in triple_cells if r["shard"] == -c) for c in (1, 2, 3, 4)]
+
     def save_pairs(key: tuple, group: pa.Table) -> pa.Table:
         pairs, n = _group_counts(group)
         name = fresh_name("pairs")
@@ -211,8 +280,7 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
         out["four"] = np.append(np.zeros(len(word), dtype=np.int64), (n == 4).sum())
         return pa.table({**out, "name": pa.array([None] * len(word) + [name], pa.string())})
 
-    pairs = _counted(texts, lambda part: _paired(_vocabulary(folder, names, sizes), tokens_of(part)[0]).keys(),
-                     lambda keys: _cell(keys, side))
+    pairs = triples.where("shard >= 0").select("shard", "key", "n")
     sums = ["total", "n1", "n2", "n3", "before", "four"]
     found = pairs.groupBy("shard").applyInArrow(
         save_pairs, "word long, total long, n1 long, n2 long, n3 long, before long, four long, name string")
@@ -243,8 +311,8 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     stat_names = {r["shard"]: r["name"] for r in spark.read.parquet(f"{folder}/stat_names").collect()}
     facts = ModelFacts(list(names), list(sizes), side,
                        [cells[i]["name"] if i in cells else "" for i in range(side * side)],
-                       [stat_names.get(i, "") for i in range(WORD_SHARDS + 1)], tokens, int(base[-1]), single,
-                       discounts, _discounts([preceded.get(c, 0) for c in (1, 2, 3, 4)]))
+                       [stat_names.get(i, "") for i in range(WORD_SHARDS + 1)], tokens, int(base[-1]),
+                       [triple_names.get(i, "") for i in range(side * side)], _discounts(triple_seen), discounts, _discounts([preceded.get(c, 0) for c in (1, 2, 3, 4)]))
     with system.open_output_stream(f"{at}/facts.json") as out:
         out.write(json.dumps(asdict(facts)).encode())
 
@@ -261,7 +329,11 @@ class NgramModel:
         self.pair_counts = [map_array(f"{folder}/{n}.counts", "<u4") if n else np.zeros(0, "<u4") for n in f.cell_names]
         self.stats = [map_array(f"{folder}/{n}.stats", "<f4").reshape(-1, 3) if n else np.zeros((0, 3), "<f4")
                       for n in f.stat_names]
-        self.types = f.distinct - f.single + 1  # words of the pairs, the unknown one among them
+        self.triples, self.triple_counts, self.contexts, self.sums = (
+            [map_array(f"{folder}/{n}.{kind}", dtype) if n else np.zeros(0, dtype) for n in f.triple_names]
+            for kind, dtype in (("triples", "<u8"), ("counts", "<u4"), ("contexts", "<u8"), ("sums", "<u4")))
+        self.sums = [found.reshape(-1, 4) for found in self.sums]
+        self.types = f.distinct + 1  # the unknown word among them
         before = [s[:, 2].astype(np.float64) for s in self.stats]
         self.all_before = sum(b.sum() for b in before)
         self.kept_back = sum(self._discount(b, f.word_discounts).sum() for b in before)
@@ -270,16 +342,18 @@ class NgramModel:
     def _discount(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
         return np.array([0.0, *discounts])[np.minimum(counts, 3).astype(np.int64)]
 
-    def _count_pairs(self, pairs: np.ndarray) -> np.ndarray:
-        cells = _cell(pairs, self.facts.side).astype(np.uint16 if self.facts.side <= 256 else np.int64)
+    def _find(self, cells: np.ndarray, keys: np.ndarray, known: list[np.ndarray], values: list[np.ndarray]) -> np.ndarray:
+        """The value of each key, looked up in its cell; 0 if unknown."""
+        cells = cells.astype(np.uint16 if self.facts.side <= 256 else np.int64)
         order = np.argsort(cells, kind="stable")
-        cuts = np.searchsorted(cells[order], np.arange(len(self.pairs) + 1)).tolist()
-        out = np.zeros(len(pairs), dtype=np.int64)
+        cuts = np.searchsorted(cells[order], np.arange(len(known) + 1)).tolist()
+        out = np.zeros((len(keys), *values[0].shape[1:]), dtype=np.int64)
         for cell, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            known, own = self.pairs[cell], order[i:j]
-            if i < j and len(known):
-                at = np.minimum(np.searchsorted(known, pairs[own]), len(known) - 1)
-                out[own] = np.where(known[at] == pairs[own], self.pair_counts[cell][at], 0)
+            own = order[i:j]
+            if i < j and len(known[cell]):
+                at = np.minimum(np.searchsorted(known[cell], keys[own]), len(known[cell]) - 1)
+                same = known[cell][at] == keys[own]
+                out[own[same]] = values[cell][at[same]]
         return out
 
     def _stats_of(self, numbers: np.ndarray) -> np.ndarray:
@@ -300,18 +374,27 @@ class NgramModel:
         seen = total > 0
         share = 1 / np.where(seen, total, 1)
         kept_back = np.where(seen, kept_back * share, 1.0)  # after an unseen word only single words count
-        count = self._count_pairs(pairs.keys())
+        keys = pairs.keys()
+        count = self._find(_cell(keys, self.facts.side), keys, self.pairs, self.pair_counts)
         return ((count - self._discount(count, self.facts.discounts)) * share[pairs.first]
                 + kept_back[pairs.first] * alone[pairs.second])
 
+    def chances(self, pairs: TokenPairs) -> np.ndarray:
+        """Chance of each token after the two before it, the unknown word being one word."""
+        contexts, discounts = pairs.contexts(), self.facts.triple_discounts
+        cells = _cell(contexts, self.facts.side)
+        count = self._find(cells, _triple_hashes(contexts, pairs.number[pairs.second]), self.triples, self.triple_counts)
+        sums = self._find(cells, contexts, self.contexts, self.sums)
+        fewer = self.pair_chances(pairs)
+        return np.where(sums[:, 0] > 0, (count - self._discount(count, discounts) + sums[:, 1:] @ discounts * fewer)
+                        / np.maximum(sums[:, 0], 1), fewer)
+
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
         f = self.facts
         hashes, lengths = tokens_of(texts)
         pairs = _paired(self.vocabulary, hashes)
-        count, chance = pairs.count[pairs.second], self.pair_chances(pairs)
-        # The unknown word's chance is shared by the words seen once and one for all unseen.
-        chance = np.where(count > 1, chance, chance / (f.single + 1))
+        count, chance = pairs.count[pairs.second], self.chances(pairs)
         base = np.log10((count + ADDED) / (f.tokens + ADDED * (f.distinct + 1)))
         starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({"n_tokens": lengths, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
