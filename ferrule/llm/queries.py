@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.llm.centroids import cluster_vectors, with_inertia
 from ferrule.llm.decontamination import find_items
 from ferrule.llm.extraction import extract_main_text
 from ferrule.llm.language import gather_dictionaries, identify_languages
 from ferrule.llm.ngram_model import fit_ngram_model, load_ngram_model, score_texts
 from ferrule.llm.packing import pack_documents
+from ferrule.llm.piece_tokens import decode_pieces, encode_pieces
 from ferrule.llm.quality import COUNTS, fit_quality_model, judge_quality
+from ferrule.llm.repetition import collapse_repetition, strongest_run
 from ferrule.llm.secret_scan import find_secrets
 from ferrule.llm.simhash import near_duplicates
 from ferrule.llm.token_counts import count_tokens
@@ -103,3 +106,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
     return count_tokens(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number, strongest and checksum of each document's periodic runs, and a checksum of its text without repeats."""
+    found = docs.select("doc_id", collapse_repetition("text").alias("found")).select("doc_id", "found.*")
+    listed = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    top = F.col("top")
+    return found.withColumn("top", strongest_run("runs")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.*",
+        F.floor(1000 * top["length"] / top["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each vector of the table ``embeddings``, with its distance and the clusters' tightness."""
+    return with_inertia(*cluster_vectors(read_table(spark, folder, "embeddings")))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text that they decode to, as checksums."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    ids = read_table(spark, folder, "documents").select("doc_id", encode_pieces("text", model).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
