@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.workspace import new_run_dir
+from ferrule.workspace import stored
 
 
 def largest_component(dims: int) -> int:
@@ -68,7 +68,7 @@ class CentroidSearch:
         return chosen, best
 
 
-def whole_vectors(vectors: DataFrame, column: str, *, dims: int, scale: int) -> Column:
+def whole_vectors(column: str, *, dims: int, scale: int) -> Column:
     """``floor(scale * x)`` of each component, or null for a vector that can't be clustered.
 
     That is a null vector, one with another number of components, with a null,
@@ -124,11 +124,11 @@ def cluster_vectors(vectors: DataFrame, *, id_column: str = "vec_id", column: st
     Repeated rows count and are returned each time; a null id is an id like any
     other, but gives no first centroid while others can.  Fewer than ``k``
     vectors give as many clusters, and none give an empty result.  Other columns
-    are ignored.  The result is written below the session's shared folder.
+    are ignored.  The whole numbers and the result are written
+    below the session's shared folder.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_column), whole_vectors(vectors, column, dims=dims, scale=scale).alias("whole")
-                          ).where("whole is not null")
+    rows = stored(vectors.select(F.col(id_column), whole_vectors(column, dims=dims, scale=scale).alias("whole")
+                                 ).where("whole is not null"), "whole-vectors")
     order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")), 256)
     first = rows.orderBy(order.asc_nulls_last(), "whole").limit(k).select("whole").collect()
     centroids = np.array([r["whole"] for r in first], dtype=np.int64).reshape(-1, dims)
@@ -147,9 +147,7 @@ def cluster_vectors(vectors: DataFrame, *, id_column: str = "vec_id", column: st
 
     schema = T.StructType([rows.schema[id_column], T.StructField("cluster", T.IntegerType()),
                            T.StructField("distance", T.LongType())])
-    path = new_run_dir(spark, "clusters")
-    rows.mapInArrow(assign, schema).write.parquet(path)
-    return spark.read.parquet(path), centroids
+    return stored(rows.mapInArrow(assign, schema), "clusters"), centroids
 
 
 def with_inertia(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:

@@ -16,7 +16,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -24,21 +25,25 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"  # stands for a space in pieces
 NO_PAIR = np.int64(2**62)
 LONGEST_KEPT = 64
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
+
+CODED = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("ids", T.BinaryType()),
+                      T.StructField("decoded", T.StringType())])
 
 codecs.register_error("each-byte", lambda e: ("�", e.start + 1))
 
 
-class PieceCoder:
-    """Encodes and decodes with a BPE model with byte fallback and without user-defined pieces."""
+class PieceTexts:
+    """Decodes with a BPE model with byte fallback and without user-defined pieces."""
 
-    def __init__(self, path: str, *, kept_words: int = 400_000):
+    def __init__(self, path: str):
         self.library = SentencePieceProcessor(model_file=path)
-        self.begin, self.end, size = self.library.bos_id(), self.library.eos_id(), self.library.vocab_size()
-        names = [self.library.id_to_piece(i) for i in range(size)]
+        size = self.library.vocab_size()
         self.byte_ids = np.zeros(256, dtype="<u4")
-        self.surface, plain = [b""] * size, {}
-        for i, name in enumerate(names):
+        self.surface: list[bytes] = [b""] * size
+        self.plain: dict[str, int] = {}
+        for i in range(size):
+            name = self.library.id_to_piece(i)
             if self.library.is_byte(i):
                 value = int(name[1:-1], 16)  # <0x0A>
                 self.byte_ids[value], self.surface[i] = i, bytes([value])
@@ -46,9 +51,24 @@ class PieceCoder:
                 self.surface[i] = self.library.decode([i]).encode()
             elif not self.library.is_control(i):
                 self.surface[i] = name.replace(SPACE, " ").encode()
-                plain[name] = i
-        self.spaced = {i for name, i in plain.items() if name.startswith(SPACE)}
-        self._learn_pairs(plain, size)
+                self.plain[name] = i
+        self.spaced = {i for name, i in self.plain.items() if name.startswith(SPACE)}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of little-endian unsigned 32-bit ids; bytes that are no UTF-8 give U+FFFD each."""
+        numbers = np.frombuffer(ids, dtype="<u4").tolist()
+        text = b"".join(map(self.surface.__getitem__, numbers))
+        if text.startswith(b" ") and next(i for i in numbers if self.surface[i]) in self.spaced:
+            text = text[1:]  # the space before every text
+        return text.decode(errors="each-byte")
+
+
+class PieceCoder(PieceTexts):
+    """Encodes as well; remembers the ids of up to ``kept_words`` words."""
+
+    def __init__(self, path: str, *, kept_words: int = 150_000):
+        super().__init__(path)
+        self._learn_pairs(self.plain, len(self.surface))
         self.known: dict[str, bytes] = {}
         self.kept_words = kept_words
 
@@ -198,49 +218,53 @@ class PieceCoder:
                 del self.known[word]
         return ids
 
-    def decode(self, ids: bytes) -> str:
-        """The text of little-endian unsigned 32-bit ids; bytes that are no UTF-8 give U+FFFD each."""
-        numbers = np.frombuffer(ids, dtype="<u4").tolist()
-        text = b"".join(map(self.surface.__getitem__, numbers))
-        if text.startswith(b" ") and next(i for i in numbers if self.surface[i]) in self.spaced:
-            text = text[1:]  # the space before every text
-        return text.decode(errors="each-byte")
+
+@lru_cache(maxsize=2)
+def worker_texts(path: str) -> PieceTexts:
+    return PieceTexts(path)
 
 
 @lru_cache(maxsize=2)
-def piece_coder(path: str) -> PieceCoder:
-    """The worker's coder for a model file."""
+def worker_coder(path: str) -> PieceCoder:
     return PieceCoder(path)
 
 
-def encode_pieces(text: Column | str, model: str, *, begin: bool = True, end: bool = True) -> Column:
-    """The ids of each whole text, as little-endian unsigned 32-bit integers.
+def code_documents(docs: DataFrame, model: str) -> DataFrame:
+    """``ids`` of each document's whole text with begin and end, and ``decoded``, the text that they give.
 
-    A null or empty text has only the begin and end ids.
+    ``ids`` are little-endian unsigned 32-bit integers.  A null or empty text has
+    only the begin and end ids.  Repeated and null document ids are kept; other
+    columns are ignored.
     """
-    @F.pandas_udf(T.BinaryType())
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = piece_coder(model)
-        before, after = (np.array([i], dtype="<u4").tobytes() * use for i, use in ((coder.begin, begin), (coder.end, end)))
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = worker_coder(model)
+        begin, end = (np.array([i], dtype="<u4").tobytes() for i in (coder.library.bos_id(), coder.library.eos_id()))
+
+        def coded(keys: list[int], texts: list[str]) -> pa.RecordBatch:
+            ids = [begin + found + end for found in coder.encode_batch(texts)]
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.binary()),
+                                               pa.array(map(coder.decode, ids), pa.string())], names=CODED.names)
+
         for batch in batches:
-            found, held, size = [], [], 0
-            for text in batch:
-                held.append(text or "")
-                size += len(held[-1])
+            keys, texts, size = [], [], 0
+            for key, text in zip(batch.column(0), batch.column(1)):
+                keys.append(key.as_py())
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
                 if size >= BATCH_CHARS:
-                    found += coder.encode_batch(held)
-                    held, size = [], 0
-            found += coder.encode_batch(held)
-            yield pd.Series([before + ids + after for ids in found], dtype=object)
+                    yield coded(keys, texts)
+                    keys, texts, size = [], [], 0
+            if keys:
+                yield coded(keys, texts)
 
-    return encode(text)
+    return docs.select("doc_id", "text").mapInArrow(code, CODED)
 
 
 def decode_pieces(ids: Column | str, model: str) -> Column:
     """The text of each row's ids; null ids give an empty text, and begin and end ids give nothing."""
     @F.pandas_udf(T.StringType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = piece_coder(model)
+        coder = worker_texts(model)
         for batch in batches:
             yield pd.Series([coder.decode(ids or b"") for ids in batch], dtype=object)
 

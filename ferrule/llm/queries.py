@@ -15,7 +15,7 @@ from ferrule.llm.extraction import extract_main_text
 from ferrule.llm.language import gather_dictionaries, identify_languages
 from ferrule.llm.ngram_model import fit_ngram_model, load_ngram_model, score_texts
 from ferrule.llm.packing import pack_documents
-from ferrule.llm.piece_tokens import decode_pieces, encode_pieces
+from ferrule.llm.piece_tokens import code_documents
 from ferrule.llm.quality import COUNTS, fit_quality_model, judge_quality
 from ferrule.llm.repetition import collapse_repetition, strongest_run
 from ferrule.llm.secret_scan import find_secrets
@@ -126,7 +126,6 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and the text that they decode to, as checksums."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    ids = read_table(spark, folder, "documents").select("doc_id", encode_pieces("text", model).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
+    coded = code_documents(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from ferrule.llm.piece_tokens import PieceCoder, decode_pieces, encode_pieces
+from ferrule.llm.piece_tokens import PieceCoder, code_documents, decode_pieces
 from ferrule.llm.tokens import tokenizer_path
 
 MODEL = tokenizer_path("piece_bpe_32k.model")
@@ -39,14 +39,14 @@ def test_any_ids_decode_as_in_the_library():
         assert coder.decode(np.array(ids, dtype="<u4").tobytes()) == coder.library.decode(ids), ids
 
 
-def test_columns(odd_docs, no_docs):
+def test_documents(odd_docs, no_docs):
     library = PieceCoder(MODEL).library
-    coded = odd_docs.withColumn("pieces", encode_pieces("text", MODEL)).withColumn("back", decode_pieces("pieces", MODEL))
-    got = Counter((r.text, tuple(as_ids(r.pieces)), r.back) for r in coded.collect())
+    coded = code_documents(odd_docs, MODEL).withColumn("again", decode_pieces("ids", MODEL))
+    got = Counter((r.doc_id, tuple(as_ids(r.ids)), r.decoded, r.again) for r in coded.collect())
     want = Counter()
     for r in odd_docs.collect():
         ids = library.encode(r.text or "", add_bos=True, add_eos=True)
-        want[r.text, tuple(ids), library.decode(ids)] += 1
+        want[r.doc_id, tuple(ids), library.decode(ids), library.decode(ids)] += 1
     assert got == want
-    assert no_docs.select(encode_pieces("text", MODEL)).count() == 0
+    assert code_documents(no_docs, MODEL).count() == 0
     assert odd_docs.limit(1).selectExpr("cast(null as binary) b").select(decode_pieces("b", MODEL)).first()[0] == ""
