@@ -77,20 +77,20 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 1,
-                   block_tokens: int = 8_000_000) -> DataFrame:
+                   block_tokens: int = 8_000_000, kept_chunks: int = 600_000) -> DataFrame:
     """One row per piece: where it stands in its document and in its sequence, and its ids.
 
     ``end_id`` follows every document, so a null or empty text is a document of
     one token.  ``ids`` holds unsigned 32-bit little-endian ids.  Documents are
     packed within their partition, in blocks of about ``block_tokens`` tokens,
     which bounds memory and needs no shuffle; only the last windows of a block
-    stay partly open.  ``sequence_id`` is unique, and the same when a task runs
+    stay partly open.  ``kept_chunks`` bounds the ids that a worker remembers.  ``sequence_id`` is unique, and the same when a task runs
     again.  Repeated and null ids are packed like others; other columns are ignored.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer)
+        encoder = chunk_encoder(tokenizer, kept_chunks)
         next_sequence = TaskContext.get().partitionId() << 33
         block, held = [], 0
 
@@ -100,12 +100,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end
                       for doc, ids in block for start in range(0, len(ids) // 4, capacity)]
             lengths = np.array([p[2] for p in pieces], dtype=np.int64)
             window, offset = best_fit_decreasing(lengths, capacity)
-            for at in range(0, len(pieces), 2000):
-                part = pieces[at:at + 2000]
+            for at in range(0, len(pieces), 500):
+                part = pieces[at:at + 500]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([p[0] for p in part], pa.int64()), pa.array([p[1] for p in part], pa.int64()),
-                    pa.array(lengths[at:at + 2000]), pa.array([len(p[3]) // 4 for p in part], pa.int64()),
-                    pa.array(window[at:at + 2000] + next_sequence), pa.array(offset[at:at + 2000]),
+                    pa.array(lengths[at:at + 500]), pa.array([len(p[3]) // 4 for p in part], pa.int64()),
+                    pa.array(window[at:at + 500] + next_sequence), pa.array(offset[at:at + 500]),
                     pa.array([ids[4 * start:4 * (start + n)] for _, start, n, ids in part], pa.binary()),
                 ], names=PIECES.names)
             next_sequence += int(window.max()) + 1

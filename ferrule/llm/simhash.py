@@ -133,10 +133,12 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int =
 def one_of_each_group(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
 
-    Of rows that repeat both id and text one stays.  Documents without an id
-    stay only where no document of their group has one.
+    Of rows that repeat both id and text one stays; different texts under one
+    id stay or go together.  A document without an id stays only where no
+    document of its group has one, and then one such text stays.
     """
-    kept = (near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    # Texts without an id get numbers behind all ids.
+    key = F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62))
+    kept = (near_duplicates(docs.withColumn("doc_id", key), shingle_words=shingle_words, max_bits=max_bits)
+            .where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct())
+    return docs.join(kept, key == kept["kept_id"], "left_semi").dropDuplicates(["doc_id", "text"])

@@ -111,6 +111,6 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=4)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def chunk_encoder(path: str, kept_chunks: int = 600_000) -> ChunkEncoder:
     """The worker's encoder for a tokenizer file."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path, kept_chunks=kept_chunks)

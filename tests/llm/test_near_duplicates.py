@@ -49,5 +49,9 @@ def test_near_duplicates(odd_docs, no_docs):
     assert sorted((str(r.doc_id), r.fingerprint, str(r.component_id)) for r in got.collect()) == want
     kept = one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert len({first[i] for i in range(len(rows))}) == kept.select("doc_id", "text").distinct().count() - 1  # id 4 has two texts
+    # Of each group the rows with its smallest id stay, and all other texts under such an id.
+    ids = {rows[g].doc_id for g in first if rows[g].doc_id is not None}
+    idless = {rows[g].text for g in first if rows[g].doc_id is None}
+    want = {(r.doc_id, r.text) for r in rows if r.doc_id in ids} | {(None, t) for t in idless}
+    assert idless and sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in kept.collect())
     assert near_duplicates(no_docs).count() == one_of_each_group(no_docs).count() == 0
