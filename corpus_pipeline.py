@@ -41,8 +41,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_path())
+    """Tokenize the documents and pack them into sequences of 2,048 tokens.
+
+    Blocks and remembered chunks are smaller than by default, as the workers and
+    the executors still hold memory from the earlier stages.
+    """
+    return pack_documents(docs, tokenizer_path(), block_tokens=2_000_000, kept_chunks=150_000)
 
 
 STAGES = [
