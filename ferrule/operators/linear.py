@@ -10,14 +10,17 @@ Starting from ``w = 0``, for ``t = 1, 2, ..., T``::
 with residual ``r = sigmoid(m) - y`` (logistic), ``-z`` when ``z m < 1``
 else 0 with ``z = 2y - 1`` (hinge) or ``m - y`` (squared).
 
-Each step is one pass over the (cached) training rows, as matrix products over
-their Arrow batches, and several candidate fits share that pass.  Candidates that differ only
+Features are dense (``array<double>``) or sparse (`SPARSE`); sparse rows suit
+encodings of many thousand positions.  Each step is one pass over the (cached)
+training rows, as products over their Arrow batches, and several candidate fits
+share that pass.  Candidates that differ only
 in their iteration count are snapshots of one trajectory, since the step
 schedule depends only on ``t``.
 
 Squared loss needs only ``X^T X`` and ``X^T y``: ``g = (X^T X w - X^T y) / n``.
-``squared_descent`` gathers those in one pass, from each row's non-zero
-entries, and runs the iterations on the driver on a model-sized matrix.
+``squared_descent`` gathers those in one pass and runs the iterations on the
+driver.  They take the square of the width in memory, so wide encodings are
+fitted by ``descend``.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ from pyspark.sql import functions as F
 from ferrule.functions.vectors import dot_sql
 
 CONVERGENCE_TOL = 0.001
+FAN_IN = 32  # partial results that one task, or the driver, adds up
+
+# Places and values of a row's entries; all others are 0.
+SPARSE = "struct<positions: array<int>, values: array<double>>"
+
 
 @dataclass
 class Candidate:
@@ -75,46 +83,106 @@ def _converged(w_old: np.ndarray, w_new: np.ndarray) -> bool:
     return diff < CONVERGENCE_TOL * max(float(np.linalg.norm(w_new)), 1.0)
 
 
+class DenseRows:
+    """The rows of an Arrow column of arrays, as one matrix."""
+
+    def __init__(self, column: pa.Array, width: int):
+        self.matrix = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        return self.matrix @ weights
+
+    def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
+        return factors @ self.matrix
+
+
+class SparseRows:
+    """The rows of an Arrow column of `SPARSE` structs."""
+
+    def __init__(self, column: pa.StructArray, width: int):
+        positions, values = column.flatten()
+        lengths = np.diff(positions.offsets.to_numpy())
+        self.n, self.width, self.row = len(lengths), width, np.repeat(np.arange(len(lengths)), lengths)
+        self.positions = positions.flatten().to_numpy(zero_copy_only=False)
+        self.values = values.flatten().to_numpy(zero_copy_only=False)
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.values * weights[self.positions], minlength=self.n)
+
+    def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
+        return np.bincount(self.positions, self.values * factors[self.row], minlength=self.width)
+
+
+def _rows(column: pa.Array, width: int) -> DenseRows | SparseRows:
+    return (SparseRows if pa.types.is_struct(column.type) else DenseRows)(column, width)
+
+
+def _sums_batch(totals: dict[str, np.ndarray]) -> pa.RecordBatch:
+    offsets = np.cumsum([0, *map(len, totals.values())])
+    values = np.concatenate([np.zeros(0), *totals.values()])
+    return pa.RecordBatch.from_arrays([
+        pa.array(totals, pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)),
+    ], names=["key", "sums"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    totals: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for key, sums in zip(batch.column("key").to_pylist(), batch.column("sums")):
+            totals[key] = totals.get(key, 0.0) + sums.values.to_numpy(zero_copy_only=False)
+    return totals
+
+
+def partition_sums(data: DataFrame, partial) -> dict[str, np.ndarray]:
+    """Add up the arrays that ``partial`` gives for each partition's batches, by key.
+
+    ``partial`` turns an iterator of batches into a dictionary.  The results of
+    many partitions are added up in a tree, so neither the driver nor a task
+    holds more than about `FAN_IN` of them.
+    """
+    schema = "key string, sums array<double>"
+    parts, n = data.mapInArrow(lambda batches: iter([_sums_batch(partial(batches))]), schema), data.rdd.getNumPartitions()
+    while n > FAN_IN:
+        n = -(-n // FAN_IN)
+        parts = parts.repartition(n).mapInArrow(lambda batches: iter([_sums_batch(_add_up(batches))]), schema)
+    return _add_up(parts.toArrow().to_batches())
+
+
 def _gradient_sums(data: DataFrame, candidates: list[Candidate], n_features: int) -> np.ndarray:
     """Sum of ``residual * x`` over all rows, one line per candidate.
 
-    Weights travel to the tasks as data, so the plan is the same in every
-    step.  Each task sends back one row of sums.
+    Weights travel to the tasks as data, so the plan is the same in every step.
     """
     columns = data.columns
     fits = [(columns.index(c.features), c.loss, c.weights, c.left_out) for c in candidates]
     fold_at = columns.index("fold") if "fold" in columns else None
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
         total = np.zeros((len(fits), n_features))
         for batch in batches:
             label = batch.column(0).to_numpy(zero_copy_only=False)
-            rows = {i: batch.column(i).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
-                    for i in {i for i, *_ in fits}}
+            rows = {i: _rows(batch.column(i), n_features) for i in {i for i, *_ in fits}}
             fold = None if fold_at is None else batch.column(fold_at).to_numpy(zero_copy_only=False)
             for k, (i, loss, weights, left_out) in enumerate(fits):
-                residual = _residual(loss, rows[i] @ weights, label)
+                residual = _residual(loss, rows[i].margins(weights), label)
                 if left_out is not None:
                     residual = np.where(fold == left_out, 0.0, residual)
-                total[k] += residual @ rows[i]
-        yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()], pa.list_(pa.float64()))], names=["sums"])
+                total[k] += rows[i].weighted_sum(residual)
+        return {"all": total.ravel()}
 
-    parts = data.mapInArrow(partial, "sums array<double>").collect()
-    return np.sum([p["sums"] for p in parts], axis=0).reshape(len(fits), n_features)
+    return partition_sums(data, partial)["all"].reshape(len(fits), n_features)
 
 
 def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
             label_col: str = "label") -> list[Candidate]:
     """Run every candidate to its iteration count or early stop, sharing passes.
 
-    ``train`` holds the training rows with one ``array<double>`` column per
-    feature set used by the candidates.  It is persisted for the loop, in at
-    most as many partitions as the session has cores, so a step is one stage.
+    ``train`` holds the training rows with one dense or sparse column per
+    feature set used by the candidates.  It is persisted for the loop.
     """
     feature_cols = sorted({c.features for c in candidates})
-    cores = train.sparkSession.sparkContext.defaultParallelism
     fold = ["fold"] if any(c.left_out is not None for c in candidates) else []
-    data = (train.select(F.col(label_col).cast("double").alias(label_col), *feature_cols, *fold).coalesce(cores)
+    data = (train.select(F.col(label_col).cast("double").alias(label_col), *feature_cols, *fold)
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         n = data.count()
@@ -147,42 +215,26 @@ def descend(train: DataFrame, candidates: list[Candidate], n_features: int,
 
 
 def gram_statistics(train: DataFrame, n_features: int, features_col: str = "features", label_col: str = "label",
-                    group=None) -> dict[object, tuple[np.ndarray, np.ndarray, int]]:
+                    group: str | None = None) -> dict[str | None, tuple[np.ndarray, np.ndarray, int]]:
     """``X^T X``, ``X^T y`` and ``n`` of each ``group`` in one pass; without groups, under the key None.
 
-    Every row emits the products of its non-zero entries (``i <= j``) plus
-    ``x_i * y``; the products are summed per ``(i, j)`` with map-side partial
-    aggregation, so the shuffle holds at most ``d (d + 3) / 2`` rows per
-    partition whatever the row count.  One-hot rows have few non-zeros, so
-    the per-row work stays small.
+    Each partition multiplies its own rows; what it passes on doesn't grow with them.
     """
-    nz = F.filter(F.transform(F.col(features_col), lambda x, i: F.struct(i.alias("i"), x.alias("v"))),
-                  lambda e: e["v"] != 0.0)
-    y = F.col(label_col)
-    count = F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), F.lit(1.0).alias("g")))
-    staged = train.select(nz.alias("nz"), y.alias("y"), (F.lit(None) if group is None else F.col(group)).alias("group"))
-    nz = F.col("nz")
-    y = F.col("y")
-    pairs = F.flatten(F.transform(nz, lambda a: F.transform(
-        F.filter(nz, lambda b: b["i"] >= a["i"]),
-        lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (a["v"] * b["v"]).alias("g")))))
-    xy = F.transform(nz, lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (a["v"] * y).alias("g")))
-    entries = staged.select("group", F.explode(F.concat(pairs, xy, count)).alias("e"))
-    sums = (entries.groupBy("group", F.col("e.i").alias("i"), F.col("e.j").alias("j"))
-                   .agg(F.sum("e.g").alias("g")).collect())
-    found = {}
-    for r in sums:
-        gram, xty, n = found.get(r["group"]) or (np.zeros((n_features, n_features)), np.zeros(n_features), 0)
-        i, j, g = r["i"], r["j"], r["g"]
-        if i == -1:
-            n = int(round(g))
-        elif j == -1:
-            xty[i] = g
-        else:
-            gram[i, j] = g
-            gram[j, i] = g
-        found[r["group"]] = gram, xty, n
-    return found
+    def partial(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            x, y = DenseRows(batch.column(0), n_features).matrix, batch.column(1).to_numpy(zero_copy_only=False)
+            of = np.asarray(batch.column(2).to_pylist())
+            for key in set(of.tolist()):
+                a, b = x[of == key], y[of == key]
+                totals[key] = totals.get(key, 0.0) + np.concatenate([(a.T @ a).ravel(), b @ a, [len(a)]])
+        return totals
+
+    of = F.lit("all") if group is None else F.col(group)
+    sums = partition_sums(train.select(features_col, F.col(label_col).cast("double"), of), partial)
+    square = n_features ** 2
+    return {None if group is None else key: (s[:square].reshape(n_features, n_features), s[square:-1], int(s[-1]))
+            for key, s in sums.items()}
 
 
 def squared_descent(train: DataFrame, n_features: int, step: float = 0.01, iterations: int = 100,

@@ -8,12 +8,10 @@ headlines of one story otherwise stand on both sides.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.operators import metrics, pages, rental
+from ferrule.operators import linear, metrics, pages, rental
 from ferrule.operators.common import spread
 from ferrule.plans import evergreen, headlines
 from ferrule.plans import rental as demand
@@ -62,14 +60,14 @@ def demand_figures(records: DataFrame) -> list[tuple]:
     """
     valid = stored(rental.with_split(rental.valid_rows(records)), "rental-valid")
     n_train = _train(valid).count()
+    n_test = valid.count() - n_train
     figures = []
     for fit_on, seen in (("all", valid), ("train", _train(valid))):
         dictionary = rental.Dictionary.from_table(rental.fit_dictionary(seen))
-        known = reduce(lambda a, b: a & b, [dictionary.is_known(c, F.col(c)) for c in rental.CATEGORY_COLUMNS])
-        points = demand.encoded(valid.where(known), dictionary)
-        weights, _ = demand.fit_linear(points, dictionary)
-        m = metrics.regression_errors(demand.linear_predictions(points, weights)).first()
-        figures.append(("rental", fit_on, "rmse", n_train, m["n_test"], valid.where(~known).count(), m["rmse"]))
+        weights = linear.weights_table(valid.sparkSession, *demand.fit_linear(valid, dictionary))
+        predictions = demand.linear_predictions(valid, rental.LinearScorer.from_weights(dictionary, weights))
+        m = metrics.regression_errors(predictions).first()
+        figures.append(("rental", fit_on, "rmse", n_train, m["n_test"], n_test - m["n_test"], m["rmse"]))
     return figures
 
 

@@ -1,18 +1,18 @@
 """Hourly rental demand: validate, encode, fit least squares and trees, score.
 
-The dictionary and offsets are fitted on all valid rows; the one-hot
-encoding is then one projection with literal lookups (the dictionary is
-model-sized).  Least squares runs from one pass of sufficient statistics;
-trees use Spark ML's distributed histogram training.
+The dictionary is fitted on all valid rows and joined to them.  Least squares
+runs from one pass of sufficient statistics, or, for dictionaries of many
+thousand values, by passes over sparse rows; trees use Spark ML's distributed
+histogram training.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import strip_control
-from ferrule.functions.vectors import dot_sql
 from ferrule.operators import linear, metrics, rental, trees
 from ferrule.operators.common import broadcast_bounded
 from ferrule.operators.sampling import approx_deciles, bootstrap_sample
@@ -35,14 +35,27 @@ def encoded(valid: DataFrame, dictionary: rental.Dictionary) -> DataFrame:
     return rental.with_split(rental.one_hot_vectors(valid, dictionary))
 
 
-def fit_linear(points: DataFrame, dictionary: rental.Dictionary):
-    return linear.squared_descent(points.where(F.col("in_train")), dictionary.width + len(rental.NUMERIC_COLUMNS),
-                                  step=LINEAR_STEP, iterations=LINEAR_ITERATIONS)
+def fit_linear(valid: DataFrame, dictionary: rental.Dictionary, *, wide: bool = False,
+               iterations: int = LINEAR_ITERATIONS) -> tuple[np.ndarray, int]:
+    """Weights of least squares on the training rows, and the steps taken.
+
+    By default one pass gathers sums whose size is the square of the width;
+    ``wide`` takes a pass for each step instead, over sparse rows, and needs
+    memory for the weights only.  Both give the same weights.
+    """
+    train = rental.with_split(valid).where(F.col("in_train"))
+    width = dictionary.width + len(rental.NUMERIC_COLUMNS)
+    if not wide:
+        return linear.squared_descent(rental.one_hot_vectors(train, dictionary), width, LINEAR_STEP, iterations)
+    fit = linear.Candidate("demand", "features", "squared", LINEAR_STEP, iterations=iterations)
+    linear.descend(rental.sparse_vectors(train, dictionary), [fit], width)
+    return fit.weights, fit.steps_taken
 
 
-def linear_predictions(points: DataFrame, weights) -> DataFrame:
-    test = points.where(~F.col("in_train"))
-    return linear.with_margin(test, weights).select("instant", "label", F.col("margin").alias("prediction"))
+def linear_predictions(valid: DataFrame, scorer: rental.LinearScorer) -> DataFrame:
+    """Predictions of the held-out records; those with a category value unknown to the model are left out."""
+    test = rental.with_split(valid).where(~F.col("in_train"))
+    return scorer.predict(test).select("instant", "label", "prediction").where("prediction is not null")
 
 
 def save_demand_model(folder: str, dictionary_table: DataFrame, weights, iterations: int) -> str:
@@ -51,11 +64,9 @@ def save_demand_model(folder: str, dictionary_table: DataFrame, weights, iterati
                                "weights": linear.weights_table(spark, weights, iterations)})
 
 
-def load_demand_model(spark: SparkSession, folder: str):
+def load_demand_model(spark: SparkSession, folder: str) -> rental.LinearScorer:
     parts = load_model(spark, folder, ["dictionary", "weights"])
-    dictionary = rental.Dictionary.from_table(parts["dictionary"])
-    weights, iterations = linear.weights_from_table(parts["weights"])
-    return dictionary, weights, iterations
+    return rental.LinearScorer.from_weights(rental.Dictionary.from_table(parts["dictionary"]), parts["weights"])
 
 
 def tree_errors(train: DataFrame, test: DataFrame, depth: int = trees.DEFAULT_DEPTH,
@@ -65,9 +76,11 @@ def tree_errors(train: DataFrame, test: DataFrame, depth: int = trees.DEFAULT_DE
 
 
 def run_demand_job(spark: SparkSession, csv_path: str, out_dir: str,
-                   probe_records_path: str | None = None, with_trees: bool = True) -> dict[str, str]:
+                   probe_records_path: str | None = None, with_trees: bool = True, wide: bool = False) -> dict[str, str]:
     """The whole demand job; returns the paths of the tables it wrote.
 
+    ``wide`` is for category columns with many thousand values (see `fit_linear`).
+
     Writes ``preview`` (row count and first five rows), ``quarantine``,
     ``model/dictionary`` + ``model/weights``, ``predictions``, ``metrics``,
     ``tree_errors`` (ordinal and one-hot trees) and, with probes,
@@ -81,21 +94,19 @@ def run_demand_job(spark: SparkSession, csv_path: str, out_dir: str,
     valid = write_table(valid, f"{out}/valid")
     dictionary_table = rental.fit_dictionary(valid)
     dictionary = rental.Dictionary.from_table(dictionary_table)
-    points = write_table(encoded(valid, dictionary), f"{out}/points")
-    weights, taken = fit_linear(points, dictionary)
+    weights, taken = fit_linear(valid, dictionary, wide=wide)
     model_dir = save_demand_model(f"{out}/model", dictionary_table, weights, taken)
-    preds = write_table(linear_predictions(points, weights), f"{out}/predictions")
-    n_train = points.where(F.col("in_train")).count()
+    scorer = load_demand_model(spark, model_dir)
+    preds = write_table(linear_predictions(valid, scorer), f"{out}/predictions")
+    n_train = rental.with_split(valid).where(F.col("in_train")).count()
     metrics.regression_errors(preds).select(F.lit(n_train).cast("bigint").alias("n_train"), "*") \
         .write.parquet(f"{out}/metrics")
     if with_trees:
-        ordinal = rental.with_split(rental.ordinal_vectors(valid))
-        encoding_comparison(points, ordinal).write.parquet(f"{out}/tree_errors")
+        encoding_comparison(valid, dictionary).write.parquet(f"{out}/tree_errors")
     paths = {"metrics": f"{out}/metrics", "model": model_dir, "predictions": f"{out}/predictions",
              "tree_errors": f"{out}/tree_errors", "quarantine": f"{out}/quarantine", "preview": f"{out}/preview"}
     if probe_records_path:
-        d2, w2, _ = load_demand_model(spark, model_dir)
-        scored = rental.score_records(spark.read.parquet(probe_records_path), d2, w2.tolist())
+        scored = rental.score_records(spark.read.parquet(probe_records_path), scorer)
         write_table(scored.select("record_id", "status", "label", "prediction"), f"{out}/probe_scores")
         scored.where(F.col("status") != "scored").select("record_id", "line", "status") \
             .write.parquet(f"{out}/probe_quarantine")
@@ -114,11 +125,16 @@ def preview_table(records: DataFrame, n: int = 5) -> DataFrame:
                         F.lit(total).cast("bigint").alias("n_rows"))
 
 
-def encoding_comparison(one_hot_points: DataFrame, ordinal_points: DataFrame) -> DataFrame:
-    """Tree errors on ordinal and one-hot encodings of the same split."""
+def encoding_comparison(valid: DataFrame, dictionary: rental.Dictionary) -> DataFrame:
+    """Tree errors on ordinal and one-hot encodings of the same records.
+
+    Records with a category that is no number have no ordinal encoding and are
+    left out of both.
+    """
+    numeric, _ = rental.split_ordinal(valid, also=rental.CATEGORY_COLUMNS + rental.NUMERIC_COLUMNS)
     rows = []
-    for name, pts in (("ordinal", ordinal_points), ("one_hot", one_hot_points)):
-        err = tree_errors(pts.where(F.col("in_train")), pts.where(~F.col("in_train")))
+    for name, points in (("ordinal", rental.with_split(numeric)), ("one_hot", encoded(numeric, dictionary))):
+        err = tree_errors(points.where(F.col("in_train")), points.where(~F.col("in_train")))
         rows.append(err.select(F.lit(name).alias("encoding"), "*"))
     return rows[0].unionByName(rows[1])
 
@@ -157,11 +173,16 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return rental.valid_rows(read_table(spark, folder, "rental_hours"))
 
 
-def _fitted(spark: SparkSession, folder: str):
-    valid = write_table(_valid(spark, folder), f"{new_run_dir(spark, 'rental-valid')}/valid")
-    table = rental.fit_dictionary(valid)
-    dictionary = rental.Dictionary.from_table(table)
-    return valid, table, dictionary
+def _fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, rental.Dictionary]:
+    valid = stored(_valid(spark, folder), "rental-valid")
+    return valid, rental.Dictionary.from_table(rental.fit_dictionary(valid))
+
+
+def _fitted_linear(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Valid records and the folder of the demand model fitted on them."""
+    valid, dictionary = _fitted(spark, folder)
+    return valid, save_demand_model(f"{new_run_dir(spark, 'demand-model')}/model", dictionary.table,
+                                    *fit_linear(valid, dictionary))
 
 
 def rental_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +197,8 @@ def rental_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(rental.fit_dictionary(_valid(spark, folder)), "rental-dictionary")
+    """The dictionary, read from the folder of the demand model that it was saved with."""
+    return load_model(spark, _fitted_linear(spark, folder)[1], ["dictionary"])["dictionary"]
 
 
 def rental_category_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +206,7 @@ def rental_category_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_one_hot_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
+    valid, dictionary = _fitted(spark, folder)
     return rental.one_hot_vectors(valid, dictionary)
 
 
@@ -201,32 +223,22 @@ def rental_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted weights, saved in one model folder with the dictionary they belong to."""
-    valid, table, dictionary = _fitted(spark, folder)
-    w, taken = fit_linear(encoded(valid, dictionary), dictionary)
-    model = save_demand_model(f"{new_run_dir(spark, 'demand-model')}/model", table, w, taken)
-    return load_model(spark, model, ["weights"])["weights"]
+    return load_model(spark, _fitted_linear(spark, folder)[1], ["weights"])["weights"]
 
 
 def rental_linear_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
-    points = encoded(valid, dictionary)
-    w, _ = fit_linear(points, dictionary)
-    return stored(linear_predictions(points, w), "demand-predictions")
+    valid, model = _fitted_linear(spark, folder)
+    return stored(linear_predictions(valid, load_demand_model(spark, model)), "demand-predictions")
 
 
 def rental_residuals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of the demand model's hold-out residuals for each hour of day."""
-    valid, _, dictionary = _fitted(spark, folder)
-    points = encoded(valid, dictionary)
-    w, _ = fit_linear(points, dictionary)
+    valid, model = _fitted_linear(spark, folder)
     text = strip_control(F.col("hr"))
     hour = F.when(text.rlike(r"\A0*(1?[0-9]|2[0-3])\z"), text.try_cast("int"))
     test = rental.with_split(valid).where(~F.col("in_train"))
-    features = dictionary.one_hot({c: F.col(c) for c in rental.CATEGORY_COLUMNS},
-                                  [F.col(c) for c in rental.NUMERIC_COLUMNS])
-    scored = test.select(hour.alias("hour"), "label", features.alias("features"))
-    residual = F.col("label") - F.col("margin")
-    return linear.with_margin(scored, w).groupBy("hour").agg(
+    residual = F.col("label") - F.col("prediction")
+    return load_demand_model(spark, model).predict(test).groupBy(hour.alias("hour")).agg(
         F.count("*").alias("n"), F.avg(residual).alias("mean_residual"), F.stddev_samp(residual).alias("std_residual"))
 
 
@@ -235,19 +247,13 @@ def rental_monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    valid, table, dictionary = _fitted(spark, folder)
-    points = encoded(valid, dictionary)
-    w, taken = fit_linear(points, dictionary)
-    model_dir = save_demand_model(f"{new_run_dir(spark, 'demand-model')}/model", table, w, taken)
-    d2, w2, _ = load_demand_model(spark, model_dir)
-    test = rental.with_split(valid).where(~F.col("in_train"))
-    cols = {c: F.col(c) for c in rental.CATEGORY_COLUMNS}
-    numeric = [F.col(c) for c in rental.NUMERIC_COLUMNS]
-    both = test.select("instant", "label", dictionary.one_hot(cols, numeric).alias("features"),
-                       d2.one_hot(cols, numeric).alias("reloaded_features"))
-    return both.select("instant", "label",
-                       F.expr(dot_sql("features", w.tolist())).alias("prediction"),
-                       F.expr(dot_sql("reloaded_features", w2.tolist())).alias("reloaded_prediction"))
+    valid, dictionary = _fitted(spark, folder)
+    weights, taken = fit_linear(valid, dictionary)
+    model_dir = save_demand_model(f"{new_run_dir(spark, 'demand-model')}/model", dictionary.table, weights, taken)
+    fitted = rental.LinearScorer.from_weights(dictionary, linear.weights_table(spark, weights, taken))
+    test = fitted.predict(rental.with_split(valid).where(~F.col("in_train"))).withColumnRenamed("prediction", "fitted")
+    return load_demand_model(spark, model_dir).predict(test).select(
+        "instant", "label", F.col("fitted").alias("prediction"), F.col("prediction").alias("reloaded_prediction"))
 
 
 def rental_record_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,14 +270,14 @@ def rental_linear_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
+    valid, dictionary = _fitted(spark, folder)
     points = encoded(valid, dictionary)
     model = trees.fit_tree(points.where(F.col("in_train")))
     return trees.tree_predictions(model, points.where(~F.col("in_train")))
 
 
 def rental_tree_job(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
+    valid, dictionary = _fitted(spark, folder)
     points = encoded(valid, dictionary)
     n_train = points.where(F.col("in_train")).count()
     err = tree_errors(points.where(F.col("in_train")), points.where(~F.col("in_train")))
@@ -279,12 +285,12 @@ def rental_tree_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_encoding_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
-    return encoding_comparison(encoded(valid, dictionary), rental.with_split(rental.ordinal_vectors(valid)))
+    valid, dictionary = _fitted(spark, folder)
+    return encoding_comparison(valid, dictionary)
 
 
 def rental_tree_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _, dictionary = _fitted(spark, folder)
+    valid, dictionary = _fitted(spark, folder)
     points = write_table(encoded(valid, dictionary), f"{new_run_dir(spark, 'tree-sweep')}/points")
     train, test = points.where(F.col("in_train")), points.where(~F.col("in_train"))
     parts = []

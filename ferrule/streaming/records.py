@@ -17,14 +17,13 @@ def start_record_scoring(spark: SparkSession, source_folder: str, model_dir: str
                          available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
     """Score records as they arrive: ``<out>/scored`` and ``<out>/quarantine``.
 
-    The model is read once, before the stream starts; scoring is row-local
-    (literal dictionary lookups and a dot product), so both outputs go
-    through the exactly-once file sink.
+    The model is read once, before the stream starts, and joined to the records;
+    no state is kept, so both outputs go through the exactly-once file sink.
     """
     out = out_dir.rstrip("/")
-    dictionary, weights, _ = load_demand_model(spark, model_dir)
+    scorer = load_demand_model(spark, model_dir)
     records = read_stream_table(spark, source_folder, table, PROBE_RECORDS_SCHEMA, max_files_per_trigger)
-    scored = rental.score_records(records, dictionary, weights.tolist())
+    scored = rental.score_records(records, scorer)
     good = scored.where(F.col("status") == "scored").select("record_id", "label", "prediction")
     bad = scored.where(F.col("status") != "scored").select("record_id", "line", "status")
     queries = []
