@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,27 +26,45 @@ def first_line_summary(lines: DataFrame, key: str = "line_no", text: str = "line
                      F.min_by(text, key).alias("first_line"))
 
 
+def _drawn(rows: DataFrame, digest: Column, fraction: float, columns: list[str]) -> DataFrame:
+    """Each row as often as a Poisson draw with mean ``fraction`` says, taken from its 64-bit hash."""
+    chance = reached = math.exp(-fraction)
+    limits = []  # shares of all hashes at which one more draw is made
+    while reached < 1 - 1e-15 and len(limits) < 1000:
+        limits.append(reached)
+        chance *= fraction / len(limits)
+        if reached + chance == reached:
+            break
+        reached += chance
+    share = F.shiftrightunsigned(digest, 11) / float(1 << 53)
+    draws = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col("_share")))
+    return (rows.withColumn("_share", share).where(F.col("_share") >= limits[0]).withColumn("_draws", draws)
+            .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws")))).select(*columns))
+
+
+def sample_file_rows(table: DataFrame, fraction: float = 0.01, seed: int = 123) -> DataFrame:
+    """Sample with replacement the rows of a table as read from Parquet files.
+
+    The draw is a hash of the seed and the row's place in its file, so repeated
+    rows are drawn one by one, nothing is shuffled, and the sample is the same
+    however Spark splits the files.  See `bootstrap_sample` for other tables.
+    """
+    digest = F.xxhash64(F.lit(seed), F.col("_file"), F.col("_row"))
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return _drawn(placed, digest, fraction, table.columns)
+
+
 def bootstrap_sample(df: DataFrame, fraction: float = 0.01, seed: int = 123) -> DataFrame:
     """Sample with replacement: each row drawn a Poisson(fraction) number of times.
 
     The draw is a hash of the seed, the row's values and, for repeated rows,
     the number of the copy, so the sample is the same under any partitioning.
+    Telling copies apart shuffles the whole table.
     """
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     digest = F.xxhash64(F.lit(seed), "_copy", F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
-    u = F.shiftrightunsigned(digest, 11) / float(1 << 53)
-    chance = reached = math.exp(-fraction)
-    limits = []  # u at which one more draw is made
-    while reached < 1 - 1e-15 and len(limits) < 1000:
-        limits.append(reached)
-        chance *= fraction / len(limits)
-        if reached + chance == reached:
-            break
-        reached += chance
-    draws = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= F.col("_u")))
-    return (copies.withColumn("_u", u).withColumn("_draws", draws).where("_draws > 0")
-            .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws")))).select(*df.columns))
+    return _drawn(copies, digest, fraction, df.columns)
 
 
 def approx_deciles(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:

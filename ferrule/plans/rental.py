@@ -8,6 +8,8 @@ histogram training.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 from ferrule.functions.text import strip_control
 from ferrule.operators import linear, metrics, rental, trees
 from ferrule.operators.common import broadcast_bounded
-from ferrule.operators.sampling import approx_deciles, bootstrap_sample
+from ferrule.operators.sampling import approx_deciles, sample_file_rows
+from ferrule.sources.csv_files import read_header_csv
 from ferrule.sources.models import load_model, save_model, write_table
-from ferrule.sources.tables import read_header_csv, read_table, table_path
+from ferrule.sources.tables import RENTAL_SCHEMA, read_table, table_path
 from ferrule.workspace import new_run_dir, stored
 
 LINEAR_STEP = 0.01
@@ -27,7 +30,7 @@ LINEAR_ITERATIONS = 100
 def _records(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_header_csv(spark, path)
+    return read_header_csv(spark, path, RENTAL_SCHEMA)
 
 
 def encoded(valid: DataFrame, dictionary: rental.Dictionary) -> DataFrame:
@@ -294,18 +297,17 @@ def rental_tree_sweep(spark: SparkSession, folder: str) -> DataFrame:
     points = write_table(encoded(valid, dictionary), f"{new_run_dir(spark, 'tree-sweep')}/points")
     train, test = points.where(F.col("in_train")), points.where(~F.col("in_train"))
     parts = []
-    for depth in trees.DEPTH_GRID:
-        for bins in trees.BINS_GRID:
-            parts.append(tree_errors(train, test, depth, bins).select(
-                F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for bins in trees.BINS_GRID:  # the deepest tree holds the others
+        cut = stored(trees.predictions_by_depth(trees.fit_tree(train, max(trees.DEPTH_GRID), bins), test,
+                                                trees.DEPTH_GRID), "tree-predictions")
+        for i, depth in enumerate(trees.DEPTH_GRID):
+            errors = metrics.regression_errors(cut.select("label", F.get("predictions", F.lit(i)).alias("prediction")))
+            parts.append(errors.select(F.lit(depth).alias("max_depth"), F.lit(bins).alias("max_bins"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rental_bootstrap_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return bootstrap_sample(read_table(spark, folder, "rental_hours"))
+    return sample_file_rows(read_table(spark, folder, "rental_hours"))
 
 
 def rental_feature_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,17 +60,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(starts, ["file", "block"]).select((F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
-def read_header_csv(spark: SparkSession, path: str, schema: T.StructType = RENTAL_SCHEMA) -> DataFrame:
-    """Comma-separated files with a header line each, every column a string exactly as written.
-
-    A value with a comma, quote or line break stands in double quotes, inner
-    quotes doubled.  Since line breaks may be part of a value, a file is read by
-    one task: give large data as many files.  Empty cells are null.
-    """
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE", multiLine=True, escape='"',
-                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
 def write_text_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as a text file, one line per row."""
     lines.select("line").write.mode("errorifexists").text(path)

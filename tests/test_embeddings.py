@@ -36,14 +36,15 @@ def test_similar_words_match_brute_force(spark):
         assert [s for _, s in rows] == pytest.approx([s for _, s in expected], abs=1e-12)
 
 
-def test_similar_words_chunks_large_query_sets(spark):
+def test_similar_words_do_not_depend_on_blocks(spark):
     rng = np.random.default_rng(1)
     words = [f"v{i}" for i in range(50)]
     df = spark.createDataFrame([(w, rng.normal(size=4).tolist()) for w in words], "word string, vector array<double>")
     queries = spark.createDataFrame([(w,) for w in words], "query string")
     whole = similar_words(df, queries, k=3).collect()
-    chunked = similar_words(df, queries, k=3, chunk=7).collect()
-    assert sorted(map(tuple, whole)) == sorted(map(tuple, chunked))
+    for sizes in ((7, 1000), (1000, 9), (11, 6)):
+        blocks = similar_words(df, queries, k=3, query_block=sizes[0], word_block=sizes[1]).collect()
+        assert sorted(map(tuple, whole)) == sorted(map(tuple, blocks))
     assert len(whole) == 150
 
 

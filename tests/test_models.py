@@ -58,3 +58,16 @@ def test_encoding_comparison_and_sweep_shapes(spark, small_dir):
         (d, b) for d in (5, 8, 10, 12) for b in (32, 16, 8))
     ten_eight = [r for r in sweep if (r["max_depth"], r["max_bins"]) == (10, 8)][0]
     assert ten_eight["mse"] == pytest.approx(one_hot_job["mse"], rel=1e-12)
+
+
+def test_a_deep_tree_cut_off_equals_shallower_trees(spark, small_dir):
+    from ferrule.operators import trees
+    valid, dictionary = rental._fitted(spark, small_dir)
+    points = rental.encoded(valid, dictionary).cache()
+    cut = trees.predictions_by_depth(trees.fit_tree(points, 9, 16), points, (0, 3, 6, 9))
+    got = sorted((r["label"], tuple(r["predictions"][1:])) for r in cut.collect())
+    alone = [trees.tree_predictions(trees.fit_tree(points, depth, 16), points, keep=("instant", "label"))
+             .withColumnRenamed("prediction", f"d{depth}") for depth in (3, 6, 9)]
+    joined = alone[0].distinct().join(alone[1].distinct(), ["instant", "label"]).join(alone[2].distinct(), ["instant", "label"])
+    want = {(r["label"], (r["d3"], r["d6"], r["d9"])) for r in joined.collect()}
+    assert set(got) == want and len(got) == points.count()

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ferrule.functions.text import strip_control
 from ferrule.operators import news, rental, sampling, trees
 from ferrule.plans import headlines
+from ferrule.sources.csv_files import read_header_csv
 from ferrule.sources.lines import read_lines
 from ferrule.sources.models import load_model, save_model
-from ferrule.sources.tables import (LINES_SCHEMA, RENTAL_COLUMNS, read_header_csv, read_stream_table, read_table,
+from ferrule.sources.tables import (LINES_SCHEMA, RENTAL_COLUMNS, RENTAL_SCHEMA, read_stream_table, read_table,
                                     read_text_lines, write_text_lines)
 
 
@@ -34,7 +39,7 @@ def test_header_csv_reads_every_column_as_string(spark, scratch):
         f.write(",".join(RENTAL_COLUMNS) + "\n")
         f.write("1,2011-01-01,1,0,1,0,0,6,0,1,0.24,0.2879,0.81,0,3,13,16\n")
         f.write("2,2011-01-01, 1,0,1,07,0,6,0,1,0.22,0.2727,,0,8,32,40\n")
-    df = read_header_csv(spark, path)
+    df = read_header_csv(spark, path, RENTAL_SCHEMA)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] * 17
     rows = df.orderBy("instant").collect()
     assert rows[1]["hr"] == "07" and rows[1]["hum"] is None
@@ -42,6 +47,29 @@ def test_header_csv_reads_every_column_as_string(spark, scratch):
     assert valid.count() == 1 and quarantine.first()["failed_column"] == "hum"
 
 
+def test_large_csv_files_are_read_by_many_tasks(spark, scratch):
+    """Made-up values with quotes, commas and line breaks, in files cut at every few hundred bytes."""
+    draw = random.Random(8)
+    parts = ["a", "7", " ", ",", '"', "\n", "\r\n", "é", "\n\n", '""', "long " * 40]
+    schema = StructType([StructField(c, StringType()) for c in "abc"])
+    rows = [tuple("".join(draw.choice(parts) for _ in range(draw.randint(0, 6))) for _ in "abc") for _ in range(1500)]
+    rows += [("x", "line\n" * 2000, "y"), ("", "", "z")]
+    os.makedirs(f"{scratch}/csv")
+    for name, some, end in (("a", rows[:900], "\n"), ("b", rows[900:], "\r\n"), ("none", [], "\n")):
+        with open(f"{scratch}/csv/{name}.csv", "w", newline="", encoding="utf-8") as out:
+            csv.writer(out, lineterminator=end).writerows([("a", "b", "c"), *some])
+    want = Counter(tuple(v or None for v in row) for row in rows)
+    for size in ("128m", "700"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            read = read_header_csv(spark, f"{scratch}/csv", schema)
+            assert Counter(map(tuple, read.collect())) == want
+            tasks = spark.read.text(f"{scratch}/csv").rdd.getNumPartitions()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 50
+
+
 def test_model_folder_round_trip(spark, scratch):
     parts = {"weights": spark.createDataFrame([(0, 0.1 + 0.2), (1, -1e-300)], "j int, weight double"),
              "dictionary": spark.createDataFrame([("hr", "07", 3)], "column string, value string, idx bigint")}
@@ -81,6 +109,21 @@ def test_bootstrap_draws_repeated_rows_one_by_one(spark):
     assert all(1800 < n < 2200 for n in drawn.values()) and len(drawn) == 2
 
 
+def test_file_rows_are_sampled_without_a_shuffle_and_alike_at_any_split(spark, scratch):
+    rows = spark.createDataFrame([("x", None)] * 8000 + [("y", "z")] * 8000, "a string, b string")
+    rows.repartition(3).write.option("parquet.block.size", 1024).parquet(f"{scratch}/rows")
+    samples = []
+    for size in ("128m", "1k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            sample = sampling.sample_file_rows(spark.read.parquet(f"{scratch}/rows"), 0.5)
+            assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+            samples.append({r["a"]: r["count"] for r in sample.groupBy("a").count().collect()})
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] and all(3700 < n < 4300 for n in samples[0].values()) and len(samples[0]) == 2
+
+
 def test_line_numbers_do_not_depend_on_splits(spark, scratch):
     texts = [f"line {i}" for i in range(5000)]
     os.makedirs(f"{scratch}/text")
