@@ -136,15 +136,15 @@ def run_headline_job(spark: SparkSession, lines_path: str, out_dir: str,
                      probe_words_path: str | None = None) -> dict[str, str]:
     """The whole headline job; returns the paths of the tables it wrote.
 
-    Writes: ``preview`` (line count, first line), ``quarantine`` (lines with
+    Writes: ``lines`` (numbered), ``preview`` (line count, first line), ``quarantine`` (lines with
     fewer than five fields), ``model/idf_weights`` and ``model/bayes_model``,
     ``predictions`` (test rows), ``metrics``, ``smoothing_sweep``, and when
     probes are given ``probe_classification``, ``word_vectors`` and
     ``similar_words``.
     """
     out = out_dir.rstrip("/")
-    lines = spread(read_lines(spark, lines_path))
     paths = {}
+    lines = write_table(spread(read_lines(spark, lines_path)), paths.setdefault("lines", f"{out}/lines"))
     first_line_summary(lines).write.parquet(paths.setdefault("preview", f"{out}/preview"))
     news.news_quarantine(lines).write.parquet(paths.setdefault("quarantine", f"{out}/quarantine"))
     rows = write_table(headline_rows(lines), paths.setdefault("rows", f"{out}/rows"))
@@ -211,7 +211,9 @@ def news_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(news.fit_idf(_rows(spark, folder)), "idf-weights")
+    """The bucket weights, read from the folder of the headline model that they were saved with."""
+    model = save_headline_model(f"{new_run_dir(spark, 'headline-model')}/model", fit_headline_model(_stored_rows(spark, folder)))
+    return load_model(spark, model, ["idf_weights"])["idf_weights"]
 
 
 def news_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:

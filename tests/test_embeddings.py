@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrule.operators.embeddings import fit_word_vectors, similar_words
+from ferrule.operators.sharded_embeddings import fit_sharded_vectors
 
 
 def _brute_force(words, vectors, query, k):
@@ -58,15 +59,18 @@ def test_word_vectors_counts_are_exact(spark):
     assert [r["n"] for r in lengths] == [10]
 
 
-def test_word_vectors_group_words_sharing_contexts(spark):
+@pytest.mark.parametrize("fit", [
+    lambda df: fit_word_vectors(df, vector_size=16, max_iter=5, num_partitions=1),
+    lambda df: fit_sharded_vectors(df, vector_size=16, passes=5, shards=3),
+])
+def test_word_vectors_group_words_sharing_contexts(spark, fit):
     # Made-up corpus: two vocabularies that never share a sentence.
     import random
     rng = random.Random(11)
     groups = [[f"a{i}" for i in range(6)], [f"b{i}" for i in range(6)]]
     sentences = [[rng.choice(groups[k]) for _ in range(8)] for k in (0, 1) for _ in range(400)]
     df = spark.createDataFrame([(s,) for s in sentences], "tokens array<string>")
-    vec = {r["word"]: np.array(r["vector"]) for r in
-           fit_word_vectors(df, vector_size=16, max_iter=5, num_partitions=1).collect()}
+    vec = {r["word"]: np.array(r["vector"]) for r in fit(df).collect()}
 
     def cos(a, b):
         return float(vec[a] @ vec[b] / (np.linalg.norm(vec[a]) * np.linalg.norm(vec[b])))
@@ -74,3 +78,13 @@ def test_word_vectors_group_words_sharing_contexts(spark):
     within = np.mean([cos(a, b) for g in groups for a in g for b in g if a != b])
     across = np.mean([cos(a, b) for a in groups[0] for b in groups[1]])
     assert within > across + 0.2
+
+
+def test_sharded_vectors_keep_every_frequent_word(spark):
+    sentences = [["stocks", "fall", ""], ["rare"], None, [], ["stocks"] * 2500] + [["fall", ""]] * 5
+    df = spark.createDataFrame([(s,) for s in sentences], "tokens array<string>")
+    for shards in (1, 7):
+        rows = fit_sharded_vectors(df, vector_size=4, shards=shards).collect()
+        assert {r["word"]: r["count"] for r in rows} == {"stocks": 2501, "fall": 6, "": 6}
+        assert all(len(r["vector"]) == 4 and np.isfinite(r["vector"]).all() for r in rows)
+    assert fit_sharded_vectors(df.where("tokens is null"), vector_size=4, shards=2).count() == 0
