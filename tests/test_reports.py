@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ferrule.operators import linear
 from ferrule.plans import evergreen, headlines, leakage, rental
-from ferrule.sources.tables import LINES_SCHEMA, RENTAL_COLUMNS, RENTAL_SCHEMA, read_header_csv
+from ferrule.sources.csv_files import read_header_csv
+from ferrule.sources.tables import LINES_SCHEMA, RENTAL_COLUMNS, RENTAL_SCHEMA
 from ferrule.streaming.headline_model import read_latest, start_headline_model
 
 
@@ -44,7 +45,7 @@ def test_csv_values_come_back_as_written(spark, scratch):
     for name in "ab":
         with open(f"{scratch}/csv/{name}.csv", "w", newline="") as f:
             f.write(",".join(RENTAL_COLUMNS) + "\n" + ",".join(cells) + "\n")
-    rows = read_header_csv(spark, f"{scratch}/csv").collect()
+    rows = read_header_csv(spark, f"{scratch}/csv", RENTAL_SCHEMA).collect()
     assert [list(r) for r in rows] == [[c or None for c in record]] * 2
 
 
