@@ -1,15 +1,15 @@
 """Main text of web pages, by the templates that pages of a host share.
 
-A page is cut into text blocks, and the path of elements around a block is its
-slot.  Slots and texts that occur on exactly the same pages of a host form an
-equivalence class.  A text in the class of its own slot stands there on every
-page that has the slot: it belongs to the host's template, nested in the slots
-around it.  What is left in the slots is the page's own text, and of that the
-parts outside the article are dropped.
-
-Articles may share texts too.  A heading or paragraph of an article is only
-template if its slot also holds texts that change from page to page, and a
-shared heading stays with the page's own text below it.
+Every element of a page is a token, named by its place: the elements around it
+and its number among equal siblings.  Tokens that occur on exactly the same
+pages of a host form an equivalence class.  As places are ordered and nested,
+so are the tokens of a class, on each of its pages: together they are a
+template, and the text that changes from page to page fills its slots.  The main
+slot is the innermost element that holds nearly all of that text.
+
+On a page with a main or article element that element tells which slot is meant;
+other pages give the text of their host's main slot.  Texts within it stay, also
+those that the host's pages share.
 """
 
 from __future__ import annotations
@@ -19,17 +19,20 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferrule.llm.html_blocks import HEADINGS, Block, main_blocks, text_blocks
 
-OCCURRENCES = T.StructType([T.StructField("host", T.StringType()), T.StructField("content", T.LongType()),
-                            T.StructField("slot", T.LongType()), T.StructField("text", T.LongType()),
-                            T.StructField("prose", T.BooleanType())])
-
-TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_())
+MAIN_SHARE = 0.8  # of the changing text, in the main slot
+# Elements that hold a single text rather than an article.
+SINGLE = HEADINGS | frozenset("p li dt dd td th tr pre blockquote figcaption caption option".split())
+TOKENS = T.StructType([T.StructField("host", T.StringType()), T.StructField("place", T.StringType()),
+                       T.StructField("vector", T.LongType()), T.StructField("pages", T.LongType()),
+                       T.StructField("chars", T.LongType()), T.StructField("titles", T.LongType()),
+                       T.StructField("least", T.LongType()), T.StructField("most", T.LongType())])
 
 
 def _hash(*parts: str) -> int:
@@ -40,58 +43,91 @@ def _host(url):
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
 
 
-def shared_texts(pages: DataFrame, *, min_pages: int = 5) -> DataFrame:
-    """``host`` and ``template``, the hashes of the texts that its template holds.
+def _around(place: str) -> Iterator[str]:
+    """A place and those of all elements around it."""
+    while place:
+        yield place
+        place = place.rpartition("/")[0]
+
+
+def page_tokens(html: str) -> dict[str, tuple[int, int, int]]:
+    """By place: characters of text that may be an article's, those of them in a first heading, and a hash of the text."""
+    texts: dict[str, list[Block]] = {}
+    for block in text_blocks(html):
+        texts.setdefault(block.place, []).append(block)
+    found = {place: (0, 0, 0) for own in texts for place in _around(own)}
+    for place, blocks in texts.items():
+        chars = sum(len(b.text) for b in blocks if not b.outside and not b.wraps and b.linked < 0.9)
+        found[place] = chars, chars * (blocks[0].tag == "h1"), _hash(*(b.text for b in blocks))
+    return found
+
+
+def main_slot(elements: list[dict]) -> str | None:
+    """The innermost element of a class that holds the changing titles and nearly all of the changing text."""
+    places = {e["place"] for e in elements}
+    top = [e for e in elements if e["place"].rpartition("/")[0] not in places]
+    chars, titles = (sum(e[c] for e in top) for c in ("chars", "titles"))
+    holding = [e["place"] for e in elements if chars and e["chars"] >= MAIN_SHARE * chars and e["titles"] == titles
+               and e["place"].rpartition("/")[2].partition(".")[0] not in SINGLE]
+    return max(holding, key=lambda place: (place.count("/"), place), default=None)
+
 
-    Pages with equal main text count once, so an article that a host repeats is
-    no template, whatever stands around it, and a slot needs ``min_pages`` different pages to tell its fixed
-    texts from the others.
+def host_templates(pages: DataFrame, *, min_pages: int = 5) -> DataFrame:
+    """``host`` and ``slots``, the places of the main slots of its templates.
+
+    A class needs ``min_pages`` pages.  Hosts whose pages all hold the same texts
+    have no slots.
     """
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                blocks = list(text_blocks(html))
-                own = main_blocks(blocks)
-                content = _hash(*(b.text for b in own or blocks))
-                prose = {b.path for b in own if b.main and (b.tag == "p" or b.tag in HEADINGS)}
-                rows += {(host, content, _hash(b.path), text, b.path in prose)
-                         for b in blocks for text in (_hash(b.path, b.text), None)}
-            columns = zip(*rows) if rows else [[]] * len(TYPES)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=OCCURRENCES.names)
-
-    vectors = (pages.select(_host("url").alias("host"), "html").where("host != '' and html is not null")
-               .mapInArrow(occurrences, OCCURRENCES)
-               .groupBy("host", "content", "slot", "text").agg(F.max("prose").alias("prose"))
-               .groupBy("host", "slot", "text")
-               .agg(F.bit_xor(F.xxhash64("content")).alias("vector"), F.count("*").alias("pages"),
-                    F.max("prose").alias("prose")))
-    classes = vectors.groupBy("host", "slot", "vector", "pages").agg(
-        F.max(F.isnull("text")).alias("has_slot"), F.max("prose").alias("prose"),
-        F.collect_list(F.when(F.col("pages") >= min_pages, F.col("text"))).alias("texts"))
-    slots = classes.groupBy("host", "slot").agg(
-        F.max(F.when(F.col("has_slot"), F.col("texts"))).alias("texts"), F.max("prose").alias("prose"),
-        (F.count("*") > 1).alias("changes"))
-    return (slots.where("size(texts) > 0 and (changes or not prose)").groupBy("host")
-            .agg(F.flatten(F.collect_list("texts")).alias("template")))
-
-
-def _own_blocks(blocks: list[Block], template: frozenset[int]) -> list[Block]:
-    """The blocks without those of the template; a shared heading in an article stays if own text follows it."""
-    own: list[Block] = []
-    below = ""  # the kind of own block that follows in the article
-    for b in reversed(blocks):
-        heads = b.main and not b.outside and b.tag in HEADINGS and below and not (below in HEADINGS and below <= b.tag)
-        if heads or _hash(b.path, b.text) not in template:
-            own.append(b)
-            below = below if b.main and b.outside else b.tag if b.main else ""
-    return own[::-1]
-
-
-def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """A page's own text: one line for each block, empty if there is none."""
+            sums: dict[tuple[str, str], list[int]] = {}
+            for host, url, html in zip(*(c.to_pylist() for c in batch.columns)):
+                page = _hash(url, html)
+                for place, (chars, titles, text) in page_tokens(html).items():
+                    s = sums.setdefault((host, place), [0, 0, 0, 0, text, text])
+                    s[:] = s[0] ^ page, s[1] + 1, s[2] + chars, s[3] + titles, min(s[4], text), max(s[5], text)
+            rows = [(*key, *s) for key, s in sums.items()]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(len(TOKENS))
+            ], names=TOKENS.names)
+
+    @F.pandas_udf(T.StringType())
+    def slot_of(classes: pd.Series) -> pd.Series:
+        return pd.Series([main_slot(list(elements)) for elements in classes], dtype=object)
+
+    found = (pages.select(_host("url").alias("host"), "url", "html").where("host != '' and html is not null")
+             .mapInArrow(tokens, TOKENS).groupBy("host", "place")
+             .agg(F.bit_xor("vector").alias("vector"), *[F.sum(c).alias(c) for c in ("pages", "chars", "titles")],
+                  F.min("least").alias("least"), F.max("most").alias("most")))
+    # An element whose text never changes adds none to the elements around it.
+    changing = F.when((F.col("pages") < min_pages) | (F.col("least") != F.col("most")), 1).otherwise(0)
+    parts = F.split("place", "/")
+    around = F.transform(F.sequence(F.lit(2), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    nested = (found.select("host", F.explode(around).alias("place"), (F.col("chars") * changing).alias("chars"),
+                           (F.col("titles") * changing).alias("titles"),
+                           F.size(parts).alias("depth"), "vector", "pages")
+              .withColumn("own", F.size(F.split("place", "/")) == F.col("depth"))
+              .groupBy("host", "place").agg(F.sum("chars").alias("chars"), F.sum("titles").alias("titles"),
+                                            F.max(F.when(F.col("own"), F.col("vector"))).alias("vector"),
+                                            F.max(F.when(F.col("own"), F.col("pages"))).alias("pages")))
+    classes = (nested.where(F.col("pages") >= min_pages).groupBy("host", "vector")
+               .agg(F.collect_list(F.struct("place", "chars", "titles")).alias("elements")))
+    return (classes.select("host", slot_of("elements").alias("slot")).where("slot is not null")
+            .groupBy("host").agg(F.collect_set("slot").alias("slots")))
+
+
+def main_text(html: str | None, slots: frozenset[str] = frozenset()) -> str:
+    """A page's main text: one line for each block, empty if there is none.
+
+    ``slots`` are the main slots of the host's templates; the innermost one that
+    the page has counts, unless an element of the page marks its main text.
+    """
     blocks = list(text_blocks(html or ""))
-    return "\n".join(b.text for b in main_blocks(_own_blocks(blocks, template) if template else blocks))
+    if slots and not any(b.main and not b.outside for b in blocks):
+        own = max((place for b in blocks for place in _around(b.place) if place in slots),
+                  key=lambda place: place.count("/"), default=None)
+        blocks = [b for b in blocks if own is None or own in _around(b.place)]
+    return "\n".join(b.text for b in main_blocks(blocks))
 
 
 def extract_main_text(pages: DataFrame, *, min_pages: int = 5, host_parts: int = 64) -> DataFrame:
@@ -100,17 +136,23 @@ def extract_main_text(pages: DataFrame, *, min_pages: int = 5, host_parts: int =
     Null or empty html gives an empty text.  Pages without a host in their url
     have no template and are judged by their elements alone.  Repeated rows
     give repeated rows; other columns are ignored.  A host's pages are dealt
-    out in ``host_parts`` parts, each with a copy of the template, so that a
-    large host doesn't end up in one task.
+    out in ``host_parts`` parts, each with a copy of the slots, so that a large
+    host doesn't end up in one task.  Pages travel to their templates compressed.
     """
+    @F.pandas_udf(T.BinaryType())
+    def packed(html: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        return pd.Series([pack((h or "").encode()) for h in html], dtype=object)
+
     @F.pandas_udf(T.StringType())
-    def extracted(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, frozenset(t) if t is not None else frozenset()) for h, t in zip(html, template)],
-                         dtype=object)
+    def extracted(html: pd.Series, slots: pd.Series) -> pd.Series:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pd.Series([main_text(unpack(h).decode(), frozenset(s) if s is not None else frozenset())
+                          for h, s in zip(html, slots)], dtype=object)
 
     part = F.pmod(F.xxhash64("page_id", "url"), F.lit(host_parts)).cast("int")
-    hosted = pages.select("page_id", "url", "html", _host("url").alias("host"), part.alias("part"))
-    templates = shared_texts(pages, min_pages=min_pages).withColumn(
+    hosted = pages.select("page_id", "url", packed("html").alias("html"), _host("url").alias("host"), part.alias("part"))
+    templates = host_templates(pages, min_pages=min_pages).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(host_parts - 1))))
     return (hosted.join(templates, ["host", "part"], "left")
-            .select("page_id", "url", extracted("html", "template").alias("text")))
+            .select("page_id", "url", extracted("html", "slots").alias("text")))

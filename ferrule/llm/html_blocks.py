@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike "
-                   "strong sub sup time tt u var".split())
-RAW = frozenset("script style title noscript template iframe textarea svg math".split())
+                   "strong sub sup time tt u var "
+                   "math merror mfenced mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext "
+                   "munder munderover semantics".split())
+RAW = frozenset("script style title noscript template iframe textarea svg annotation annotation-xml".split())
 # A start tag of these ends an open element of the same group.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
@@ -40,7 +43,7 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 class Block(NamedTuple):
     tag: str
-    path: str
+    place: str      # the elements around it, each with its number among equal siblings
     text: str
     main: bool      # inside an article or main element
     article: bool   # inside an article element
@@ -51,7 +54,7 @@ class Block(NamedTuple):
 
 class Element(NamedTuple):
     tag: str
-    path: str
+    place: str
     main: bool
     article: bool
     outside: bool
@@ -68,21 +71,23 @@ def _mark(name: str) -> str:
     return words[-1] if words and words[-1] in OUTSIDE_WORDS else ""
 
 
-def _opened(parent: Element, tag: str, attributes: str) -> Element:
+def _opened(parent: Element, siblings: Counter, tag: str, attributes: str) -> Element:
     named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
     named = [(kind, value) for kind, value in named if kind != "id" or tag not in HEADINGS]
     names = {kind: {w.lower() for k, value in named if k == kind for w in WORD.findall(value)}
              for kind in ("class", "id", "role")}
     marks = {_mark(n) for _, value in named for n in value.split()} - {""} if tag not in ("html", "body") else set()
-    path = f"{parent.path}/{'.'.join([tag, *sorted(names['class'] | names['role'])])}"  # ids tell pages apart, not slots
+    name = ".".join([tag, *sorted(names["class"] | names["role"])])  # ids tell pages apart, not slots
+    siblings[name] += 1
+    place = f"{parent.place}/{name}.{siblings[name]}"
     main = parent.main or tag in MAIN or any("main" in found for found in names.values())
     article = parent.article or tag == "article"
     if (tag == "main" or ("role", "main") in named) and not marks:
-        return Element(tag, path, True, article, False, 0)
+        return Element(tag, place, True, article, False, 0)
     looks_other = bool(marks) or tag == "form" or (tag == "header" and not parent.main)
     outside = (parent.outside or (tag in OUTSIDE and tag != "form") or not OTHERS.isdisjoint(marks)
                or (looks_other and article))
-    return Element(tag, path, main, article, outside, parent.wraps + looks_other)
+    return Element(tag, place, main, article, outside, parent.wraps + looks_other)
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:
@@ -110,7 +115,7 @@ def text_blocks(html: str) -> Iterator[Block]:
     Block elements end a block, inline ones and line breaks don't.  Missing end
     tags are put up with; scripts, styles and titles are no text.
     """
-    stack = [Element("", "", False, False, False, 0)]
+    stack, siblings = [Element("", "", False, False, False, 0)], [Counter()]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -120,7 +125,7 @@ def text_blocks(html: str) -> Iterator[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 top = stack[-1]
-                yield Block(top.tag, top.path, text, top.main, top.article, top.outside, top.wraps,
+                yield Block(top.tag, top.place, text, top.main, top.article, top.outside, top.wraps,
                             min(linked / len(text), 1.0))
             parts.clear()
         linked = 0
@@ -151,17 +156,18 @@ def text_blocks(html: str) -> Iterator[Block]:
         if closing:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    del stack[depth:], siblings[depth:]
                     break
             continue
         if stack[-1].tag == "p":
-            stack.pop()
+            del stack[-1], siblings[-1]
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in SIBLINGS.get(tag, ()):
-                del stack[depth:]
+                del stack[depth:], siblings[depth:]
                 break
             if stack[depth].tag in HOLDERS:
                 break
-        stack.append(_opened(stack[-1], tag, found[3]))
+        stack.append(_opened(stack[-1], siblings[-1], tag, found[3]))
+        siblings.append(Counter())
     parts.append(html[at:])
     yield from flush()
