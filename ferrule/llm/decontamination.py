@@ -5,7 +5,8 @@ item's five-word sequences.  Items are partitioned by size.  An item's MinHash
 sketch is its smallest sequence hashes, and in each partition the sketch has
 one hash more than a contained item may lack, so a document with enough of the
 item always shares one of them, however long it is.  Documents that do are then
-compared with the item's sequences themselves.
+compared with the item's sequences themselves.  The words of a shorter item are
+one sequence, which a document must hold.
 """
 
 from __future__ import annotations
@@ -37,21 +38,20 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(PLAIN).split()
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word sequence, in text order."""
-    n = len(words) - SHINGLE_WORDS + 1
+def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each sequence of ``length`` words, in text order, from the words' hashes."""
+    n = len(hashes) - length + 1
     if n < 1:
         return np.zeros(0, dtype=np.uint64)
-    hashes = word_hashes(words)
     mixed = np.zeros(n, dtype=np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(length):
         mixed = (mixed ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return mixed
 
 
-def shingle_set(words: list[bytes]) -> set[bytes]:
-    return set(map(b" ".join, zip(*(words[i:] for i in range(SHINGLE_WORDS)))))
+def shingle_set(words: list[bytes], length: int) -> set[bytes]:
+    return set(map(b" ".join, zip(*(words[i:] for i in range(length)))))
 
 
 class ItemIndex:
@@ -60,37 +60,37 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int | None, str | None]], min_containment: float):
         self.min_containment = min_containment
         self.items = []
-        holders: dict[int, list[int]] = defaultdict(list)
+        # By sequence length, which items have a hash in their sketch.
+        holders: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = plain_words(text)
-            hashes = np.unique(shingle_hashes(words))
-            if not len(hashes):
+            if not words:
                 continue
+            length = min(len(words), SHINGLE_WORDS)
+            hashes = np.unique(shingle_hashes(word_hashes(words), length))
             upper = 1 << int(len(hashes) - 1).bit_length()  # partitions end at powers of two
             sketch = hashes[:upper - ceil(min_containment * upper) + 1]
             for h in sketch.tolist():
-                holders[h].append(len(self.items))
-            self.items.append((item_id, shingle_set(words)))
-        self.holders = dict(holders)
-        self.sketched = np.array(sorted(holders), dtype=np.uint64)
+                holders[length][h].append(len(self.items))
+            self.items.append((item_id, shingle_set(words, length)))
+        self.holders = {length: dict(found) for length, found in holders.items()}
+        self.sketched = {length: np.array(sorted(found), dtype=np.uint64) for length, found in holders.items()}
 
     def contained(self, text: str | None) -> list[tuple[int | None, int, int]]:
         """(item, its number of sequences, how many of them the text holds) for each item found."""
         words = plain_words(text)
-        hashes = shingle_hashes(words)
-        if not len(hashes) or not len(self.sketched):
-            return []
-        at = np.minimum(np.searchsorted(self.sketched, hashes), len(self.sketched) - 1)
-        hit = set(hashes[self.sketched[at] == hashes].tolist())
-        if not hit:
-            return []
-        own = shingle_set(words)
+        hashes = word_hashes(words)
         found = []
-        for i in sorted({i for h in hit for i in self.holders[h]}):
-            item_id, shingles = self.items[i]
-            shared = len(shingles & own)
-            if shared >= self.min_containment * len(shingles):
-                found.append((item_id, len(shingles), shared))
+        for length, sketched in self.sketched.items():
+            own = shingle_hashes(hashes, length)
+            at = np.minimum(np.searchsorted(sketched, own), len(sketched) - 1)
+            hit = set(own[sketched[at] == own].tolist())
+            shingles = shingle_set(words, length) if hit else set()
+            for i in sorted({i for h in hit for i in self.holders[length][h]}):
+                item_id, wanted = self.items[i]
+                shared = len(wanted & shingles)
+                if shared >= self.min_containment * len(wanted):
+                    found.append((item_id, len(wanted), shared))
         return found
 
 
@@ -108,8 +108,8 @@ def find_items(docs: DataFrame, items: DataFrame, *, min_containment: float = 0.
                block_chars: int = 32_000_000) -> DataFrame:
     """One row for each item that a document contains: both ids and the share found.
 
-    Case and ASCII punctuation don't count.  Items of fewer than five words are
-    too short to tell and match nothing, as do null and empty texts.  Items
+    Case and ASCII punctuation don't count.  Items of fewer than five words must
+    stand in the document as a whole; null and empty texts match nothing.  Items
     reach the executors in blocks of bounded size, and every document is held
     against every block.  Repeated rows on either side give repeated rows;
     other columns are ignored.
