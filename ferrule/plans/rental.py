@@ -34,8 +34,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encoded(valid: DataFrame, dictionary: rental.Dictionary) -> DataFrame:
-    """One-hot rows with the train / test flag."""
-    return rental.with_split(rental.one_hot_vectors(valid, dictionary))
+    """One-hot rows with the train / test flag, written once as fitting a tree reads them several times."""
+    return stored(rental.with_split(rental.one_hot_vectors(valid, dictionary)), "one-hot-points")
 
 
 def fit_linear(valid: DataFrame, dictionary: rental.Dictionary, *, wide: bool = False,
@@ -294,7 +294,7 @@ def rental_encoding_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def rental_tree_sweep(spark: SparkSession, folder: str) -> DataFrame:
     valid, dictionary = _fitted(spark, folder)
-    points = write_table(encoded(valid, dictionary), f"{new_run_dir(spark, 'tree-sweep')}/points")
+    points = encoded(valid, dictionary)
     train, test = points.where(F.col("in_train")), points.where(~F.col("in_train"))
     parts = []
     for bins in trees.BINS_GRID:  # the deepest tree holds the others
