@@ -5,6 +5,10 @@ arrays, which workers memory-map to score texts.  Texts are lower-cased for
 A-Z, words end at ASCII white space, and an end token closes every text; it
 also stands before the first word.
 
+Triples and pairs lie in cells by their hashes, so those of a frequent word
+spread over all cells, and the number of cells grows with the tokens.  Between
+tasks they travel in packed blocks, one for each cell.
+
 All words that the model doesn't know are one unknown word, which has an even
 share of the chance that the discounts keep back.
 """
@@ -23,16 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.llm.shared_files import fresh_name, locate, map_array, save_array
+from ferrule.llm.hash_arrays import coded_rows, find_rows, mix, pack, save_rows, unpack
+from ferrule.llm.shared_files import fresh_name, locate, map_file, save_file
 from ferrule.llm.words import word_hashes
 
 END = b"\n"
-WORD_SHARDS = 64
 ADDED = 0.1          # added to every count of the plain unigram score
-PAIRS_PER_CELL = 2_000_000
-TEXTS_AT_ONCE = 400
-COUNTS = "shard long, key long, n long"
-TRIPLES = "shard long, key long, word long, n long"
+BYTES_PER_WORD_SHARD = 1 << 28
+TOKENS_PER_CELL = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 22
+# Blocks for a cell, and below cell 0 what is known of each file written: its kind, cell, name and sums.
+BLOCKS = pa.schema([("cell", pa.int64()), ("block", pa.binary()), ("kind", pa.string()), ("place", pa.int64()),
+                    ("name", pa.string()), ("size", pa.int64()), ("seen", pa.list_(pa.int64()))])
+BLOCK_COLUMNS = "cell long, block binary, kind string, place long, name string, size long, seen array<long>"
 SCORES = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                        T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
 
@@ -44,35 +52,69 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, dtype=np.uint64), *map(word_hashes, words)]), lengths
 
 
-def _in_parts(column: pa.Array) -> Iterator[list[str | None]]:
-    for at in range(0, len(column), TEXTS_AT_ONCE):
-        yield column.slice(at, TEXTS_AT_ONCE).to_pylist()
+def _in_parts(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in lists that end once they hold enough characters."""
+    part, chars = [], 0
+    for text in texts:
+        part.append(text)
+        chars += len(text or "")
+        if chars >= CHARS_AT_ONCE:
+            yield part
+            part, chars = [], 0
+    if part:
+        yield part
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=int)
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Token hashes of whole texts, many texts together."""
+    run, size = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            for part in _in_parts(batch.column(0).slice(at, 1000).to_pylist()):
+                run.append(tokens_of(part)[0])
+                size += len(run[-1])
+                if size >= TOKENS_AT_ONCE:
+                    yield np.concatenate(run)
+                    run, size = [], 0
+    if run:
+        yield np.concatenate(run)
 
 
-def _counted(texts: DataFrame, keys_of, shard_of) -> DataFrame:
-    """(shard, key, n) with counts summed for each batch before they are shuffled."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.unique(keys_of(part), return_counts=True) for part in _in_parts(batch.column(0))]
-            if parts:
-                keys, n = _merged(*map(np.concatenate, zip(*parts)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard_of(keys).astype(np.int64)), pa.array(keys.view(np.int64)), pa.array(n)],
-                    names=["shard", "key", "n"])
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, first) if len(values) else values
+
+
+def _merged(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by hash, and where in it each distinct hash begins."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(order)])
+
+
+def _blocks(cells: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """One packed block for each cell; rows keep their order, in which the first column rises."""
+    order = np.argsort(cells.astype(np.uint16) if cells.max(initial=0) < 1 << 16 else cells, kind="stable")
+    cells, columns = cells[order], [c[order] for c in columns]
+    first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])[:len(cells)])
+    ends = [*first[1:].tolist(), len(cells)]
+    rows = [{"cell": int(cells[i]), "block": pack(*[c[i:j] for c in columns])} for i, j in zip(first.tolist(), ends)]
+    return pa.Table.from_pylist(rows, schema=BLOCKS)
 
-    return texts.mapInArrow(count, COUNTS)
 
+def _written(kind: str, place: int, name: str, size: int, counts: np.ndarray) -> pa.Table:
+    """What is known of a file: how many of its counts are 1, 2, 3, 4 and more than 2, and their sum."""
+    seen = [*[int((counts == c).sum()) for c in (1, 2, 3, 4)], int((counts > 2).sum()), int(counts.sum())]
+    row = {"cell": -1 - place, "kind": kind, "place": place, "name": name, "size": size, "seen": seen}
+    return pa.Table.from_pylist([row], schema=BLOCKS)
 
-def _group_counts(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _merged(group["key"].to_numpy().view(np.uint64), group["n"].to_numpy())
+
+def _by_cell(blocks: DataFrame, save) -> DataFrame:
+    """``save(cell, columns)`` for the joined blocks of each cell; facts of files pass unchanged."""
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        cell = key[0].as_py()
+        return group.cast(BLOCKS) if cell < 0 else save(cell, unpack(group["block"].to_pylist()))
+
+    return blocks.groupBy("cell").applyInArrow(run, BLOCK_COLUMNS)
 
 
 @dataclass
@@ -85,19 +127,20 @@ class Vocabulary:
 
     def __post_init__(self):
         self.base = np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int64)
-        self.shards = [map_array(f"{self.folder}/{n}.words", "<u8") if n else np.zeros(0, "<u8") for n in self.names]
-        self.counts = [map_array(f"{self.folder}/{n}.counts", "<i8") if n else np.zeros(0, "<i8") for n in self.names]
+        none = [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
+        self.shards = [map_file(f"{self.folder}/{n}") if n else none for n in self.names]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of each of the ascending ``hashes``; count 0 if unknown."""
         number, count = np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=np.int64)
-        cuts = np.searchsorted(hashes, np.arange(WORD_SHARDS, dtype=np.uint64) << np.uint64(58)).tolist()
+        edges = [(i << 64) // len(self.shards) for i in range(len(self.shards))]
+        cuts = np.searchsorted(hashes, np.array(edges, dtype=np.uint64)).tolist()
         for shard, (i, j) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
-            known = self.shards[shard]
+            known, counts = self.shards[shard]
             if i < j and len(known):
                 at = np.minimum(np.searchsorted(known, hashes[i:j]), len(known) - 1)
                 number[i:j] = self.base[shard] + at
-                count[i:j] = np.where(known[at] == hashes[i:j], self.counts[shard][at], 0)
+                count[i:j] = np.where(known[at] == hashes[i:j], counts[at], 0)
         return number, count
 
 
@@ -107,54 +150,41 @@ def _vocabulary(folder: str, names: tuple[str, ...], sizes: tuple[int, ...]) ->
 
 
 @dataclass
-class TokenPairs:
+class TokenTriples:
     """The tokens of some texts, each with the two tokens before it."""
 
-    number: np.ndarray  # by distinct token: its number in the pairs, and its count in training
+    number: np.ndarray  # by distinct token: its number in the model, and its count in training
     count: np.ndarray
-    first: np.ndarray   # by token: which distinct token stands before it, and which it is
+    end: int            # which distinct token is the end; -1 if none is
+    earlier: np.ndarray  # by token: which distinct tokens are the two before it, and which it is
+    first: np.ndarray
     second: np.ndarray
-    earlier: np.ndarray  # which distinct token stands before the first
-
-    def contexts(self) -> np.ndarray:
-        number = self.number.astype(np.uint64)
-        return number[self.earlier] << np.uint64(32) | number[self.first]
 
-    def keys(self) -> np.ndarray:
-        number = self.number.astype(np.uint64)
-        return number[self.first] << np.uint64(32) | number[self.second]
 
-
-def _paired(vocabulary: Vocabulary, hashes: np.ndarray) -> TokenPairs:
-    """Pairs within whole texts, whose end tokens also precede the next text, twice before its first word."""
-    distinct, second = np.unique(hashes, return_inverse=True)
+def _tripled(vocabulary: Vocabulary, hashes: np.ndarray) -> TokenTriples:
+    """Triples that end at the third and all later tokens; two end tokens stand before a text."""
+    distinct, at = np.unique(hashes, return_inverse=True)
     number, count = vocabulary.find(distinct)
     number = np.where(count > 0, number, vocabulary.base[-1])
-    end = np.searchsorted(distinct, word_hashes([END])[0])
-    first = np.roll(second, 1)
-    return TokenPairs(number, count, first, second, np.where(first == end, end, np.roll(second, 2)))
-
+    end = np.flatnonzero(distinct == word_hashes([END])[0])
+    end = int(end[0]) if len(end) else -1  # a piece of a long text may hold none
+    first = at[1:-1]
+    return TokenTriples(number, count, end, np.where(first == end, end, at[:-2]), first, at[2:])
 
-def _merged_triples(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct triples in order of context and word, with their counts summed."""
-    order = np.lexsort((words, contexts))
-    contexts, words, counts = contexts[order], words[order], counts[order]
-    if not len(order):
-        return contexts, words, counts
-    new = (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])
-    first = np.flatnonzero(np.concatenate([[True], new]))
-    return contexts[first], words[first], np.add.reduceat(counts, first)
 
+def _after_ends(hashes: np.ndarray) -> np.ndarray:
+    return np.concatenate([word_hashes([END, END]), hashes])
 
-def _triple_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    mixed = (contexts ^ contexts >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(29) ^ words.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ mixed >> np.uint64(32)
 
+def _count_triples(found: TokenTriples) -> tuple[np.ndarray, ...]:
+    """The distinct triples in order, as word numbers, and how often each occurs.
 
-def _cell(pairs: np.ndarray, side: int) -> np.ndarray:
-    """Pairs lie in a grid by both words, so a frequent word's pairs spread over a row or column of it."""
-    return (pairs >> np.uint64(32)) % np.uint64(side) * np.uint64(side) + pairs % np.uint64(side)
+    Three places among at most 2^21 distinct tokens fit into one number.
+    """
+    places = found.earlier.astype(np.uint64) << np.uint64(42) | found.first.astype(np.uint64) << np.uint64(21)
+    triples, n = np.unique(places | found.second.astype(np.uint64), return_counts=True)
+    part = np.uint64((1 << 21) - 1)
+    return *[found.number[(triples >> np.uint64(shift) & part).astype(np.int64)] for shift in (42, 21, 0)], n
 
 
 @dataclass
@@ -163,15 +193,16 @@ class ModelFacts:
 
     word_names: list[str]
     word_sizes: list[int]
-    side: int
-    cell_names: list[str]
+    triple_names: list[str]
+    pair_names: list[str]
     stat_names: list[str]
     tokens: int            # tokens and distinct tokens in the training texts
     distinct: int
-    triple_names: list[str]
     triple_discounts: list[float]  # for triples seen once, twice, more often
     discounts: list[float]       # the same for pairs by the number of words before them
     word_discounts: list[float]  # the same for words by the number of words before them
+    all_before: int        # sum of these numbers over all words, and what the discounts keep back of it
+    kept_back: float
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -187,6 +218,11 @@ def _discounts(n: list[int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
+def _followed(n: np.ndarray) -> list[np.ndarray]:
+    """What a context sums over the things after it: their counts, and how many have 1, 2 and more."""
+    return [n, n == 1, n == 2, n > 2]
+
+
 def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     """Count the column ``text`` and write a model to a new shared folder.
 
@@ -197,122 +233,110 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     texts = texts.select("text")
     system, at = locate(folder)
     system.create_dir(at, recursive=True)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    word_bits = 3 + (size // BYTES_PER_WORD_SHARD).bit_length()
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _token_runs(batches):
+            words, n = np.unique(run, return_counts=True)
+            yield from _blocks((words >> np.uint64(64 - word_bits)).astype(np.int64), words, n).to_batches()
+
+    def save_words(shard: int, columns: list[np.ndarray]) -> pa.Table:
+        words, n = columns[0].view(np.uint64), columns[1]
+        order, first = _merged(words)
+        n, name = _sums(n[order], first), fresh_name("words")
+        save_file(f"{folder}/{name}", words[order][first], n)
+        return _written("words", shard, name, len(n), n)
+
+    def files(written: DataFrame, label: str) -> dict[str, dict[int, dict]]:
+        """Facts of all files by kind and place."""
+        written.drop("block").write.parquet(f"{folder}/{label}")
+        found = {}
+        for row in spark.read.parquet(f"{folder}/{label}").collect():  # one for each file
+            found.setdefault(row["kind"], {})[row["place"]] = row
+        return found
+
+    word_files = files(_by_cell(texts.mapInArrow(count_words, BLOCK_COLUMNS), save_words), "word_files").get("words", {})
+    shards = range(1 << word_bits)
+    names = tuple(word_files[i]["name"] if i in word_files else "" for i in shards)
+    sizes = tuple(word_files[i]["size"] if i in word_files else 0 for i in shards)
+    tokens = sum(r["seen"][-1] for r in word_files.values())
+    cell_bits = 1 + (tokens // TOKENS_PER_CELL // 2).bit_length()
+    base = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
-    def save_words(key: tuple, group: pa.Table) -> pa.Table:
-        words, n = _group_counts(group)
-        name = fresh_name("words")
-        save_array(f"{folder}/{name}.words", words)
-        save_array(f"{folder}/{name}.counts", n)
-        return pa.table({"shard": [key[0].as_py()], "name": [name], "size": [len(words)], "tokens": [int(n.sum())]})
-
-    words = _counted(texts, lambda part: tokens_of(part)[0], lambda keys: keys >> np.uint64(58))
-    words.groupBy("shard").applyInArrow(
-        save_words, "shard long, name string, size long, tokens long").write.parquet(f"{folder}/words")
-    rows = {r["shard"]: r for r in spark.read.parquet(f"{folder}/words").collect()}  # one for each shard
-    names = tuple(rows[i]["name"] if i in rows else "" for i in range(WORD_SHARDS))
-    sizes = tuple(rows[i]["size"] if i in rows else 0 for i in range(WORD_SHARDS))
-    tokens = sum(r["tokens"] for r in rows.values())
-    side = 1
-    while side * side * PAIRS_PER_CELL < tokens:
-        side *= 2
+    def cells_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - cell_bits)).astype(np.int64)
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(folder, names, sizes)
-        for batch in batches:
-            parts = []
-            for part in _in_parts(batch.column(0)):
-                found = _paired(vocabulary, tokens_of(part)[0])
-                parts.append((found.contexts(), found.number[found.second]))
-            if parts:
-                contexts, words = map(np.concatenate, zip(*parts))
-                contexts, words, n = _merged_triples(contexts, words, np.ones(len(words), dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_cell(contexts, side).astype(np.int64)), pa.array(contexts.view(np.int64)),
-                     pa.array(words), pa.array(n)], names=["shard", "key", "word", "n"])
-
-    def save_triples(key: tuple, group: pa.Table) -> pa.Table:
-        contexts, words, n = _merged_triples(
-            group["key"].to_numpy().view(np.uint64), group["word"].to_numpy(), group["n"].to_numpy())
+        for run in _token_runs(batches):
+            run = _after_ends(run)
+            for start in range(0, len(run) - 2, TOKENS_AT_ONCE):
+                *words, n = _count_triples(_tripled(vocabulary, run[start:start + TOKENS_AT_ONCE + 2]))
+                yield from _blocks(cells_of(mix(*words)), *words, n).to_batches()
+
+    def save_triples(cell: int, columns: list[np.ndarray]) -> pa.Table:
+        *words, n = columns
+        hashes = mix(*words)
+        order, first = _merged(hashes)
+        n, kept = _sums(n[order], first), order[first]
+        a, b, c = (w[kept] for w in words)
         name = fresh_name("triples")
-        hashes = _triple_hashes(contexts, words)
-        order = np.argsort(hashes)
-        save_array(f"{folder}/{name}.triples", hashes[order])
-        save_array(f"{folder}/{name}.counts", n[order].astype(np.uint32))
-        known, at = np.unique(contexts, return_inverse=True)
-        sums = [np.bincount(at, weights=n), *(np.bincount(at[seen], minlength=len(known))
-                                              for seen in (n == 1, n == 2, n >= 3))]
-        save_array(f"{folder}/{name}.contexts", known)
-        save_array(f"{folder}/{name}.sums", np.column_stack(sums).astype(np.uint32))
-        # Each triple is one more word before its last two.
-        pairs, before = np.unique((contexts & np.uint64(0xFFFFFFFF)) << np.uint64(32) | words.astype(np.uint64),
-                                  return_counts=True)
-        # Five rows more for the cell itself, in shards that don't exist.
-        seen = [int((n == c).sum()) for c in (1, 2, 3, 4)]
-        return pa.table({"shard": np.concatenate([_cell(pairs, side).astype(np.int64), [-1, -2, -3, -4, -5]]),
-                         "key": np.concatenate([pairs.view(np.int64), [key[0].as_py()] * 5]),
-                         "n": np.concatenate([before, seen, [0]]).astype(np.int64),
-                         "name": pa.array([None] * (len(pairs) + 4) + [name], pa.string())})
-
-    (texts.mapInArrow(count_triples, TRIPLES).groupBy("shard")
-     .applyInArrow(save_triples, f"{COUNTS}, name string").write.parquet(f"{folder}/triples"))
-    triples = spark.read.parquet(f"{folder}/triples")
-    triple_cells = triples.where("shard < 0").collect()  # five for each cell
-    triple_names = {r["key"]: r["name"] for r in triple_cells if r["name"]}
-    triple_seen = [sum(r["n"] for r in triple_cells if r["shard"] == -c) for c in (1, 2, 3, 4)]
-
-    def save_pairs(key: tuple, group: pa.Table) -> pa.Table:
-        pairs, n = _group_counts(group)
+        save_rows(f"{folder}/{name}", hashes[kept], cell_bits, n[:, None])
+        # Each triple is one more word before its last two, and follows its first two.
+        x, y = np.concatenate([a, b]), np.concatenate([b, c])
+        hashes = mix(x, y)
+        order, first = _merged(hashes)
+        none = np.zeros(len(n), dtype=np.int64)
+        values = [_sums(np.concatenate(v)[order], first) for v in
+                  [(none, none + 1), *[(v.astype(np.int64), none) for v in _followed(n)]]]
+        kept = order[first]
+        x, y, hashes = x[kept], y[kept], hashes[kept]
+        order = np.argsort((x << 32) + y)  # neighbours differ little, so blocks pack well
+        return pa.concat_tables([_blocks(cells_of(hashes[order]), x[order], y[order], *[v[order] for v in values]),
+                                 _written("triples", cell, name, len(n), n)])
+
+    def save_pairs(cell: int, columns: list[np.ndarray]) -> pa.Table:
+        x, y, *values = columns
+        hashes = mix(x, y)
+        order, first = _merged(hashes)
+        values = [_sums(v[order], first) for v in values]
+        kept = order[first]
         name = fresh_name("pairs")
-        save_array(f"{folder}/{name}.pairs", pairs)
-        save_array(f"{folder}/{name}.counts", n.astype(np.uint32))
-        before, after = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        word, back = np.unique(np.concatenate([before, after]), return_inverse=True)
-        first, second = back[:len(pairs)], back[len(pairs):]
-        columns = {"word": word, "total": np.bincount(first, weights=n, minlength=len(word)).astype(np.int64)}
-        for c in (1, 2, 3):
-            seen = n == c if c < 3 else n >= c
-            columns[f"n{c}"] = np.bincount(first[seen], minlength=len(word))
-        columns["before"] = np.bincount(second, minlength=len(word))
-        # One row more for the cell itself, under a word that doesn't exist.
-        cell = {"word": -1 - key[0].as_py(), "total": 0, "before": 0}
-        cell |= {f"n{c}": int((n == c).sum()) for c in (1, 2, 3)}
-        out = {c: np.append(v, cell[c]) for c, v in columns.items()}
-        out["four"] = np.append(np.zeros(len(word), dtype=np.int64), (n == 4).sum())
-        return pa.table({**out, "name": pa.array([None] * len(word) + [name], pa.string())})
-
-    pairs = triples.where("shard >= 0").select("shard", "key", "n")
-    sums = ["total", "n1", "n2", "n3", "before", "four"]
-    found = pairs.groupBy("shard").applyInArrow(
-        save_pairs, "word long, total long, n1 long, n2 long, n3 long, before long, four long, name string")
-    (found.groupBy("word").agg(*[F.sum(c).alias(c) for c in sums], F.max("name").alias("name"))
-     .write.parquet(f"{folder}/stats"))
-    stats = spark.read.parquet(f"{folder}/stats")
-    cells = {-1 - r["word"]: r for r in stats.where("word < 0").collect()}  # one for each cell
-    seen = stats.where("word >= 0 and before between 1 and 4").groupBy("before").count().collect()
-    preceded = {r["before"]: r["count"] for r in seen}
-    discounts = _discounts([sum(r[f] for r in cells.values()) for f in ("n1", "n2", "n3", "four")])
-    base = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-
-    def save_stats(key: tuple, group: pa.Table) -> pa.Table:
-        shard, name = key[0].as_py(), fresh_name("stats")
-        size = sizes[shard] if shard < WORD_SHARDS else 1
-        at = group["word"].to_numpy() - base[shard]
-        saved = np.zeros((size, 3), dtype=np.float64)
-        saved[at, 0] = group["total"].to_numpy()
-        saved[at, 1] = sum(d * group[f"n{c}"].to_numpy() for c, d in enumerate(discounts, 1))
-        saved[at, 2] = group["before"].to_numpy()
-        save_array(f"{folder}/{name}.stats", saved.astype(np.float32))
-        return pa.table({"shard": [shard], "name": [name]})
-
-    edges = F.array(*[F.lit(int(b)) for b in base[1:]])
-    shard = F.size(F.filter(edges, lambda edge: edge <= F.col("word"))).cast("long")
-    (stats.where("word >= 0").withColumn("shard", shard).groupBy("shard")
-     .applyInArrow(save_stats, "shard long, name string").write.parquet(f"{folder}/stat_names"))
-    stat_names = {r["shard"]: r["name"] for r in spark.read.parquet(f"{folder}/stat_names").collect()}
-    facts = ModelFacts(list(names), list(sizes), side,
-                       [cells[i]["name"] if i in cells else "" for i in range(side * side)],
-                       [stat_names.get(i, "") for i in range(WORD_SHARDS + 1)], tokens, int(base[-1]),
-                       [triple_names.get(i, "") for i in range(side * side)], _discounts(triple_seen), discounts, _discounts([preceded.get(c, 0) for c in (1, 2, 3, 4)]))
+        save_rows(f"{folder}/{name}", hashes[kept], cell_bits, np.column_stack(values))
+        n = values[0]
+        x, y, seen = x[kept][n > 0], y[kept][n > 0], n[n > 0]
+        words, at = np.unique(np.concatenate([x, y]), return_inverse=True)
+        sums = [np.bincount(at[len(x):], minlength=len(words)),
+                *[np.bincount(at[:len(x)], weights=v, minlength=len(words)) for v in _followed(seen)]]
+        shard = np.searchsorted(base[1:], words, side="right")
+        return pa.concat_tables([_blocks(shard, words, *[s.astype(np.int64) for s in sums]),
+                                 _written("pairs", cell, name, len(n), n)])
+
+    def save_stats(shard: int, columns: list[np.ndarray]) -> pa.Table:
+        words, *values = columns
+        order, first = _merged(words)
+        stats = np.zeros((sizes[shard], len(values)), dtype=np.int64)
+        stats[words[order][first] - base[shard]] = np.column_stack([_sums(v[order], first) for v in values])
+        name = fresh_name("stats")
+        save_file(f"{folder}/{name}", *coded_rows(stats))
+        return _written("stats", shard, name, len(stats), stats[:, 0])
+
+    counted = texts.mapInArrow(count_triples, BLOCK_COLUMNS)
+    found = files(_by_cell(_by_cell(_by_cell(counted, save_triples), save_pairs), save_stats), "model_files")
+
+    def named(kind: str, places: range) -> list[str]:
+        own = found.get(kind, {})
+        return [own[i]["name"] if i in own else "" for i in places]
+
+    seen = {kind: [sum(r["seen"][i] for r in found.get(kind, {}).values()) for i in range(6)]
+            for kind in ("triples", "pairs", "stats")}
+    discounts = {kind: _discounts(n[:4]) for kind, n in seen.items()}
+    once, twice, _, _, more, all_before = seen["stats"]
+    cells = range(1 << cell_bits)
+    facts = ModelFacts(list(names), list(sizes), named("triples", cells), named("pairs", cells), named("stats", shards),
+                       tokens, int(base[-1]), discounts["triples"], discounts["pairs"], discounts["stats"], all_before,
+                       float(np.dot(discounts["stats"], [once, twice, more])))
     with system.open_output_stream(f"{at}/facts.json") as out:
         out.write(json.dumps(asdict(facts)).encode())
 
@@ -325,76 +349,54 @@ class NgramModel:
         with system.open_input_stream(f"{at}/facts.json") as source:
             self.facts = f = ModelFacts(**json.loads(source.read()))
         self.vocabulary = Vocabulary(folder, f.word_names, f.word_sizes)
-        self.pairs = [map_array(f"{folder}/{n}.pairs", "<u8") if n else np.zeros(0, "<u8") for n in f.cell_names]
-        self.pair_counts = [map_array(f"{folder}/{n}.counts", "<u4") if n else np.zeros(0, "<u4") for n in f.cell_names]
-        self.stats = [map_array(f"{folder}/{n}.stats", "<f4").reshape(-1, 3) if n else np.zeros((0, 3), "<f4")
-                      for n in f.stat_names]
-        self.triples, self.triple_counts, self.contexts, self.sums = (
-            [map_array(f"{folder}/{n}.{kind}", dtype) if n else np.zeros(0, dtype) for n in f.triple_names]
-            for kind, dtype in (("triples", "<u8"), ("counts", "<u4"), ("contexts", "<u8"), ("sums", "<u4")))
-        self.sums = [found.reshape(-1, 4) for found in self.sums]
+        self.triples, self.pairs, self.stats = (
+            [map_file(f"{folder}/{n}") if n else None for n in names]
+            for names in (f.triple_names, f.pair_names, f.stat_names))
         self.types = f.distinct + 1  # the unknown word among them
-        before = [s[:, 2].astype(np.float64) for s in self.stats]
-        self.all_before = sum(b.sum() for b in before)
-        self.kept_back = sum(self._discount(b, f.word_discounts).sum() for b in before)
 
     @staticmethod
     def _discount(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
-        return np.array([0.0, *discounts])[np.minimum(counts, 3).astype(np.int64)]
-
-    def _find(self, cells: np.ndarray, keys: np.ndarray, known: list[np.ndarray], values: list[np.ndarray]) -> np.ndarray:
-        """The value of each key, looked up in its cell; 0 if unknown."""
-        cells = cells.astype(np.uint16 if self.facts.side <= 256 else np.int64)
-        order = np.argsort(cells, kind="stable")
-        cuts = np.searchsorted(cells[order], np.arange(len(known) + 1)).tolist()
-        out = np.zeros((len(keys), *values[0].shape[1:]), dtype=np.int64)
-        for cell, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            own = order[i:j]
-            if i < j and len(known[cell]):
-                at = np.minimum(np.searchsorted(known[cell], keys[own]), len(known[cell]) - 1)
-                same = known[cell][at] == keys[own]
-                out[own[same]] = values[cell][at[same]]
-        return out
+        return np.array([0.0, *discounts])[np.minimum(counts, 3)]
 
     def _stats_of(self, numbers: np.ndarray) -> np.ndarray:
-        shards = np.searchsorted(self.vocabulary.base[1:], numbers, side="right")
-        out = np.zeros((len(numbers), 3))
-        for shard in np.unique(shards).tolist():
-            own = shards == shard
-            if len(self.stats[shard]):
-                out[own] = self.stats[shard][numbers[own] - self.vocabulary.base[shard]]
+        """Sums of each of the ascending word numbers; 0 for the unknown word."""
+        out = np.zeros((len(numbers), 5), dtype=np.int64)
+        cuts = np.searchsorted(numbers, self.vocabulary.base).tolist()
+        for shard, (i, j) in enumerate(zip(cuts, cuts[1:])):
+            if i < j and self.stats[shard]:
+                rows, codes = self.stats[shard]
+                out[i:j] = rows[codes[numbers[i:j] - self.vocabulary.base[shard]]]
         return out
 
-    def pair_chances(self, pairs: TokenPairs) -> np.ndarray:
-        """Chance of each token after the one before it, the unknown word being one word."""
-        total, kept_back, before = self._stats_of(pairs.number).T
-        even = 1 / self.types
-        alone = ((before - self._discount(before, self.facts.word_discounts) + self.kept_back * even) / self.all_before
-                 if self.all_before else np.full(len(before), even))
-        seen = total > 0
-        share = 1 / np.where(seen, total, 1)
-        kept_back = np.where(seen, kept_back * share, 1.0)  # after an unseen word only single words count
-        keys = pairs.keys()
-        count = self._find(_cell(keys, self.facts.side), keys, self.pairs, self.pair_counts)
-        return ((count - self._discount(count, self.facts.discounts)) * share[pairs.first]
-                + kept_back[pairs.first] * alone[pairs.second])
-
-    def chances(self, pairs: TokenPairs) -> np.ndarray:
-        """Chance of each token after the two before it, the unknown word being one word."""
-        contexts, discounts = pairs.contexts(), self.facts.triple_discounts
-        cells = _cell(contexts, self.facts.side)
-        count = self._find(cells, _triple_hashes(contexts, pairs.number[pairs.second]), self.triples, self.triple_counts)
-        sums = self._find(cells, contexts, self.contexts, self.sums)
-        fewer = self.pair_chances(pairs)
-        return np.where(sums[:, 0] > 0, (count - self._discount(count, discounts) + sums[:, 1:] @ discounts * fewer)
-                        / np.maximum(sums[:, 0], 1), fewer)
+    def _mixed(self, count: np.ndarray, context: np.ndarray, discounts: list[float], fewer: np.ndarray) -> np.ndarray:
+        """Discounted share of each token in its context, and the share kept back spread as with fewer words before."""
+        total = context[:, 0]
+        return np.where(total > 0, (count - self._discount(count, discounts) + context[:, 1:] @ discounts * fewer)
+                        / np.maximum(total, 1), fewer)
+
+    def chances(self, found: TokenTriples) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of each token after the one, and after the two before it, the unknown word being one word."""
+        f, number = self.facts, found.number
+        known, at = np.unique(number, return_inverse=True)
+        stats = self._stats_of(known)[at]
+        before = stats[:, 0]
+        alone = ((before - self._discount(before, f.word_discounts) + f.kept_back / self.types) / f.all_before
+                 if f.all_before else np.full(len(before), 1 / self.types))
+        a, b, c = number[found.earlier], number[found.first], number[found.second]
+        # The pair that ends at a token is the context of the next; the start of a text is a context of its own.
+        end = number[[found.end]]
+        pairs = find_rows(self.pairs, mix(np.concatenate([a[:1], b, end]), np.concatenate([b[:1], c, end])), 5)
+        context = np.where(found.first == found.end, len(pairs) - 1, np.arange(len(c)))
+        after_one = self._mixed(pairs[1:-1, 0], stats[found.first, 1:], f.discounts, alone[found.second])
+        count = find_rows(self.triples, mix(a, b, c), 1)[:, 0]
+        return after_one, self._mixed(count, pairs[context, 1:], f.triple_discounts, after_one)
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
         f = self.facts
         hashes, lengths = tokens_of(texts)
-        pairs = _paired(self.vocabulary, hashes)
-        count, chance = pairs.count[pairs.second], self.chances(pairs)
+        found = _tripled(self.vocabulary, _after_ends(hashes))
+        count, chance = found.count[found.second], self.chances(found)[1]
         base = np.log10((count + ADDED) / (f.tokens + ADDED * (f.distinct + 1)))
         starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({"n_tokens": lengths, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
@@ -419,7 +421,7 @@ def score_texts(docs: DataFrame, folder: str, *, also: tuple[str, ...] = ()) ->
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_ngram_model(folder)
         for batch in batches:
-            parts = [model.score(batch.iloc[i:i + TEXTS_AT_ONCE].tolist()) for i in range(0, len(batch), TEXTS_AT_ONCE)]
+            parts = [model.score(part) for part in _in_parts(batch.tolist())]
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=SCORES.names)
 
     return (docs.select("doc_id", *also, scored("text").alias("s")).select("doc_id", *also, "s.*")

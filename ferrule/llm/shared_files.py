@@ -6,9 +6,13 @@ Paths are those that Spark takes, with or without a scheme.
 from __future__ import annotations
 
 import io
+import json
+import mmap
 import shutil
 import tempfile
 import uuid
+from math import prod
+from typing import BinaryIO
 
 import numpy as np
 from pyarrow import fs
@@ -38,25 +42,40 @@ def load_arrays(path: str) -> dict[str, np.ndarray]:
             return dict(found)
 
 
-def save_array(path: str, values: np.ndarray) -> None:
-    """Write the bare values of an array."""
+def save_file(path: str, *arrays: np.ndarray) -> None:
+    """Write bare arrays one after the other, behind a line with their types and shapes."""
     system, at = locate(path)
+    head = json.dumps([[a.dtype.str, a.shape] for a in arrays]).encode() + b"\n"
     with system.open_output_stream(at) as out:
-        out.write(np.ascontiguousarray(values).view(np.uint8))
+        out.write(head.rjust(-(-len(head) // 8) * 8))
+        for values in arrays:
+            out.write(np.ascontiguousarray(values).tobytes())
+            out.write(bytes(-values.nbytes % 8))
 
 
-def map_array(path: str, dtype: str) -> np.ndarray:
-    """The saved values, memory-mapped, so that the workers of a machine share its pages.
+def map_file(path: str) -> list[np.ndarray]:
+    """The saved arrays, memory-mapped, so that the workers of a machine share their pages.
 
-    From a store that can't be mapped they are first copied to a temporary file,
-    which has no name any more and goes when the worker ends.
+    Maps keep no file open, so there may be many.  From a store that can't be
+    mapped a file is first copied to a temporary one, which has no name any
+    more and goes when the worker ends.
     """
     system, at = locate(path)
-    if not system.get_file_info(at).size:
-        return np.zeros(0, dtype=dtype)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(at, dtype=dtype, mode="r")
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(at) as source:
-        shutil.copyfileobj(source, copy, 1 << 24)
-        copy.flush()
-        return np.memmap(copy, dtype=dtype, mode="r")
+        with open(at, "rb") as source:
+            content = _mapped(source)
+    else:
+        with tempfile.TemporaryFile() as copy, system.open_input_stream(at) as source:
+            shutil.copyfileobj(source, copy, 1 << 24)
+            copy.flush()
+            content = _mapped(copy)
+    start, arrays = content.find(b"\n") + 1, []
+    for dtype, shape in json.loads(content[:start]):
+        values = np.frombuffer(content, dtype=dtype, count=prod(shape), offset=start).reshape(shape)
+        arrays.append(values)
+        start += -(-values.nbytes // 8) * 8
+    return arrays
+
+
+def _mapped(source: BinaryIO) -> mmap.mmap:
+    return mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
