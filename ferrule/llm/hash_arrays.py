@@ -45,10 +45,32 @@ def unpack(blocks: list[bytes]) -> list[np.ndarray]:
     return list(np.concatenate(parts, axis=1))
 
 
-def coded_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and for each row its place among them in the smallest type that holds it."""
-    _, first, codes = np.unique(mix(*rows.T), return_index=True, return_inverse=True)
-    return rows[first], codes.astype(np.min_scalar_type(len(first)))
+def coded_rows(rows: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows, and for each row its place among them in one byte.
+
+    The most frequent rows come first.  Places from 255 on have the byte 255
+    and are listed apart, with the rows they belong to.
+    """
+    _, first, codes, n = np.unique(mix(*rows.T), return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    places = np.empty(len(order), dtype=np.int64)
+    places[order] = np.arange(len(order))
+    codes = places[codes]
+    rare = np.flatnonzero(codes >= 255)
+    return [rows[first[order]], np.minimum(codes, 255).astype(np.uint8), smallest(rare), smallest(codes[rare])]
+
+
+def rows_at(coded: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+    """The rows at some positions of what ``coded_rows`` gave."""
+    rows, codes, rare, rare_codes = coded
+    found = codes[at].astype(np.int64)
+    apart = np.flatnonzero(found == 255)
+    found[apart] = rare_codes[np.searchsorted(rare, at[apart])]
+    return rows[found]
+
+
+def smallest(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def save_rows(path: str, hashes: np.ndarray, cell_bits: int, rows: np.ndarray) -> None:
@@ -70,7 +92,7 @@ def find_rows(cells: list[list[np.ndarray] | None], hashes: np.ndarray, width: i
     for cell, i, j in zip(cells, cuts, cuts[1:]):
         if i == j or cell is None:
             continue
-        rows, codes, kept, starts = cell
+        *coded, kept, starts = cell
         own = order[i:j]
         bits = (len(starts) - 1).bit_length() - 1
         bucket = ((hashes[own] << np.uint64(cell_bits)) >> np.uint64(64 - bits)).astype(np.int64)
@@ -83,5 +105,5 @@ def find_rows(cells: list[list[np.ndarray] | None], hashes: np.ndarray, width: i
             low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
         at = np.minimum(low, len(kept) - 1)
         same = (low < last) & (kept[at] == wanted)
-        out[own[same]] = rows[codes[at[same]]]
+        out[own[same]] = rows_at(coded, at[same])
     return out

@@ -5,9 +5,9 @@ arrays, which workers memory-map to score texts.  Texts are lower-cased for
 A-Z, words end at ASCII white space, and an end token closes every text; it
 also stands before the first word.
 
-Triples and pairs lie in cells by their hashes, so those of a frequent word
-spread over all cells, and the number of cells grows with the tokens.  Between
-tasks they travel in packed blocks, one for each cell.
+Pairs lie in cells by their hashes and triples by their middle words, those of
+a frequent middle word in many cells.  The number of cells grows with the
+tokens.  Between tasks counts travel in packed blocks, one for each cell.
 
 All words that the model doesn't know are one unknown word, which has an even
 share of the chance that the discounts keep back.
@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.llm.hash_arrays import coded_rows, find_rows, mix, pack, save_rows, unpack
+from ferrule.llm.hash_arrays import coded_rows, find_rows, mix, pack, rows_at, save_rows, smallest, unpack
 from ferrule.llm.shared_files import fresh_name, locate, map_file, save_file
 from ferrule.llm.words import word_hashes
 
 END = b"\n"
 ADDED = 0.1          # added to every count of the plain unigram score
 BYTES_PER_WORD_SHARD = 1 << 28
-TOKENS_PER_CELL = 1 << 21
+TOKENS_PER_CELL = 1 << 20
 TOKENS_AT_ONCE = 1 << 20
 CHARS_AT_ONCE = 1 << 22
 # Blocks for a cell, and below cell 0 what is known of each file written: its kind, cell, name and sums.
@@ -65,7 +65,7 @@ def _in_parts(texts: list[str | None]) -> Iterator[list[str | None]]:
         yield part
 
 
-def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _token_runs(batches: Iterator[pa.RecordBatch], at_least: int) -> Iterator[np.ndarray]:
     """Token hashes of whole texts, many texts together."""
     run, size = [], 0
     for batch in batches:
@@ -73,7 +73,7 @@ def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for part in _in_parts(batch.column(0).slice(at, 1000).to_pylist()):
                 run.append(tokens_of(part)[0])
                 size += len(run[-1])
-                if size >= TOKENS_AT_ONCE:
+                if size >= at_least:
                     yield np.concatenate(run)
                     run, size = [], 0
     if run:
@@ -119,29 +119,35 @@ def _by_cell(blocks: DataFrame, save) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Word hashes in order, in shards by their first bits; a word's number is its place among them all."""
+    """Word hashes in order, in shards by their first bits.
+
+    A word's number is its place by falling count in its shard, times the number
+    of shards, plus its shard.  So frequent words have small numbers, which
+    pack well.
+    """
 
     folder: str
     names: list[str]
     sizes: list[int]
 
     def __post_init__(self):
-        self.base = np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int64)
-        none = [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
+        self.unknown = len(self.names) * max(self.sizes)  # above all other numbers
+        none = [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
         self.shards = [map_file(f"{self.folder}/{n}") if n else none for n in self.names]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number and count of each of the ascending ``hashes``; count 0 if unknown."""
+        """Number and count of each of the ascending ``hashes``."""
         number, count = np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=np.int64)
         edges = [(i << 64) // len(self.shards) for i in range(len(self.shards))]
         cuts = np.searchsorted(hashes, np.array(edges, dtype=np.uint64)).tolist()
         for shard, (i, j) in enumerate(zip(cuts, [*cuts[1:], len(hashes)])):
-            known, counts = self.shards[shard]
+            known, places, counts = self.shards[shard]
             if i < j and len(known):
                 at = np.minimum(np.searchsorted(known, hashes[i:j]), len(known) - 1)
-                number[i:j] = self.base[shard] + at
-                count[i:j] = np.where(known[at] == hashes[i:j], counts[at], 0)
-        return number, count
+                place = places[at].astype(np.int64)
+                number[i:j] = place * len(self.shards) + shard
+                count[i:j] = np.where(known[at] == hashes[i:j], counts[place], 0)
+        return np.where(count > 0, number, self.unknown), count
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +171,6 @@ def _tripled(vocabulary: Vocabulary, hashes: np.ndarray) -> TokenTriples:
     """Triples that end at the third and all later tokens; two end tokens stand before a text."""
     distinct, at = np.unique(hashes, return_inverse=True)
     number, count = vocabulary.find(distinct)
-    number = np.where(count > 0, number, vocabulary.base[-1])
     end = np.flatnonzero(distinct == word_hashes([END])[0])
     end = int(end[0]) if len(end) else -1  # a piece of a long text may hold none
     first = at[1:-1]
@@ -177,14 +182,31 @@ def _after_ends(hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_triples(found: TokenTriples) -> tuple[np.ndarray, ...]:
-    """The distinct triples in order, as word numbers, and how often each occurs.
+    """The distinct triples by middle, first and last word, how often each occurs, and the count of its middle word.
 
     Three places among at most 2^21 distinct tokens fit into one number.
     """
-    places = found.earlier.astype(np.uint64) << np.uint64(42) | found.first.astype(np.uint64) << np.uint64(21)
-    triples, n = np.unique(places | found.second.astype(np.uint64), return_counts=True)
-    part = np.uint64((1 << 21) - 1)
-    return *[found.number[(triples >> np.uint64(shift) & part).astype(np.int64)] for shift in (42, 21, 0)], n
+    number, one, place = np.unique(found.number, return_index=True, return_inverse=True)
+    place = place.astype(np.uint64)
+    triples = place[found.first] << np.uint64(42) | place[found.earlier] << np.uint64(21) | place[found.second]
+    triples, n = np.unique(triples, return_counts=True)
+    middle, first, last = ((triples >> np.uint64(shift) & np.uint64((1 << 21) - 1)).astype(np.int64)
+                           for shift in (42, 21, 0))
+    return number[middle], number[first], number[last], n, found.count[one][middle]
+
+
+def _triple_cells(middle: np.ndarray, hashes: np.ndarray, share: np.ndarray, cell_bits: int) -> np.ndarray:
+    """Triples of one middle word share a cell, unless its share of all tokens would fill over a quarter of one.
+
+    Then they are dealt into parts of about that size.
+    """
+    parts = (1 + 4 * share * (1 << cell_bits)).astype(np.uint64)
+    return mix(middle, hashes % parts) >> np.uint64(64 - cell_bits)
+
+
+def _in_cell(cell: np.ndarray | int, hashes: np.ndarray, cell_bits: int) -> np.ndarray:
+    """The hashes with the cell as their first bits."""
+    return np.asarray(cell, dtype=np.uint64) << np.uint64(64 - cell_bits) | hashes >> np.uint64(cell_bits)
 
 
 @dataclass
@@ -237,7 +259,7 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     word_bits = 3 + (size // BYTES_PER_WORD_SHARD).bit_length()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _token_runs(batches):
+        for run in _token_runs(batches, 4 * TOKENS_AT_ONCE):
             words, n = np.unique(run, return_counts=True)
             yield from _blocks((words >> np.uint64(64 - word_bits)).astype(np.int64), words, n).to_batches()
 
@@ -245,7 +267,10 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
         words, n = columns[0].view(np.uint64), columns[1]
         order, first = _merged(words)
         n, name = _sums(n[order], first), fresh_name("words")
-        save_file(f"{folder}/{name}", words[order][first], n)
+        falling = np.argsort(-n, kind="stable")
+        places = np.empty(len(n), dtype=np.int64)
+        places[falling] = np.arange(len(n))
+        save_file(f"{folder}/{name}", words[order][first], smallest(places), smallest(n[falling]))
         return _written("words", shard, name, len(n), n)
 
     def files(written: DataFrame, label: str) -> dict[str, dict[int, dict]]:
@@ -262,25 +287,25 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     sizes = tuple(word_files[i]["size"] if i in word_files else 0 for i in shards)
     tokens = sum(r["seen"][-1] for r in word_files.values())
     cell_bits = 1 + (tokens // TOKENS_PER_CELL // 2).bit_length()
-    base = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
     def cells_of(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - cell_bits)).astype(np.int64)
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(folder, names, sizes)
-        for run in _token_runs(batches):
+        for run in _token_runs(batches, TOKENS_AT_ONCE):
             run = _after_ends(run)
             for start in range(0, len(run) - 2, TOKENS_AT_ONCE):
-                *words, n = _count_triples(_tripled(vocabulary, run[start:start + TOKENS_AT_ONCE + 2]))
-                yield from _blocks(cells_of(mix(*words)), *words, n).to_batches()
+                *words, n, count = _count_triples(_tripled(vocabulary, run[start:start + TOKENS_AT_ONCE + 2]))
+                cells = _triple_cells(words[0], mix(*words), count / tokens, cell_bits)
+                yield from _blocks(cells.astype(np.int64), *words, n).to_batches()
 
     def save_triples(cell: int, columns: list[np.ndarray]) -> pa.Table:
         *words, n = columns
-        hashes = mix(*words)
+        hashes = _in_cell(cell, mix(*words), cell_bits)
         order, first = _merged(hashes)
         n, kept = _sums(n[order], first), order[first]
-        a, b, c = (w[kept] for w in words)
+        b, a, c = (w[kept] for w in words)
         name = fresh_name("triples")
         save_rows(f"{folder}/{name}", hashes[kept], cell_bits, n[:, None])
         # Each triple is one more word before its last two, and follows its first two.
@@ -309,15 +334,14 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
         words, at = np.unique(np.concatenate([x, y]), return_inverse=True)
         sums = [np.bincount(at[len(x):], minlength=len(words)),
                 *[np.bincount(at[:len(x)], weights=v, minlength=len(words)) for v in _followed(seen)]]
-        shard = np.searchsorted(base[1:], words, side="right")
-        return pa.concat_tables([_blocks(shard, words, *[s.astype(np.int64) for s in sums]),
+        return pa.concat_tables([_blocks(words % len(shards), words, *[s.astype(np.int64) for s in sums]),
                                  _written("pairs", cell, name, len(n), n)])
 
     def save_stats(shard: int, columns: list[np.ndarray]) -> pa.Table:
         words, *values = columns
         order, first = _merged(words)
         stats = np.zeros((sizes[shard], len(values)), dtype=np.int64)
-        stats[words[order][first] - base[shard]] = np.column_stack([_sums(v[order], first) for v in values])
+        stats[words[order][first] // len(shards)] = np.column_stack([_sums(v[order], first) for v in values])
         name = fresh_name("stats")
         save_file(f"{folder}/{name}", *coded_rows(stats))
         return _written("stats", shard, name, len(stats), stats[:, 0])
@@ -335,7 +359,7 @@ def fit_ngram_model(texts: DataFrame, folder: str) -> None:
     once, twice, _, _, more, all_before = seen["stats"]
     cells = range(1 << cell_bits)
     facts = ModelFacts(list(names), list(sizes), named("triples", cells), named("pairs", cells), named("stats", shards),
-                       tokens, int(base[-1]), discounts["triples"], discounts["pairs"], discounts["stats"], all_before,
+                       tokens, sum(sizes), discounts["triples"], discounts["pairs"], discounts["stats"], all_before,
                        float(np.dot(discounts["stats"], [once, twice, more])))
     with system.open_output_stream(f"{at}/facts.json") as out:
         out.write(json.dumps(asdict(facts)).encode())
@@ -359,13 +383,14 @@ class NgramModel:
         return np.array([0.0, *discounts])[np.minimum(counts, 3)]
 
     def _stats_of(self, numbers: np.ndarray) -> np.ndarray:
-        """Sums of each of the ascending word numbers; 0 for the unknown word."""
+        """Sums of each of the words; 0 for the unknown word."""
         out = np.zeros((len(numbers), 5), dtype=np.int64)
-        cuts = np.searchsorted(numbers, self.vocabulary.base).tolist()
-        for shard, (i, j) in enumerate(zip(cuts, cuts[1:])):
-            if i < j and self.stats[shard]:
-                rows, codes = self.stats[shard]
-                out[i:j] = rows[codes[numbers[i:j] - self.vocabulary.base[shard]]]
+        shards = np.where(numbers < self.vocabulary.unknown, numbers % len(self.stats), len(self.stats))
+        order = np.argsort(shards)
+        cuts = np.searchsorted(shards[order], np.arange(len(self.stats) + 1)).tolist()
+        for coded, i, j in zip(self.stats, cuts, cuts[1:]):
+            if i < j and coded:
+                out[order[i:j]] = rows_at(coded, numbers[order[i:j]] // len(self.stats))
         return out
 
     def _mixed(self, count: np.ndarray, context: np.ndarray, discounts: list[float], fewer: np.ndarray) -> np.ndarray:
@@ -377,8 +402,7 @@ class NgramModel:
     def chances(self, found: TokenTriples) -> tuple[np.ndarray, np.ndarray]:
         """Chance of each token after the one, and after the two before it, the unknown word being one word."""
         f, number = self.facts, found.number
-        known, at = np.unique(number, return_inverse=True)
-        stats = self._stats_of(known)[at]
+        stats = self._stats_of(number)
         before = stats[:, 0]
         alone = ((before - self._discount(before, f.word_discounts) + f.kept_back / self.types) / f.all_before
                  if f.all_before else np.full(len(before), 1 / self.types))
@@ -388,7 +412,9 @@ class NgramModel:
         pairs = find_rows(self.pairs, mix(np.concatenate([a[:1], b, end]), np.concatenate([b[:1], c, end])), 5)
         context = np.where(found.first == found.end, len(pairs) - 1, np.arange(len(c)))
         after_one = self._mixed(pairs[1:-1, 0], stats[found.first, 1:], f.discounts, alone[found.second])
-        count = find_rows(self.triples, mix(a, b, c), 1)[:, 0]
+        hashes, cell_bits = mix(b, a, c), len(self.triples).bit_length() - 1
+        cells = _triple_cells(b, hashes, found.count[found.first] / max(f.tokens, 1), cell_bits)
+        count = find_rows(self.triples, _in_cell(cells, hashes, cell_bits), 1)[:, 0]
         return after_one, self._mixed(count, pairs[context, 1:], f.triple_discounts, after_one)
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
