@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferrule.operators.common import exploded
 from ferrule.workspace import stored
 
 VECTOR_SIZE = 100
@@ -29,7 +30,7 @@ WORD_BLOCK = 20_000
 
 def word_counts(sentences: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Exact occurrences of every token (empty tokens included)."""
-    return (sentences.select(F.explode(tokens_col).alias("word"))
+    return (sentences.select(exploded(tokens_col).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("count")))
 
 
@@ -40,16 +41,17 @@ def fit_word_vectors(sentences: DataFrame, tokens_col: str = "tokens", vector_si
     """``(word, count, vector array<double>)`` for words seen ``min_count`` times.
 
     Training is spread over ``num_partitions`` tasks (default: the session's
-    default parallelism) instead of a single one.
+    default parallelism) instead of a single one.  The sentences are written
+    once, as they are read for the vocabulary, for training and for the counts.
     """
     spark = sentences.sparkSession
     parts = num_partitions or max(1, spark.sparkContext.defaultParallelism)
-    data = sentences.where(F.col(tokens_col).isNotNull()).select(F.col(tokens_col).alias("_sentence"))
+    data = stored(sentences.select(F.col(tokens_col).alias("_sentence")), "sentences").where(F.col("_sentence").isNotNull())
     model = Word2Vec(vectorSize=vector_size, windowSize=window_size, minCount=min_count,
                      maxIter=max_iter, stepSize=step_size, numPartitions=parts, seed=seed,
                      inputCol="_sentence", outputCol="_unused").fit(data)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    counts = word_counts(sentences, tokens_col).where(F.col("count") >= min_count)
+    counts = word_counts(data, "_sentence").where(F.col("count") >= min_count)
     return counts.join(vectors, "word", "inner").select("word", "count", "vector")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ferrule.operators import bayes, news
+from ferrule.operators.embeddings import word_counts
 from ferrule.plans.headlines import fit_headline_model, headline_rows
 from ferrule.plans.rental import rental_one_hot_vectors
 from ferrule.sources.tables import read_table
@@ -26,6 +27,11 @@ def test_term_counts_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan
 
 
+def test_counting_words_tokenizes_once(spark, small_dir):
+    rows = news.with_tokens(news.parse_news_lines(read_table(spark, small_dir, "news_lines")))
+    assert _plan(word_counts(rows)).count("lower(") == 1
+
+
 def test_one_hot_moves_no_records(spark, small_dir):
     plan = _plan(rental_one_hot_vectors(spark, small_dir)).replace("BroadcastExchange", "")  # the dictionary's values
     assert "Exchange" not in plan and "Python" not in plan

@@ -23,6 +23,14 @@ def test_tokenize_null_title_is_null(spark):
     assert _one(spark, [None], tokenize) == [None]
 
 
+def test_tokenize_lowers_each_word_as_if_alone(spark):
+    # A capital sigma's small form depends on the letters around it. Made-up words.
+    titles = ["ΟΔΟΣ ΣΑΣ, Σ Σ'Α ΑΣ' Β", "İI İ ǅ", "ΑΣ ΑΣ ΑΣ\u0301 Α", ", ' ,", "' "]
+    alone = _one(spark, titles, lambda c: F.transform(
+        split_dropping_trailing(c, " "), lambda t: F.translate(F.lower(t), ",'", "")))
+    assert _one(spark, titles, tokenize) == alone
+
+
 def test_split_drops_only_trailing_empty_parts(spark):
     got = _one(spark, ["", "\t\t", "a\tb\t\t", "\ta", "a\t\tb"], lambda c: split_dropping_trailing(c, "\t"))
     assert got == [[""], [], ["a", "b"], ["", "a"], ["a", "", "b"]]
