@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.holdout import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION, in_train
 from ferrule.functions.text import split_dropping_trailing, tokenize
-from ferrule.operators.common import broadcast_bounded
+from ferrule.operators.common import broadcast_bounded, exploded
 
 NUM_BUCKETS = 10_000
 MIN_FIELDS = 5
@@ -88,29 +88,21 @@ def bucket_of(term, num_buckets: int = NUM_BUCKETS):
 def bucket_counts(tokens, num_buckets: int = NUM_BUCKETS):
     """Row-local term counts: ``array<struct<bucket int, count double>>``.
 
-    The row's buckets are sorted and folded once into runs of equal
-    buckets, so repeated tokens and colliding terms add up without any
-    shuffle, in O(k log k) per row (the sorted array is the fold's only
-    input, so it is computed once).
+    The row's buckets are sorted, so equal ones stand together; a bucket's count
+    is the distance from its first place to the next bucket's.  Repeated tokens
+    and colliding terms add up without any shuffle, in O(k log k) per row.
     """
-    run_type = "array<struct<bucket:int,count:double>>"
-    s = F.array_sort(F.transform(tokens, lambda t: bucket_of(t, num_buckets)))
-    init = F.struct(F.array().cast(run_type).alias("runs"),
-                    F.lit(None).cast("int").alias("cur"),
-                    F.lit(0.0).alias("cnt"))
+    def first_places(s):
+        return F.filter(F.transform(s, lambda b, i: F.when((i == 0) | (b != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
 
-    def closed(acc):
-        run = F.array(F.struct(acc["cur"].alias("bucket"), acc["cnt"].alias("count")))
-        return F.when(acc["cur"].isNull(), acc["runs"]).otherwise(F.concat(acc["runs"], run))
+    def runs(s, places):
+        return F.transform(places, lambda at, i: F.struct(
+            F.get(s, at).alias("bucket"), (F.coalesce(F.get(places, i + 1), F.size(s)) - at).cast("double").alias("count")))
 
-    def merge(acc, b):
-        same = F.coalesce(acc["cur"] == b, F.lit(False))
-        return F.when(same, F.struct(acc["runs"].alias("runs"), acc["cur"].alias("cur"),
-                                     (acc["cnt"] + F.lit(1.0)).alias("cnt"))) \
-                .otherwise(F.struct(closed(acc).alias("runs"), b.cast("int").alias("cur"),
-                                    F.lit(1.0).alias("cnt")))
-
-    return F.aggregate(s, init, merge, closed)
+    # An array of one element names a value, so that it is computed once.
+    s = F.sort_array(F.transform(tokens, lambda t: bucket_of(t, num_buckets)))
+    return F.flatten(F.transform(F.array(s), lambda s: F.flatten(
+        F.transform(F.array(first_places(s)), lambda places: runs(s, places)))))
 
 
 def with_terms(rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
@@ -120,7 +112,7 @@ def with_terms(rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
 
 def explode_terms(rows: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Long form ``(*keep, bucket, count)``: one row per line and bucket used."""
-    return (rows.select(*keep, F.explode("terms").alias("t"))
+    return (rows.select(*keep, exploded("terms").alias("t"))
                 .select(*keep, F.col("t.bucket").alias("bucket"), F.col("t.count").alias("count")))
 
 
@@ -153,8 +145,8 @@ def tfidf_terms(rows: DataFrame, idf: DataFrame, keep: tuple[str, ...] = ("line_
     With ``outer=True`` a row without tokens keeps one row with null bucket
     and value, so that scoring still sees it.
     """
-    exploded = F.explode_outer("terms") if outer else F.explode("terms")
-    long = (rows.select(*keep, exploded.alias("t"))
+    terms = F.explode_outer("terms") if outer else exploded("terms")
+    long = (rows.select(*keep, terms.alias("t"))
                 .select(*keep, F.col("t.bucket").alias("bucket"), F.col("t.count").alias("count")))
     weights = broadcast_bounded(idf.select("bucket", "idf"), num_buckets)
     return (long.join(weights, "bucket", "left")
@@ -174,7 +166,7 @@ def vocabulary_size(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
     position.  The distinct count is a HyperLogLog++ sketch, merged
     map-side, so the shuffle carries one sketch per label and partition.
     """
-    exploded = rows.select("label", F.posexplode_outer("tokens").alias("pos", "token"))
-    return (exploded.rollup("label")
+    tokens = rows.select("label", F.posexplode_outer("tokens").alias("pos", "token"))
+    return (tokens.rollup("label")
             .agg(F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).cast("bigint").alias("n_lines"),
                  F.approx_count_distinct("token", relative_error).cast("double").alias("distinct_tokens")))

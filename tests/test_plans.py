@@ -27,6 +27,13 @@ def test_term_counts_need_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan
 
 
+def test_exploding_terms_computes_them_once(spark, small_dir):
+    rows = headline_rows(read_table(spark, small_dir, "news_lines"))
+    idf = spark.createDataFrame([(1, 1.0)], "bucket int, idf double")
+    for exploded in (news.tfidf_terms(rows, idf), news.explode_terms(rows)):
+        assert _plan(exploded).count("pmod(hash(") == 1
+
+
 def test_counting_words_tokenizes_once(spark, small_dir):
     rows = news.with_tokens(news.parse_news_lines(read_table(spark, small_dir, "news_lines")))
     assert _plan(word_counts(rows)).count("lower(") == 1
